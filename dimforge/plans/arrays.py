@@ -92,8 +92,8 @@ SELECT CAST(len(vals) AS INTEGER) AS n_elements, count(*) AS n_rows FROM num_arr
 
 EVEN_SQUARES_SQL = """
 SELECT row_id,
-       CAST(len(list_filter(ints, x -> x % 2 = 0)) AS INTEGER) AS n_even,
-       CAST(coalesce(list_sum(list_transform(list_filter(ints, x -> x % 2 = 0), x -> CAST(x AS BIGINT) * x)), 0)
+       CAST(len(list_filter(ints, lambda x: x % 2 = 0)) AS INTEGER) AS n_even,
+       CAST(coalesce(list_sum(list_transform(list_filter(ints, lambda x: x % 2 = 0), lambda x: CAST(x AS BIGINT) * x)), 0)
             AS BIGINT) AS even_square_sum
 FROM num_arrays
 """

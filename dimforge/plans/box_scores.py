@@ -276,3 +276,121 @@ def network_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("object_type"), F.lit(None).cast("string").alias("edge_type"), "properties")
     e = spark.read.parquet(posixpath.join(folder, "edges")).select(F.lit("edge").alias("kind"), *G.EDGE_COLUMNS)
     return v.unionByName(e)
+
+
+# ---- DuckDB statements of the expected results -------------------------------
+
+_ALL_COLUMNS = ("game_id, team_id, team_abbreviation, team_city, player_id, player_name, nickname, start_position, "
+                "comment, min, fgm, fga, fg_pct, fg3m, fg3a, fg3_pct, ftm, fta, ft_pct, oreb, dreb, reb, ast, stl, "
+                "blk, \"TO\", pf, pts, plus_minus")
+_DEDUP = f"""(SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id
+        ORDER BY {', '.join(c.strip() + ' ASC NULLS FIRST' for c in _ALL_COLUMNS.split(','))}) AS rn
+    FROM game_details) WHERE rn = 1)"""
+_GAMES = "(SELECT DISTINCT * FROM games)"
+_FACT = f"""(SELECT g.game_date_est AS dim_game_date, g.season AS dim_season, d.game_id AS dim_game_id,
+       d.team_id AS dim_team_id, d.player_id AS dim_player_id, d.player_name AS dim_player_name,
+       d.start_position AS dim_start_position, d.team_id = g.home_team_id AS dim_is_playing_home,
+       coalesce(contains(d.comment, 'DNP'), false) AS dim_did_not_play,
+       coalesce(contains(d.comment, 'DND'), false) AS dim_did_not_dress,
+       coalesce(contains(d.comment, 'NWT'), false) AS dim_not_with_team,
+       CASE WHEN contains(d.min, ':') THEN TRY_CAST(trim(split_part(d.min, ':', 1)) AS DOUBLE)
+                 + TRY_CAST(trim(split_part(d.min, ':', 2)) AS DOUBLE) / 60
+            ELSE TRY_CAST(trim(d.min) AS DOUBLE) END AS m_minutes,
+       d.fgm AS m_fgm, d.fga AS m_fga, d.fg3m AS m_fg3m, d.fg3a AS m_fg3a, d.oreb AS m_oreb, d.dreb AS m_dreb,
+       d.reb AS m_reb, d.ast AS m_ast, d.stl AS m_stl, d.blk AS m_blk, d."TO" AS m_turnovers, d.pts AS m_pts,
+       d.plus_minus AS m_plus_minus
+FROM {_DEDUP} d JOIN {_GAMES} g ON d.game_id = g.game_id)"""
+
+DEDUP_SQL = f"SELECT * FROM {_DEDUP}"
+FACT_SQL = f"SELECT * FROM {_FACT}"
+DUPLICATE_KEYS_SQL = """
+SELECT game_id, team_id, player_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows
+FROM (SELECT *, count(*) AS c FROM game_details GROUP BY ALL)
+GROUP BY game_id, team_id, player_id HAVING sum(c) >= 2
+"""
+ENUM_SQL = """
+SELECT start_position, CASE start_position WHEN 'G' THEN 1 WHEN 'F' THEN 2 WHEN 'C' THEN 3 END AS ordinal,
+       CASE WHEN start_position IS NULL THEN NULL ELSE start_position IN ('G', 'F', 'C') END AS in_domain,
+       count(*) AS n_rows
+FROM game_details GROUP BY start_position
+"""
+COMMENT_FLAGS_SQL = f"""
+SELECT game_id, team_id, player_id, comment, coalesce(contains(comment, 'DNP'), false) AS dnp,
+       coalesce(contains(comment, 'DND'), false) AS dnd, coalesce(contains(comment, 'NWT'), false) AS nwt
+FROM {_DEDUP}
+"""
+CLOCK_SQL = f"""
+SELECT game_id, team_id, player_id, min,
+       CASE WHEN contains(min, ':') THEN TRY_CAST(trim(split_part(min, ':', 1)) AS DOUBLE)
+                 + TRY_CAST(trim(split_part(min, ':', 2)) AS DOUBLE) / 60
+            ELSE TRY_CAST(trim(min) AS DOUBLE) END AS minutes
+FROM {_DEDUP}
+"""
+ENRICH_SQL = f"""
+SELECT f.dim_game_id, f.dim_team_id, f.dim_player_id, f.m_pts, t.abbreviation, t.nickname, t.city
+FROM {_FACT} f JOIN (SELECT DISTINCT * FROM teams) t ON f.dim_team_id = t.team_id
+"""
+LEADERBOARD_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY total_pts DESC, dim_player_id ASC, dim_is_playing_home DESC) AS INTEGER)
+          AS rank
+FROM (SELECT dim_player_id, dim_is_playing_home, max(dim_player_name) AS dim_player_name,
+             CAST(sum(m_pts) AS BIGINT) AS total_pts, count(*) AS n_games
+      FROM {_FACT} WHERE m_pts IS NOT NULL GROUP BY dim_player_id, dim_is_playing_home)
+"""
+FLAG_COUNTS_SQL = f"""
+SELECT dim_player_id, dim_season, count(*) AS n_rows, count(*) FILTER (WHERE dim_did_not_play) AS n_dnp,
+       count(*) FILTER (WHERE dim_did_not_dress) AS n_dnd, count(*) FILTER (WHERE dim_not_with_team) AS n_nwt
+FROM {_FACT} GROUP BY dim_player_id, dim_season
+"""
+GAME_VERTICES_SQL = f"""
+SELECT CAST(game_id AS VARCHAR) AS identifier, 'game' AS type, pts_home, pts_away,
+       CASE WHEN home_team_wins = 1 THEN home_team_id ELSE visitor_team_id END AS winning_team
+FROM {_GAMES}
+"""
+PLAYER_VERTICES_SQL = f"""
+SELECT CAST(player_id AS VARCHAR) AS identifier, 'player' AS type, max(player_name) AS player_name,
+       count(*) AS number_of_games, CAST(sum(pts) AS BIGINT) AS total_points,
+       list(DISTINCT team_id ORDER BY team_id) AS teams
+FROM {_DEDUP} GROUP BY player_id
+"""
+TEAM_VERTICES_SQL = """
+SELECT CAST(team_id AS VARCHAR) AS identifier, 'team' AS type, abbreviation, nickname, city, arena,
+       yearfounded AS year_founded
+FROM (SELECT DISTINCT * FROM teams)
+"""
+VERTEX_COUNTS_SQL = """
+SELECT 'game' AS type, count(DISTINCT game_id) AS n_vertices FROM games
+UNION ALL SELECT 'player', count(DISTINCT player_id) FROM game_details
+UNION ALL SELECT 'team', count(DISTINCT team_id) FROM teams
+"""
+PLAYS_IN_SQL = f"""
+SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
+       CAST(game_id AS VARCHAR) AS object_identifier, 'game' AS object_type, 'plays_in' AS edge_type,
+       start_position, pts, team_id
+FROM (SELECT *, row_number() OVER (PARTITION BY player_id, game_id ORDER BY team_id) AS rn FROM {_DEDUP})
+WHERE rn = 1
+"""
+PAIR_EDGES_SQL = f"""
+SELECT a.player_id AS subject_player_id, b.player_id AS object_player_id,
+       CASE WHEN a.team_id = b.team_id THEN 'shares_team' ELSE 'plays_against' END AS edge_type,
+       count(DISTINCT a.game_id) AS num_games, CAST(sum(a.pts) AS BIGINT) AS subject_points,
+       CAST(sum(b.pts) AS BIGINT) AS object_points
+FROM {_DEDUP} a JOIN {_DEDUP} b ON a.game_id = b.game_id AND a.player_id > b.player_id
+GROUP BY ALL
+"""
+PLAYS_ON_SQL = """
+SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
+       CAST(team_id AS VARCHAR) AS object_identifier, 'team' AS object_type, 'plays_on' AS edge_type,
+       count(DISTINCT game_id) AS num_games
+FROM game_details GROUP BY player_id, team_id
+"""
+PLAYER_DEGREE_SQL = f"""
+WITH pairs AS (SELECT DISTINCT a.player_id AS p, b.player_id AS o,
+                      CASE WHEN a.team_id = b.team_id THEN 'shares_team' ELSE 'plays_against' END AS t
+               FROM {_DEDUP} a JOIN {_DEDUP} b ON a.game_id = b.game_id AND a.player_id <> b.player_id)
+SELECT p.player_id, count(DISTINCT x.o) FILTER (WHERE x.t = 'shares_team') AS n_teammates,
+       count(DISTINCT x.o) FILTER (WHERE x.t = 'plays_against') AS n_opponents
+FROM (SELECT DISTINCT player_id FROM game_details) p LEFT JOIN pairs x ON x.p = p.player_id
+GROUP BY p.player_id
+"""
