@@ -103,3 +103,31 @@ SELECT CAST(u.pos AS INTEGER) AS out_row, row_id AS out_col, vals[u.pos] AS valu
 FROM num_arrays, LATERAL (SELECT unnest(range(1, len(vals) + 1)) AS pos) u
 WHERE vals IS NOT NULL
 """
+GATHER_SQL = """
+SELECT row_id, 1 AS position, vals[1] AS value FROM num_arrays
+UNION ALL SELECT row_id, -1, vals[-1] FROM num_arrays
+"""
+MASK_SLICE_SQL = """
+SELECT row_id, tag, CASE WHEN len(vals) >= 3 THEN vals[3:] ELSE CAST([] AS DOUBLE[]) END AS head
+FROM num_arrays WHERE tag IN ('Arlo', 'Cato') AND vals IS NOT NULL
+UNION ALL SELECT row_id, tag, NULL FROM num_arrays WHERE tag IN ('Arlo', 'Cato') AND vals IS NULL
+"""
+THRESHOLD_SQL = """
+SELECT row_id, CASE WHEN vals IS NOT NULL THEN list_transform(list_zip(vals, ints), lambda p: p[1] > p[2]) END
+       AS greater,
+       list_transform(vals, lambda x: CASE WHEN x < 0 THEN 0.0 ELSE x END) AS clamped
+FROM num_arrays
+"""
+CAST_SQL = r"""
+SELECT row_id, CAST(ints AS DOUBLE[]) AS ints_as_double,
+       list_transform(vals, lambda x: CAST(trunc(x) AS INTEGER)) AS vals_truncated,
+       list_transform(texts, lambda t: CASE WHEN regexp_full_match(trim(t), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                       THEN CAST(trim(t) AS DOUBLE) END) AS texts_as_double
+FROM num_arrays
+"""
+ARITHMETIC_SQL = """
+SELECT row_id, list_transform(vals, lambda x: x * 2) AS scaled,
+       CASE WHEN vals IS NOT NULL THEN list_transform(list_zip(vals, ints), lambda p: p[1] + p[2]) END AS summed,
+       list_transform(vals, lambda x: x * x) AS squared
+FROM num_arrays
+"""

@@ -32,3 +32,24 @@ def text_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     chars = code_points("line")
     return lines.select("line_id", F.size(chars).cast("int").alias("n_chars"),
                         array_entropy_bits(chars).alias("entropy"))
+
+
+# DuckDB upper-cases 'ß' to 'ẞ', so the statement spells out the full-case rule first.
+LINE_SEARCH_SQL = r"""
+SELECT line_id, file_name, line_no, norm FROM (
+  SELECT *, regexp_replace(upper(replace(line, 'ß', 'SS')), '^[\s\x{00A0}\x{3000}]+|[\s\x{00A0}\x{3000}]+$', '', 'g')
+         AS norm FROM text_lines)
+WHERE contains(norm, 'ERROR')
+"""
+FIRST_MATCH_SQL = r"""
+SELECT line_id, nullif(regexp_extract(line, '(^|[^\p{L}\p{N}_])(S[\p{L}\p{N}_]+)', 2), '') AS first_match
+FROM text_lines
+"""
+TEXT_ENTROPY_SQL = """
+WITH chars AS (SELECT line_id, unnest(string_split(line, '')) AS ch FROM text_lines WHERE length(line) > 0),
+c AS (SELECT line_id, ch, count(*) AS k FROM chars GROUP BY ALL),
+t AS (SELECT line_id, sum(k) AS n FROM c GROUP BY line_id),
+e AS (SELECT c.line_id, -sum(k * 1.0 / n * log2(k * 1.0 / n)) AS h FROM c JOIN t USING (line_id) GROUP BY c.line_id)
+SELECT t.line_id, CAST(length(t.line) AS INTEGER) AS n_chars, greatest(coalesce(e.h, 0.0), 0.0) AS entropy
+FROM text_lines t LEFT JOIN e USING (line_id)
+"""

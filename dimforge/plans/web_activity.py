@@ -342,3 +342,119 @@ def column_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (per_device.join(devices, "device_id", "inner").groupBy("host", "browser_type")
               .agg(F.sum("hits").alias("n")))
     return A.entropy_from_counts(counts, ["host"], "n")
+
+
+# ---- DuckDB statements of the expected results -------------------------------
+
+_EV = r"""(SELECT *, CAST(ts AS DATE) AS event_date FROM (
+    SELECT *, CASE
+        WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+            THEN TRY_CAST(event_time AS TIMESTAMP)
+        WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+            THEN TRY_CAST(replace(replace(event_time, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS ts
+    FROM web_events) WHERE ts IS NOT NULL)"""
+_USER_DAYS = f"(SELECT DISTINCT CAST(user_id AS VARCHAR) AS user_id, event_date AS day FROM {_EV} " \
+             f"WHERE user_id IS NOT NULL AND event_date <= DATE '{LAST_DAY}')"
+_DEVICES = "(SELECT DISTINCT device_id, browser_type FROM devices WHERE browser_type IS NOT NULL)"
+_USER_BROWSER_DAYS = f"""(SELECT DISTINCT CAST(e.user_id AS VARCHAR) AS user_id, d.browser_type, e.event_date AS day
+    FROM {_EV} e JOIN {_DEVICES} d ON e.device_id = d.device_id
+    WHERE e.user_id IS NOT NULL AND e.event_date <= DATE '{LAST_DAY}')"""
+_SPINE = f"(SELECT CAST(unnest(generate_series(DATE '{FIRST_DAY}', DATE '{LAST_DAY}', INTERVAL 1 DAY)) AS DATE) AS d)"
+
+WEB_DEDUP_SQL = "SELECT DISTINCT * FROM web_events"
+INGEST_SQL = f"""SELECT url, referrer, user_id, device_id, host, ts AS event_ts, event_date, received_at FROM {_EV}"""
+PERIOD_SCAN_SQL = f"""SELECT url, referrer, user_id, device_id, host, event_time, received_at FROM {_EV}
+WHERE event_date = DATE '2023-01-15'"""
+PERIOD_SPINE_SQL = f"""
+WITH days AS (SELECT DISTINCT event_date AS day FROM {_EV}),
+grid AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM days)
+SELECT g.day, CAST(g.day - (SELECT min(day) FROM days) AS INTEGER) AS day_index, d.day IS NOT NULL AS has_events
+FROM grid g LEFT JOIN days d ON g.day = d.day
+"""
+USERS_BITMASK_SQL = f"""
+SELECT user_id, DATE '{LAST_DAY}' AS snapshot_date, v AS datelist_int,
+       lpad(bin(v), 32, '0') AS datelist_bits, v > 0 AS is_monthly_active, (v >> 31) & 1 = 1 AS is_daily_active
+FROM (SELECT user_id, CAST(coalesce(sum(CASE WHEN DATE '{LAST_DAY}' - day BETWEEN 0 AND 31
+                                     THEN CAST(pow(2, 31 - (DATE '{LAST_DAY}' - day)) AS BIGINT) END), 0) AS BIGINT) AS v
+      FROM {_USER_DAYS} GROUP BY user_id)
+"""
+DEVICES_INT_SQL = f"""
+SELECT user_id, browser_type, CAST(date_trunc('month', day) AS DATE) AS month_start,
+       CAST(sum(CAST(pow(2, dayofmonth(day) - 1) AS BIGINT)) AS BIGINT) AS datelist_int,
+       lpad(bin(CAST(sum(CAST(pow(2, dayofmonth(day) - 1) AS BIGINT)) AS BIGINT)), 32, '0') AS datelist_bits
+FROM {_USER_BROWSER_DAYS} GROUP BY ALL
+"""
+DEVICES_MAP_SQL = f"""
+SELECT user_id, DATE '{LAST_DAY}' AS snapshot_date, map_from_entries(list((browser_type, days))) AS device_activity
+FROM (SELECT user_id, browser_type, list(day ORDER BY day) AS days FROM {_USER_BROWSER_DAYS} GROUP BY ALL)
+GROUP BY user_id
+"""
+DAILY_ACTIVE_SQL = f"""
+SELECT s.d AS day, count(DISTINCT u.user_id) FILTER (WHERE u.day = s.d) AS daily_active,
+       count(DISTINCT u.user_id) AS monthly_active
+FROM {_SPINE} s LEFT JOIN {_USER_DAYS} u ON u.day BETWEEN s.d - 31 AND s.d
+GROUP BY s.d
+"""
+USERS_DATELIST_SQL = f"""
+SELECT u.user_id, s.d AS snapshot_date, list(DISTINCT u.day ORDER BY u.day DESC) AS dates_active
+FROM {_SPINE} s JOIN {_USER_DAYS} u ON u.day <= s.d GROUP BY ALL
+"""
+HOSTS_DATELIST_SQL = f"""
+SELECT h.host, s.d AS snapshot_date, list(DISTINCT h.day ORDER BY h.day) AS active_days
+FROM {_SPINE} s JOIN (SELECT DISTINCT host, event_date AS day FROM {_EV} WHERE user_id IS NOT NULL) h
+  ON h.day <= s.d GROUP BY ALL
+"""
+USER_DEVICES_DATELIST_SQL = f"""
+SELECT u.user_id, u.browser_type, s.d AS snapshot_date, list(DISTINCT u.day ORDER BY u.day) AS active_days
+FROM {_SPINE} s JOIN {_USER_BROWSER_DAYS} u ON u.day <= s.d GROUP BY ALL
+"""
+_MONTH_SLOTS = f"""(SELECT CAST(date_trunc('month', d) AS DATE) AS month_start, d FROM {_SPINE})"""
+USER_METRIC_SQL = f"""
+WITH hits AS (SELECT user_id, event_date AS d, count(*) AS c FROM {_EV} WHERE user_id IS NOT NULL GROUP BY ALL),
+um AS (SELECT DISTINCT user_id, CAST(date_trunc('month', d) AS DATE) AS month_start FROM hits)
+SELECT um.user_id, um.month_start, 'site_hits' AS metric_name,
+       list(CAST(coalesce(h.c, 0) AS BIGINT) ORDER BY m.d) AS metric_array
+FROM um JOIN {_MONTH_SLOTS} m USING (month_start) LEFT JOIN hits h ON h.user_id = um.user_id AND h.d = m.d
+GROUP BY ALL
+"""
+HOST_ACTIVITY_SQL = f"""
+WITH hits AS (SELECT host, event_date AS d, count(*) AS c, count(DISTINCT user_id) AS v FROM {_EV} GROUP BY ALL),
+hm AS (SELECT DISTINCT host, CAST(date_trunc('month', d) AS DATE) AS month_start FROM hits)
+SELECT hm.host, hm.month_start, list(CAST(coalesce(h.c, 0) AS BIGINT) ORDER BY m.d) AS hit_array,
+       list(CAST(coalesce(h.v, 0) AS BIGINT) ORDER BY m.d) AS unique_visitors_array
+FROM hm JOIN {_MONTH_SLOTS} m USING (month_start) LEFT JOIN hits h ON h.host = hm.host AND h.d = m.d
+GROUP BY ALL
+"""
+METRIC_SUM_SQL = f"""
+WITH hits AS (SELECT event_date AS d, count(*) AS c FROM {_EV} WHERE user_id IS NOT NULL GROUP BY ALL),
+months AS (SELECT DISTINCT CAST(date_trunc('month', d) AS DATE) AS month_start FROM hits)
+SELECT months.month_start, 'site_hits' AS metric_name, list(CAST(coalesce(h.c, 0) AS BIGINT) ORDER BY m.d)
+       AS summed_array
+FROM months JOIN {_MONTH_SLOTS} m USING (month_start) LEFT JOIN hits h ON h.d = m.d GROUP BY ALL
+"""
+METRIC_DAILY_SQL = f"""
+SELECT 'site_hits' AS metric_name, s.d AS metric_date, CAST(count(e.event_date) AS BIGINT) AS value
+FROM {_SPINE} s LEFT JOIN (SELECT event_date FROM {_EV} WHERE user_id IS NOT NULL) e ON e.event_date = s.d
+GROUP BY s.d
+"""
+KL_BY_MONTH_SQL = f"""
+WITH c AS (SELECT CAST(date_trunc('month', event_date) AS DATE) AS m, host, count(*) AS n FROM {_EV} GROUP BY ALL),
+p AS (SELECT m, host, n * 1.0 / sum(n) OVER (PARTITION BY m) AS p FROM c)
+SELECT cur.m AS month_start, CAST(cur.m - INTERVAL 1 MONTH AS DATE) AS prev_month_start, count(*) AS n_hosts,
+       CASE WHEN bool_or(prv.p IS NULL) THEN CAST('inf' AS DOUBLE) ELSE sum(cur.p * ln(cur.p / prv.p)) END AS kl
+FROM p cur LEFT JOIN p prv ON prv.host = cur.host AND prv.m = CAST(cur.m - INTERVAL 1 MONTH AS DATE)
+WHERE CAST(cur.m - INTERVAL 1 MONTH AS DATE) IN (SELECT m FROM c)
+GROUP BY cur.m
+"""
+COLUMN_ENTROPY_SQL = """
+WITH j AS (SELECT e.host, d.browser_type FROM web_events e JOIN (SELECT DISTINCT * FROM devices) d
+           ON e.device_id = d.device_id),
+c AS (SELECT host, browser_type, count(*) AS k FROM j GROUP BY ALL),
+t AS (SELECT host, sum(k) AS n FROM c GROUP BY host)
+SELECT c.host, CAST(t.n AS BIGINT) AS n, greatest(-sum(k * 1.0 / t.n * log2(k * 1.0 / t.n)), 0.0) AS entropy
+FROM c JOIN t USING (host) GROUP BY c.host, t.n
+"""
+VISITORS_EXACT_SQL = f"""
+SELECT host, event_date AS day, CAST(count(DISTINCT user_id) AS DOUBLE) AS visitors_estimate, count(*) AS n_hits
+FROM {_EV} GROUP BY ALL
+"""

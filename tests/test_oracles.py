@@ -4,6 +4,10 @@ import pytest
 
 from dimforge.plans import arrays, checks, features, players
 from dimforge.plans import box_scores as B
+from dimforge.plans import web_activity as W
+from dimforge.plans import features as M
+from dimforge.plans import text_jobs as X
+from dimforge.plans import arrays as R
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -47,3 +51,50 @@ BOX_CASES = [
 def test_box_scores_match_sql(spark, job, sql, scale):
     d = data_dir(scale)
     assert_same(job(spark, d), sql, d)
+
+
+WEB_CASES = [
+    (W.web_events_dedup, W.WEB_DEDUP_SQL), (W.web_events_ingest, W.INGEST_SQL), (W.period_scan, W.PERIOD_SCAN_SQL),
+    (W.period_spine, W.PERIOD_SPINE_SQL), (W.users_activity_bitmask, W.USERS_BITMASK_SQL),
+    (W.user_devices_datelist_int, W.DEVICES_INT_SQL), (W.user_devices_datelist_map, W.DEVICES_MAP_SQL),
+    (W.daily_active_user_counts, W.DAILY_ACTIVE_SQL), (W.metric_array_sum, W.METRIC_SUM_SQL),
+    (W.metric_array_daily, W.METRIC_DAILY_SQL), (W.host_share_kl_by_month, W.KL_BY_MONTH_SQL),
+    (W.column_entropy, W.COLUMN_ENTROPY_SQL), (W.user_hit_arrays, W.USER_METRIC_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", WEB_CASES, ids=[c[0].__name__ for c in WEB_CASES])
+def test_web_activity_matches_sql(spark, job, sql, scale):
+    d = data_dir(scale)
+    assert_same(job(spark, d), sql, d)
+
+
+MORE_CASES = [
+    (M.class_entropy, M.CLASS_ENTROPY_SQL), (M.conditional_entropy, M.CONDITIONAL_ENTROPY_SQL),
+    (M.mutual_information, M.MUTUAL_INFORMATION_SQL), (M.mutation_feature_ranking, M.RANKING_SQL),
+    (M.binary_split, M.BINARY_SPLIT_SQL), (X.text_line_search, X.LINE_SEARCH_SQL),
+    (X.text_first_match, X.FIRST_MATCH_SQL), (X.text_entropy, X.TEXT_ENTROPY_SQL),
+    (R.vector_gather, R.GATHER_SQL), (R.vector_mask_slice, R.MASK_SLICE_SQL),
+    (R.vector_threshold, R.THRESHOLD_SQL), (R.vector_cast, R.CAST_SQL), (R.vector_arithmetic, R.ARITHMETIC_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_features_text_vectors_match_sql(spark, job, sql, scale):
+    d = data_dir(scale)
+    assert_same(job(spark, d), sql, d)
+
+
+LOAD_CASES = [
+    (W.users_datelist_load, W.USERS_DATELIST_SQL), (W.hosts_datelist_load, W.HOSTS_DATELIST_SQL),
+    (W.user_devices_datelist_load, W.USER_DEVICES_DATELIST_SQL),
+    (W.user_metric_array_load, W.USER_METRIC_SQL), (W.host_activity_reduced_load, W.HOST_ACTIVITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
+def test_daily_loads_match_sql(spark, job, sql):
+    d = data_dir("sf0.001")
+    assert_same(job(spark, d), sql, d)
