@@ -63,3 +63,23 @@ FROM (SELECT {cols}, sum(n) AS c, count(*) AS variants, bool_or({null_test}) AS
 PRIMARY_KEY_SQL = "\nUNION ALL\n".join(
     PRIMARY_KEY_SQL_TEMPLATE.format(table=t, cols=",".join(k), null_test=" OR ".join(f"{c} IS NULL" for c in k))
     for t, k in DECLARED_KEYS.items())
+
+PERIOD_BOUNDS_SQL = r"""
+SELECT 'player_seasons' AS table_name, 'season' AS period_column, CAST(min(season) AS VARCHAR) AS min_value,
+       CAST(max(season) AS VARCHAR) AS max_value, count(*) FILTER (WHERE season IS NULL) AS n_null
+FROM player_seasons
+UNION ALL
+SELECT 'actor_films', 'year', CAST(min(year) AS VARCHAR), CAST(max(year) AS VARCHAR),
+       count(*) FILTER (WHERE year IS NULL) FROM actor_films
+UNION ALL
+SELECT 'games', 'game_date_est', CAST(min(game_date_est) AS VARCHAR), CAST(max(game_date_est) AS VARCHAR),
+       count(*) FILTER (WHERE game_date_est IS NULL) FROM games
+UNION ALL
+SELECT 'web_events', 'event_time', CAST(min(d) AS VARCHAR), CAST(max(d) AS VARCHAR), count(*) FILTER (WHERE d IS NULL)
+FROM (SELECT CAST(CASE
+        WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+            THEN TRY_CAST(event_time AS TIMESTAMP)
+        WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+            THEN TRY_CAST(replace(replace(event_time, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS DATE) AS d
+      FROM web_events)
+"""

@@ -183,3 +183,61 @@ FROM (SELECT DISTINCT player_name, season, pts FROM player_seasons)
 HISTORY_SQL = """
 SELECT DISTINCT player_name, season, gp, pts, reb, ast FROM player_seasons
 """
+
+# The snapshots stated with a range join instead of windows: each (player, season) on the
+# spine aggregates every played season up to it.
+_ATTR_LATEST = ",\n       ".join(f"arg_max(r.{a}, r.season) FILTER (WHERE r.{a} IS NOT NULL) AS {a}" for a in ATTRS)
+SNAPSHOTS_SQL = f"""
+WITH r AS (SELECT DISTINCT player_name, {', '.join(ATTRS)}, season, gp, pts, reb, ast FROM player_seasons
+           WHERE season <= {LAST_SEASON}),
+f AS (SELECT player_name, min(season) AS first FROM r GROUP BY player_name),
+g AS (SELECT player_name, CAST(s AS INTEGER) AS current_season
+      FROM f, LATERAL (SELECT unnest(range(f.first, {LAST_SEASON} + 1)) AS s)),
+a AS (SELECT g.player_name, g.current_season,
+       {_ATTR_LATEST},
+       list({{'season': r.season, 'gp': r.gp, 'pts': r.pts, 'reb': r.reb, 'ast': r.ast}} ORDER BY r.season)
+           AS season_stats,
+       max(r.season) AS last_played
+      FROM g JOIN r ON r.player_name = g.player_name AND r.season <= g.current_season
+      GROUP BY g.player_name, g.current_season)
+SELECT a.player_name, a.current_season, {', '.join('a.' + x for x in ATTRS)}, a.season_stats,
+       CASE WHEN l.pts > 20 THEN 'star' WHEN l.pts > 15 THEN 'good' WHEN l.pts > 10 THEN 'average' ELSE 'bad' END
+           AS scoring_class,
+       CAST(a.current_season - a.last_played AS INTEGER) AS years_since_last_season,
+       a.last_played = a.current_season AS is_active
+FROM a JOIN r l ON l.player_name = a.player_name AND l.season = a.last_played
+"""
+STREAKS_SQL = f"""
+WITH s AS ({SNAPSHOTS_SQL}),
+m AS (SELECT player_name, current_season, scoring_class, is_active,
+             lag(scoring_class) OVER w AS prev_scoring_class, lag(is_active) OVER w AS prev_is_active,
+             CASE WHEN lag(current_season) OVER w IS NULL THEN 0
+                  WHEN lag(scoring_class) OVER w IS DISTINCT FROM scoring_class
+                    OR lag(is_active) OVER w IS DISTINCT FROM is_active THEN 1 ELSE 0 END AS changed
+      FROM s WINDOW w AS (PARTITION BY player_name ORDER BY current_season))
+SELECT *, CAST(sum(changed) OVER (PARTITION BY player_name ORDER BY current_season
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS streak_id
+FROM m
+"""
+SCD_SQL = f"""
+SELECT player_name, scoring_class, is_active, min(current_season) AS start_season, max(current_season) AS end_season,
+       {LAST_SEASON} AS current_season
+FROM ({STREAKS_SQL}) GROUP BY player_name, streak_id, scoring_class, is_active
+"""
+LOOKUP_SQL = f"""
+SELECT player_name, current_season, is_active, scoring_class, years_since_last_season,
+       CAST(len(season_stats) AS INTEGER) AS n_seasons
+FROM ({SNAPSHOTS_SQL}) WHERE current_season = 2010 AND starts_with(player_name, 'M')
+"""
+RATIO_SQL = f"""
+SELECT player_name, CAST(season_stats[1].pts AS DOUBLE) AS first_season_pts,
+       CAST(season_stats[-1].pts AS DOUBLE) AS latest_season_pts,
+       CAST(season_stats[-1].pts AS DOUBLE)
+           / CASE WHEN season_stats[1].pts = 0 THEN 1.0 ELSE CAST(season_stats[1].pts AS DOUBLE) END
+           AS improvement_ratio
+FROM ({SNAPSHOTS_SQL}) WHERE current_season = 2001 AND season_stats[-1].pts > 20
+"""
+LAST_SNAPSHOT_SQL = f"""
+SELECT player_name, current_season, season_stats, scoring_class, years_since_last_season, is_active
+FROM ({SNAPSHOTS_SQL}) WHERE current_season = {LAST_SEASON}
+"""

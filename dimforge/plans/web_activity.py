@@ -458,3 +458,5 @@ VISITORS_EXACT_SQL = f"""
 SELECT host, event_date AS day, CAST(count(DISTINCT user_id) AS DOUBLE) AS visitors_estimate, count(*) AS n_hits
 FROM {_EV} GROUP BY ALL
 """
+USERS_FINAL_SQL = f"SELECT * FROM ({USERS_DATELIST_SQL}) WHERE snapshot_date = DATE '{LAST_DAY}'"
+HOSTS_FINAL_SQL = f"SELECT * FROM ({HOSTS_DATELIST_SQL}) WHERE snapshot_date = DATE '{LAST_DAY}'"

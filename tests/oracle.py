@@ -32,10 +32,10 @@ def norm(v):
         return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
@@ -68,7 +68,7 @@ def assert_same(spark_df, sql: str, data_dir: str, tol: float = 1e-7) -> int:
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     expected = [tuple(norm(v) for v in r) for r in res.fetchall()]
-    got = [tuple(norm(v) for v in r) for r in spark_df.select(*cols).collect()]
+    got = [tuple(norm(v) for v in tuple(r)) for r in spark_df.select(*cols).collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     got.sort(key=_sort_key)
     expected.sort(key=_sort_key)

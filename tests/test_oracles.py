@@ -15,7 +15,14 @@ CASES = [
     (players.player_career_totals, players.CAREER_TOTALS_SQL),
     (players.tier_classify, players.TIER_SQL),
     (players.history_explode, players.HISTORY_SQL),
+    (players.players_cumulative_backfill, players.SNAPSHOTS_SQL),
+    (players.scd2_streaks, players.STREAKS_SQL),
+    (players.players_scd_backfill, players.SCD_SQL),
+    (players.players_scd_incremental, players.SCD_SQL),
+    (players.snapshot_lookup, players.LOOKUP_SQL),
+    (players.first_last_ratio, players.RATIO_SQL),
     (checks.primary_key_check, checks.PRIMARY_KEY_SQL),
+    (checks.period_bounds, checks.PERIOD_BOUNDS_SQL),
     (features.feature_entropy, features.FEATURE_ENTROPY_SQL),
     (features.information_gain, features.INFORMATION_GAIN_SQL),
     (features.kl_divergence, features.KL_SQL),
