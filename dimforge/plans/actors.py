@@ -81,3 +81,32 @@ def actors_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
                     start_col="start_date", end_col="end_date", current_col="current_year", carry=["actor"])
     store.publish(nxt.select(*SCD_COLUMNS), LAST_YEAR)
     return store.current(LAST_YEAR).select(*SCD_COLUMNS)
+
+
+# The snapshots stated with a range join over per-year film lists instead of windows.
+SNAPSHOTS_SQL = f"""
+WITH f AS (SELECT DISTINCT actor, actorid, film, year, votes, rating, filmid FROM actor_films WHERE year <= {LAST_YEAR}),
+y AS (SELECT actorid, year, max(actor) AS actor, avg(rating) AS avg_rating,
+             list({{'film': film, 'votes': votes, 'rating': rating, 'filmid': filmid}} ORDER BY film, filmid) AS films
+      FROM f GROUP BY actorid, year),
+fi AS (SELECT actorid, min(year) AS first FROM y GROUP BY actorid),
+g AS (SELECT actorid, CAST(s AS INTEGER) AS current_year FROM fi, LATERAL (SELECT unnest(range(fi.first, {LAST_YEAR} + 1)) AS s)),
+a AS (SELECT g.actorid, g.current_year, max(y.year) AS last_year, max(y.actor) AS actor
+      FROM g JOIN y ON y.actorid = g.actorid AND y.year <= g.current_year GROUP BY g.actorid, g.current_year)
+SELECT a.actor, a.actorid, a.current_year, l.films,
+       CASE WHEN l.avg_rating > 8 THEN 'star' WHEN l.avg_rating > 7 THEN 'good' WHEN l.avg_rating > 6 THEN 'average'
+            ELSE 'bad' END AS quality_class,
+       a.last_year = a.current_year AS is_active
+FROM a JOIN y l ON l.actorid = a.actorid AND l.year = a.last_year
+"""
+SCD_SQL = f"""
+WITH m AS (SELECT *, CASE WHEN lag(current_year) OVER w IS NULL THEN 0
+                          WHEN lag(quality_class) OVER w IS DISTINCT FROM quality_class
+                            OR lag(is_active) OVER w IS DISTINCT FROM is_active THEN 1 ELSE 0 END AS changed
+           FROM ({SNAPSHOTS_SQL}) WINDOW w AS (PARTITION BY actorid ORDER BY current_year)),
+s AS (SELECT *, sum(changed) OVER (PARTITION BY actorid ORDER BY current_year
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak_id FROM m)
+SELECT max(actor) AS actor, actorid, quality_class, is_active, min(current_year) AS start_date,
+       max(current_year) AS end_date, {LAST_YEAR} AS current_year
+FROM s GROUP BY actorid, streak_id, quality_class, is_active
+"""

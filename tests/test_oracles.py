@@ -2,7 +2,7 @@
 
 import pytest
 
-from dimforge.plans import arrays, checks, features, players
+from dimforge.plans import actors, arrays, checks, features, players
 from dimforge.plans import box_scores as B
 from dimforge.plans import web_activity as W
 from dimforge.plans import features as M
@@ -21,6 +21,8 @@ CASES = [
     (players.players_scd_incremental, players.SCD_SQL),
     (players.snapshot_lookup, players.LOOKUP_SQL),
     (players.first_last_ratio, players.RATIO_SQL),
+    (actors.actors_scd_backfill, actors.SCD_SQL),
+    (actors.actors_scd_incremental, actors.SCD_SQL),
     (checks.primary_key_check, checks.PRIMARY_KEY_SQL),
     (checks.period_bounds, checks.PERIOD_BOUNDS_SQL),
     (features.feature_entropy, features.FEATURE_ENTROPY_SQL),
@@ -105,3 +107,8 @@ LOAD_CASES = [
 def test_daily_loads_match_sql(spark, job, sql):
     d = data_dir("sf0.001")
     assert_same(job(spark, d), sql, d)
+
+
+def test_actors_load_matches_sql(spark):
+    d = data_dir("sf0.001")
+    assert_same(actors.actors_cumulative_load(spark, d), actors.SNAPSHOTS_SQL, d)
