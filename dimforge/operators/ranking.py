@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.session import work_root
+
 
 def positions(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row under ``order`` (which must be total)."""
     spark = df.sparkSession
-    from dimforge.session import work_root
-    work_root(spark)  # makes sure a checkpoint folder is set
+    work_root(spark)  # checkpoints below need the shared folder
     ordered = (df.orderBy(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())

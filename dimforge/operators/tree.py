@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.operators.information import contingency, information_gain
+from dimforge.session import work_root
 
 MODEL_COLUMNS = ["path", "depth", "feature", "n", "n_positive", "prediction"]
 
@@ -36,6 +37,7 @@ def _route(path: Column, splits: dict[str, str], children: set[str] | None = Non
 def grow_tree(df: DataFrame, features: Sequence[str], label: str, max_depth: int) -> DataFrame:
     """Grow the tree and return its node table (one row per node reached by some row)."""
     spark = df.sparkSession
+    work_root(spark)  # checkpoints below need the shared folder
     rows = df.select(*features, label).withColumn("_path", F.lit(""))
     nodes: list[dict] = []
     used: dict[str, list[str]] = {"": []}
