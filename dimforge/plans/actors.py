@@ -40,19 +40,24 @@ def actor_snapshots(items: DataFrame, through: int = LAST_YEAR, last_only: bool
     return cumulate_grouped_backfill(items, through=through, last_only=last_only, **_kw()).select(*SNAPSHOT_COLUMNS)
 
 
-def load_actors_year(spark: SparkSession, items: DataFrame, table: str, year: int, first: int = FIRST_YEAR) -> None:
-    """Year N from snapshot N-1 and year N's films; replaces partition N only."""
-    prev = read_partition(spark, table, "current_year", year - 1) if year > first else None
+def load_actors_year(spark: SparkSession, items: DataFrame, table: str, year: int, first: int = FIRST_YEAR,
+                     schema=None):
+    """Year N from snapshot N-1 and year N's films; replaces partition N only.
+
+    Returns the snapshot schema so the next read skips inference."""
+    prev = read_partition(spark, table, "current_year", year - 1, schema) if year > first else None
     snap = cumulate_grouped_step(prev, items, period=year, **_kw()).select(*SNAPSHOT_COLUMNS)
     write_snapshot(snap, table, "current_year")
+    return snap.schema
 
 
 def actors_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cumulative actors dimension, 1970-2021, loaded one year at a time."""
     table = posixpath.join(run_folder(spark, "actors_cumulative"), "actors")
     items = actor_year_films(spark, data_dir)
+    schema = None
     for year in range(FIRST_YEAR, LAST_YEAR + 1):
-        load_actors_year(spark, items, table, year)
+        schema = load_actors_year(spark, items, table, year, schema=schema)
     return spark.read.parquet(table).select(*SNAPSHOT_COLUMNS)
 
 

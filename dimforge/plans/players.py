@@ -47,18 +47,21 @@ def load_players_cumulative(spark: SparkSession, rows: DataFrame, table: str,
     Season N reads only snapshot N-1 (one partition) and season N's rows, and
     replaces partition N, so any season can be rerun on its own.
     """
+    schema = None
     for season in range(first, through + 1):
-        load_players_season(spark, rows, table, season, first)
+        schema = load_players_season(spark, rows, table, season, first, schema)
 
 
 def load_players_season(spark: SparkSession, rows: DataFrame, table: str, season: int,
-                        first: int = FIRST_SEASON) -> None:
+                        first: int = FIRST_SEASON, schema=None):
+    """One season's step; returns the snapshot schema so the next read skips inference."""
     prev = None
     if season > first:
-        prev = read_partition(spark, table, "current_season", season - 1)
+        prev = read_partition(spark, table, "current_season", season - 1, schema)
     today = rows.where(F.col("season") == season)
     snap = cumulate_step(prev, today, period=season, **_step_kwargs()).select(*SNAPSHOT_COLUMNS)
     write_snapshot(snap, table, "current_season")
+    return snap.schema
 
 
 def _read_snapshots(spark: SparkSession, table: str) -> DataFrame:

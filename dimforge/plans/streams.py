@@ -39,6 +39,8 @@ def datelist_stream(spark: SparkSession, source: str, folder: str, *, active, ke
     from the earliest event day in the batch through the latest day seen.
     """
     landing, table = posixpath.join(folder, "landing"), posixpath.join(folder, "state")
+    state_schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
+                                + [T.StructField(list_col, T.ArrayType(T.DateType()))])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = W.with_event_time(batch).where(F.col("event_date").isNotNull()).select(*W.CLEAN_COLUMNS)
@@ -49,7 +51,7 @@ def datelist_stream(spark: SparkSession, source: str, folder: str, *, active, ke
         last = max([_iso(touched[-1])] + known)
         days = W.days_between(_iso(touched[0]), last)
         for day in days:
-            prev = W._state_partition(spark, table, W._prev_day(day))
+            prev = W._state_partition(spark, table, W._prev_day(day), state_schema)
             today = active(landed_period(spark, landing, "event_date", day, W.CLEAN_SCHEMA))
             snap = A.datelist_step(prev, today, keys=keys, day=day, list_col=list_col, newest_first=newest_first)
             snap.drop("snapshot_date").write.mode("overwrite").parquet(posixpath.join(table, f"snapshot_date={day}"))
@@ -133,10 +135,11 @@ def players_stream(spark: SparkSession, source: str, folder: str, max_files_per_
                  if n.startswith("current_season=")]
         seen = [int(n.split("=", 1)[1]) for n in storage.list_subdirs(spark, landing) if n.startswith("season=")]
         first, last = min(seen), max(known + [int(touched[-1])])
+        schema = None
         for season in range(int(touched[0]), last + 1):
             rows = (landed_period(spark, landing, "season", season, LANDED_PLAYER_SCHEMA)
                     .select(*P.KEYS, *P.ATTRS, *P.STATS).distinct())
-            P.load_players_season(spark, rows, table, season, first=first)
+            schema = P.load_players_season(spark, rows, table, season, first=first, schema=schema)
 
     stream = stream_files(spark, source, SCHEMAS["player_seasons"], max_files_per_trigger)
     run_stream(stream, on_batch, posixpath.join(folder, "checkpoint"))

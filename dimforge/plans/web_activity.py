@@ -117,11 +117,16 @@ def period_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- daily date lists -------------------------------------------------------
 
-def _state_partition(spark: SparkSession, table: str, day: str) -> DataFrame | None:
+def _state_partition(spark: SparkSession, table: str, day: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """One day of a date-list state table, or None before the first snapshot.
+
+    Passing the known schema skips reading file footers to infer it.
+    """
     path = posixpath.join(table, f"snapshot_date={day}")
     if not storage.exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def load_datelists(spark: SparkSession, clean_path: str, table: str, *, active: Callable[[DataFrame], DataFrame],
@@ -132,12 +137,14 @@ def load_datelists(spark: SparkSession, clean_path: str, table: str, *, active:
     Each day reads only the previous day's partition and that day's events, and
     overwrites only its own partition, so a day can be rerun alone.
     """
+    schema = None
     for day in days or days_between(first, last):
-        prev = _state_partition(spark, table, _prev_day(day))
+        prev = _state_partition(spark, table, _prev_day(day), schema)
         today = active(read_day(spark, clean_path, day))
-        snap = A.datelist_step(prev, today, keys=keys, day=day, list_col=list_col, newest_first=newest_first)
-        (snap.drop("snapshot_date").write.mode("overwrite")
-         .parquet(posixpath.join(table, f"snapshot_date={day}")))
+        snap = A.datelist_step(prev, today, keys=keys, day=day, list_col=list_col,
+                               newest_first=newest_first).drop("snapshot_date")
+        schema = snap.schema
+        snap.write.mode("overwrite").parquet(posixpath.join(table, f"snapshot_date={day}"))
 
 
 def _known_users(day_events: DataFrame) -> DataFrame:
