@@ -162,3 +162,33 @@ def active_user_counts(user_days: DataFrame, *, user_col: str, day_col: str, fir
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (j.select("day", "daily_active", F.sum("_delta").over(running).cast("long").alias("monthly_active"))
             .where(F.col("day") >= lo))
+
+
+def growth_accounting(user_days: DataFrame, *, user_col: str, day_col: str, first: str, last: str) -> DataFrame:
+    """Daily growth accounting from distinct (user, day) activity.
+
+    Per day: active users, and among them new (first day ever), retained (also active
+    the day before) and resurrected (not active the day before, active earlier);
+    churned counts users active the day before but not this day.  Each user's days
+    are one window partition, bounded by the calendar span.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(user_col).orderBy(day_col)
+    prev, nxt = F.lag(day_col, 1).over(w), F.lead(day_col, 1).over(w)
+    marked = user_days.select(
+        day_col,
+        F.when(prev.isNull(), F.lit("new")).when(F.datediff(F.col(day_col), prev) == 1, F.lit("retained"))
+        .otherwise(F.lit("resurrected")).alias("_status"),
+        F.when(nxt.isNull() | (F.datediff(nxt, F.col(day_col)) > 1), F.date_add(F.col(day_col), 1)).alias("_churn"))
+    per_day = marked.groupBy(F.col(day_col).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_active"), F.count_if(F.col("_status") == "new").alias("n_new"),
+        F.count_if(F.col("_status") == "retained").alias("n_retained"),
+        F.count_if(F.col("_status") == "resurrected").alias("n_resurrected"))
+    churn = (marked.where(F.col("_churn").isNotNull()).groupBy(F.col("_churn").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_churned")))
+    spark = user_days.sparkSession
+    grid = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("day"))
+    counts = ["n_active", "n_new", "n_retained", "n_resurrected", "n_churned"]
+    return (grid.join(per_day, "day", "left").join(churn, "day", "left")
+            .select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]))

@@ -131,3 +131,14 @@ SELECT row_id, list_transform(vals, lambda x: x * 2) AS scaled,
        list_transform(vals, lambda x: x * x) AS squared
 FROM num_arrays
 """
+MATH_SQL = """
+SELECT row_id,
+       list_transform(vals, lambda x: CASE WHEN x < 0 THEN CAST('nan' AS DOUBLE) ELSE sqrt(x) END) AS sqrt_v,
+       list_transform(vals, lambda x: exp(x)) AS exp_v,
+       CASE WHEN vals IS NOT NULL THEN list_transform(list_zip(vals, ints),
+            lambda p: CASE WHEN p[1] IS NULL OR p[2] IS NULL THEN NULL ELSE greatest(p[1], CAST(p[2] AS DOUBLE)) END)
+       END AS max_v,
+       list_transform(vals, lambda x: x - trunc(x)) AS frac_v,
+       list_transform(vals, lambda x: CAST(trunc(x) AS DOUBLE)) AS int_v
+FROM num_arrays
+"""

@@ -467,3 +467,46 @@ FROM {_EV} GROUP BY ALL
 """
 USERS_FINAL_SQL = f"SELECT * FROM ({USERS_DATELIST_SQL}) WHERE snapshot_date = DATE '{LAST_DAY}'"
 HOSTS_FINAL_SQL = f"SELECT * FROM ({HOSTS_DATELIST_SQL}) WHERE snapshot_date = DATE '{LAST_DAY}'"
+
+
+def users_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the span: active, new, retained, resurrected and churned known users."""
+    return A.growth_accounting(user_days(spark, data_dir), user_col="user_id", day_col="day", first=FIRST_DAY,
+                               last=LAST_DAY)
+
+
+GROWTH_SQL = f"""
+WITH u AS {_USER_DAYS},
+f AS (SELECT user_id, min(day) AS first FROM u GROUP BY user_id),
+t AS (SELECT u.user_id, u.day, u.day = f.first AS is_new,
+             EXISTS (SELECT 1 FROM u p WHERE p.user_id = u.user_id AND p.day = u.day - 1) AS had_prev
+      FROM u JOIN f USING (user_id)),
+c AS (SELECT u.day + 1 AS d, count(*) AS n FROM u
+      WHERE NOT EXISTS (SELECT 1 FROM u x WHERE x.user_id = u.user_id AND x.day = u.day + 1) GROUP BY 1)
+SELECT s.d AS day, count(t.user_id) AS n_active, count(*) FILTER (WHERE t.is_new) AS n_new,
+       count(*) FILTER (WHERE t.had_prev) AS n_retained,
+       count(*) FILTER (WHERE NOT t.is_new AND NOT t.had_prev) AS n_resurrected,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_churned
+FROM {_SPINE} s LEFT JOIN t ON t.day = s.d LEFT JOIN c ON c.d = s.d GROUP BY s.d, c.n
+"""
+
+
+def hosts_activity_bitmask(spark: SparkSession, data_dir: str, as_of: str = LAST_DAY) -> DataFrame:
+    """32-day activity bitmask per host (days with a known user), ending at ``as_of``."""
+    days = (parsed_events(spark, data_dir).where(F.col("user_id").isNotNull() & (F.col("event_date") <= as_of))
+            .select("host", F.col("event_date").alias("day")).distinct())
+    masks = A.recency_mask_agg(days, keys=["host"], day_col="day", as_of=as_of)
+    return masks.select("host", F.to_date(F.lit(as_of)).alias("snapshot_date"), "datelist_int",
+                        bits_string("datelist_int").alias("datelist_bits"),
+                        (F.col("datelist_int") > 0).alias("is_monthly_active"),
+                        is_set("datelist_int", 31).alias("is_daily_active"))
+
+
+HOSTS_BITMASK_SQL = f"""
+SELECT host, DATE '{LAST_DAY}' AS snapshot_date, v AS datelist_int, lpad(bin(v), 32, '0') AS datelist_bits,
+       v > 0 AS is_monthly_active, (v >> 31) & 1 = 1 AS is_daily_active
+FROM (SELECT host, CAST(coalesce(sum(CASE WHEN DATE '{LAST_DAY}' - day BETWEEN 0 AND 31
+                                  THEN CAST(pow(2, 31 - (DATE '{LAST_DAY}' - day)) AS BIGINT) END), 0) AS BIGINT) AS v
+      FROM (SELECT DISTINCT host, event_date AS day FROM {_EV}
+            WHERE user_id IS NOT NULL AND event_date <= DATE '{LAST_DAY}') GROUP BY host)
+"""

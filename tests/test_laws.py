@@ -165,3 +165,11 @@ def test_plans_stay_native(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_growth_accounting_balances(spark):
+    g = W.users_growth_accounting(spark, data_dir("sf0.01")).orderBy("day").collect()
+    for r in g:
+        assert r["n_active"] == r["n_new"] + r["n_retained"] + r["n_resurrected"]
+    for a, b in zip(g, g[1:]):
+        assert b["n_active"] - a["n_active"] == b["n_new"] + b["n_resurrected"] - b["n_churned"]

@@ -69,6 +69,7 @@ WEB_CASES = [
     (W.daily_active_user_counts, W.DAILY_ACTIVE_SQL), (W.metric_array_sum, W.METRIC_SUM_SQL),
     (W.metric_array_daily, W.METRIC_DAILY_SQL), (W.host_share_kl_by_month, W.KL_BY_MONTH_SQL),
     (W.column_entropy, W.COLUMN_ENTROPY_SQL), (W.user_hit_arrays, W.USER_METRIC_SQL),
+    (W.users_growth_accounting, W.GROWTH_SQL), (W.hosts_activity_bitmask, W.HOSTS_BITMASK_SQL),
 ]
 
 
@@ -82,7 +83,7 @@ def test_web_activity_matches_sql(spark, job, sql, scale):
 MORE_CASES = [
     (M.class_entropy, M.CLASS_ENTROPY_SQL), (M.conditional_entropy, M.CONDITIONAL_ENTROPY_SQL),
     (M.mutual_information, M.MUTUAL_INFORMATION_SQL), (M.mutation_feature_ranking, M.RANKING_SQL),
-    (M.binary_split, M.BINARY_SPLIT_SQL), (X.text_line_search, X.LINE_SEARCH_SQL),
+    (M.binary_split, M.BINARY_SPLIT_SQL), (M.gain_ratio, M.GAIN_RATIO_SQL), (R.vector_math, R.MATH_SQL), (X.text_line_search, X.LINE_SEARCH_SQL),
     (X.text_first_match, X.FIRST_MATCH_SQL), (X.text_entropy, X.TEXT_ENTROPY_SQL),
     (R.vector_gather, R.GATHER_SQL), (R.vector_mask_slice, R.MASK_SLICE_SQL),
     (R.vector_threshold, R.THRESHOLD_SQL), (R.vector_cast, R.CAST_SQL), (R.vector_arithmetic, R.ARITHMETIC_SQL),
