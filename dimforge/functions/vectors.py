@@ -90,9 +90,32 @@ def element(v: str | Column, position: str | Column | int) -> Column:
 
 
 def sum_of_even_squares(v: str | Column) -> Column:
-    evens = F.filter(_c(v), lambda x: x % 2 == 0)
-    return F.aggregate(evens, F.lit(0).cast("long"), lambda acc, x: acc + x.cast("long") * x.cast("long"))
+    return fold(v, lambda x: x.cast("long") * x.cast("long"), lambda x: x % 2 == 0, F.lit(0).cast("long"),
+                lambda acc, x: acc + x)
 
 
 def count_even(v: str | Column) -> Column:
     return F.size(F.filter(_c(v), lambda x: x % 2 == 0))
+
+
+def fold(v: str | Column, map_fn, predicate, zero: Column, merge) -> Column:
+    """Map, filter and reduce an array in one expression, e.g. the sum of even squares:
+    ``fold(v, lambda x: x * x, lambda x: x % 2 == 0, F.lit(0), lambda a, x: a + x)``.
+    The predicate applies to the original elements."""
+    kept = F.filter(_c(v), predicate)
+    return F.aggregate(F.transform(kept, map_fn), zero, merge)
+
+
+def reshape(v: str | Column, width: int) -> Column:
+    """A flat array as rows of ``width`` elements (NULL unless the length divides evenly)."""
+    c = _c(v)
+    rows = F.sequence(F.lit(0), (F.size(c) / F.lit(width)).cast("int") - 1)
+    body = F.transform(rows, lambda r: F.slice(c, r * width + 1, F.lit(width)))
+    return F.when((F.size(c) % width == 0) & (F.size(c) > 0), body)
+
+
+def swap_axes(m: str | Column) -> Column:
+    """Transpose a row's rectangular matrix (array of equal-length arrays)."""
+    c = _c(m)
+    width = F.size(F.element_at(c, 1))
+    return F.transform(F.sequence(F.lit(1), width), lambda j: F.transform(c, lambda row: F.element_at(row, j)))

@@ -112,3 +112,21 @@ class VersionedTable:
         if not paths:
             raise FileNotFoundError(f"no published versions under {self.root}")
         return self.spark.read.option("basePath", self.root).parquet(*paths).drop("v")
+
+
+def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], set_cols: Sequence[str]) -> DataFrame:
+    """Insert new keys, overwrite only ``set_cols`` on existing keys, keep every other row.
+
+    One full outer join on the key; the result is meant to be published as a new
+    version (see ``VersionedTable``), never written over the folder it was read from.
+    """
+    keys, set_cols = list(keys), list(set_cols)
+    others = [c for c in target.columns if c not in keys and c not in set_cols]
+    t = target.withColumn("_in_target", F.lit(True))
+    u = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in set_cols]).withColumn("_in_updates", F.lit(True))
+    j = t.join(u, keys, "full")
+    hit = F.col("_in_updates").isNotNull()
+    cols = [F.col(k) for k in keys]
+    cols += [F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in set_cols]
+    cols += [F.col(c) for c in others]
+    return j.select(*cols).select(*target.columns)

@@ -186,3 +186,22 @@ def test_event_time_layouts(spark):
 def test_two_decimal_text_rounds_the_binary_value(spark):
     df = spark.createDataFrame([(2.675,), (0.125,), (0.375,), (None,), (1.005,)], "p double")
     assert [r[0] for r in df.select(two_decimals("p")).collect()] == ["2.67", "0.12", "0.38", None, "1.00"]
+
+
+def test_fold_reshape_swap(spark):
+    from dimforge.functions.vectors import fold, reshape, swap_axes
+    df = spark.createDataFrame([([1, 2, 3, 4, -6],)], "v array<int>")
+    got = df.select(fold("v", lambda x: x * x, lambda x: x % 2 == 0, F.lit(0), lambda a, x: a + x)).collect()[0][0]
+    assert got == 4 + 16 + 36
+    m = spark.createDataFrame([([1.0, 2.0, 3.0, 4.0, 5.0, 6.0],)], "v array<double>")
+    r = m.select(reshape("v", 3).alias("m")).select("m", swap_axes("m").alias("t")).collect()[0]
+    assert r["m"] == [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]]
+    assert r["t"] == [[1.0, 4.0], [2.0, 5.0], [3.0, 6.0]]
+
+
+def test_keyed_upsert(spark):
+    from dimforge.sources.writers import keyed_upsert
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "k int, v string, keep int")
+    updates = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
+    got = sorted(tuple(r) for r in keyed_upsert(target, updates, ["k"], ["v"]).collect())
+    assert got == [(1, "a", 10), (2, "B", 20), (3, "C", None)]
