@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.boxscore import clock_minutes, token_flag
@@ -103,6 +103,9 @@ def fact_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per player split by home and away, ranked 1, 2, 3, ... without gaps."""
     board = leaderboard(fact_rows(spark, data_dir), ["dim_player_id", "dim_is_playing_home"], "m_pts",
                         name_col="dim_player_name").withColumnRenamed("total", "total_pts")
+    # The name is the player's largest over home and away (at most two rows per player).
+    board = board.withColumn("dim_player_name",
+                             F.max("dim_player_name").over(Window.partitionBy("dim_player_id")))
     ranked = positions(board, [F.col("total_pts").desc(), F.col("dim_player_id").asc(),
                                F.col("dim_is_playing_home").desc()])
     return ranked.select("dim_player_id", "dim_is_playing_home", "dim_player_name", "total_pts", "n_games", "rank")
@@ -334,7 +337,8 @@ FROM {_FACT} f JOIN (SELECT DISTINCT * FROM teams) t ON f.dim_team_id = t.team_i
 LEADERBOARD_SQL = f"""
 SELECT *, CAST(row_number() OVER (ORDER BY total_pts DESC, dim_player_id ASC, dim_is_playing_home DESC) AS INTEGER)
           AS rank
-FROM (SELECT dim_player_id, dim_is_playing_home, max(dim_player_name) AS dim_player_name,
+FROM (SELECT dim_player_id, dim_is_playing_home,
+             max(max(dim_player_name)) OVER (PARTITION BY dim_player_id) AS dim_player_name,
              CAST(sum(m_pts) AS BIGINT) AS total_pts, count(*) AS n_games
       FROM {_FACT} WHERE m_pts IS NOT NULL GROUP BY dim_player_id, dim_is_playing_home)
 """
