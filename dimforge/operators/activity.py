@@ -192,3 +192,25 @@ def growth_accounting(user_days: DataFrame, *, user_col: str, day_col: str, firs
     counts = ["n_active", "n_new", "n_retained", "n_resurrected", "n_churned"]
     return (grid.join(per_day, "day", "left").join(churn, "day", "left")
             .select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]))
+
+
+def datelist_backfill(active_days: DataFrame, *, keys: Sequence[str], day_col: str, through: str, list_col: str,
+                      newest_first: bool, snapshot_col: str = "snapshot_date") -> DataFrame:
+    """Every daily date-list snapshot up to ``through`` in one plan.
+
+    Each key's spine runs from its first active day to ``through``; a running
+    ``collect_list`` over the key's window (bounded by the calendar span) gives the
+    days so far.  Equals applying ``datelist_step`` day by day.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys)
+    end = F.to_date(F.lit(through))
+    days = active_days.where(F.col(day_col) <= end).select(*keys, F.col(day_col).alias(snapshot_col)).distinct()
+    firsts = days.groupBy(*keys).agg(F.min(snapshot_col).alias("_first"))
+    grid = firsts.select(*keys, F.explode(F.sequence("_first", end)).alias(snapshot_col))
+    marked = grid.join(days.withColumn("_active", F.lit(True)), keys + [snapshot_col], "left")
+    w = Window.partitionBy(*keys).orderBy(snapshot_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = F.collect_list(F.when(F.col("_active").isNotNull(), F.col(snapshot_col))).over(w)
+    ordered = F.reverse(so_far) if newest_first else so_far
+    return marked.select(*keys, snapshot_col, ordered.alias(list_col))

@@ -510,3 +510,10 @@ FROM (SELECT host, CAST(coalesce(sum(CASE WHEN DATE '{LAST_DAY}' - day BETWEEN 0
       FROM (SELECT DISTINCT host, event_date AS day FROM {_EV}
             WHERE user_id IS NOT NULL AND event_date <= DATE '{LAST_DAY}') GROUP BY host)
 """
+
+
+def users_datelist_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """users_cumulated rebuilt in one pass (the same rows as the day-by-day load)."""
+    return A.datelist_backfill(user_days(spark, data_dir), keys=["user_id"], day_col="day", through=LAST_DAY,
+                               list_col="dates_active", newest_first=True).select(
+        "user_id", "snapshot_date", "dates_active")
