@@ -174,7 +174,7 @@ def _write_and_parse(df: DataFrame, folder: str, name: str, keep: list[str], pro
     """Write a vertex or edge table with JSON properties and expose the properties as columns."""
     path = posixpath.join(folder, name)
     df.write.parquet(path)
-    schema = props.schema.simpleString().replace("struct<", "struct<", 1)
+    schema = props.schema.simpleString()
     back = df.sparkSession.read.parquet(path)
     return back.select(*keep, F.from_json("properties", schema).alias("_p")).select(*keep, "_p.*")
 
