@@ -173,3 +173,24 @@ def test_growth_accounting_balances(spark):
         assert r["n_active"] == r["n_new"] + r["n_retained"] + r["n_resurrected"]
     for a, b in zip(g, g[1:]):
         assert b["n_active"] - a["n_active"] == b["n_new"] + b["n_resurrected"] - b["n_churned"]
+
+
+def test_network_graph_round_trip(spark):
+    d = data_dir("sf0.01")
+    g = B.network_graph_load(spark, d)
+    v = g.where("kind = 'vertex'").select(F.col("subject_identifier").alias("id"), F.col("subject_type").alias("t"))
+    e = g.where("kind = 'edge'")
+    for side in ("subject", "object"):
+        ends = e.select(F.col(f"{side}_identifier").alias("id"), F.col(f"{side}_type").alias("t"))
+        assert ends.join(v, ["id", "t"], "left_anti").count() == 0
+    counts = {r["type"]: r["n_vertices"] for r in B.graph_vertex_counts(spark, d).collect()}
+    assert {r["subject_type"]: r["count"] for r in v.groupBy(F.col("t").alias("subject_type")).count().collect()} \
+        == counts
+    by_type = {r["edge_type"]: r["count"] for r in e.groupBy("edge_type").count().collect()}
+    assert by_type["plays_in"] == B.graph_plays_in_edges(spark, d).count()
+    assert by_type["plays_on"] == B.graph_plays_on_edges(spark, d).count()
+    pairs = B.graph_pair_edges(spark, d)
+    assert by_type["shares_team"] + by_type["plays_against"] == pairs.count()
+    props = e.where("edge_type = 'plays_in'").select(
+        F.from_json("properties", "start_position string, pts int, team_id long").alias("p")).select("p.*")
+    assert props.count() == by_type["plays_in"]
