@@ -517,3 +517,11 @@ def users_datelist_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.datelist_backfill(user_days(spark, data_dir), keys=["user_id"], day_col="day", through=LAST_DAY,
                                list_col="dates_active", newest_first=True).select(
         "user_id", "snapshot_date", "dates_active")
+
+
+def hosts_datelist_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """hosts_cumulated rebuilt in one pass (the same rows as the day-by-day load)."""
+    days = (parsed_events(spark, data_dir).where(F.col("user_id").isNotNull())
+            .select("host", F.col("event_date").alias("day")))
+    return A.datelist_backfill(days, keys=["host"], day_col="day", through=LAST_DAY, list_col="active_days",
+                               newest_first=False).select("host", "snapshot_date", "active_days")

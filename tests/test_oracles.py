@@ -69,7 +69,8 @@ WEB_CASES = [
     (W.daily_active_user_counts, W.DAILY_ACTIVE_SQL), (W.metric_array_sum, W.METRIC_SUM_SQL),
     (W.metric_array_daily, W.METRIC_DAILY_SQL), (W.host_share_kl_by_month, W.KL_BY_MONTH_SQL),
     (W.column_entropy, W.COLUMN_ENTROPY_SQL), (W.user_hit_arrays, W.USER_METRIC_SQL),
-    (W.users_growth_accounting, W.GROWTH_SQL), (W.users_datelist_backfill, W.USERS_DATELIST_SQL), (W.hosts_activity_bitmask, W.HOSTS_BITMASK_SQL),
+    (W.users_growth_accounting, W.GROWTH_SQL), (W.users_datelist_backfill, W.USERS_DATELIST_SQL),
+    (W.hosts_datelist_backfill, W.HOSTS_DATELIST_SQL), (W.hosts_activity_bitmask, W.HOSTS_BITMASK_SQL),
 ]
 
 
