@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.tiers import CLASS_DEFAULT, QUALITY_CUTS
 from dimforge.operators.cumulative import cumulate_grouped_backfill, cumulate_grouped_step, period_items
-from dimforge.operators.scd import scd2_backfill, scd2_step
+from dimforge.operators.quality import first_per_key
+from dimforge.operators.scd import mark_streaks, scd2_backfill, scd2_step
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
 from dimforge.sources.writers import VersionedTable, read_partition, write_checked, write_snapshot
@@ -115,3 +116,32 @@ SELECT max(actor) AS actor, actorid, quality_class, is_active, min(current_year)
        max(current_year) AS end_date, {LAST_YEAR} AS current_year
 FROM s GROUP BY actorid, streak_id, quality_class, is_active
 """
+
+
+def actors_quality_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor, the longest run of consecutive years in one quality class (active or not);
+    ties go to the most recent run."""
+    snaps = actor_snapshots(actor_year_films(spark, data_dir))
+    runs = (mark_streaks(snaps, KEYS, "current_year", ["quality_class"])
+            .groupBy("actorid", "streak_id", "quality_class")
+            .agg(F.max("actor").alias("actor"), F.min("current_year").alias("run_start"),
+                 F.max("current_year").alias("run_end"))
+            .withColumn("run_years", (F.col("run_end") - F.col("run_start") + 1).cast("int"))
+            .withColumn("_neg_years", -F.col("run_years")).withColumn("_neg_start", -F.col("run_start")))
+    best = first_per_key(runs.drop("streak_id"), KEYS, order=["_neg_years", "_neg_start"])
+    return best.select("actor", "actorid", "quality_class", "run_years", "run_start", "run_end")
+
+
+QUALITY_STREAKS_SQL = f"""
+WITH m AS (SELECT *, CASE WHEN lag(current_year) OVER w IS NULL THEN 0
+                          WHEN lag(quality_class) OVER w IS DISTINCT FROM quality_class THEN 1 ELSE 0 END AS changed
+           FROM ({SNAPSHOTS_SQL}) WINDOW w AS (PARTITION BY actorid ORDER BY current_year)),
+s AS (SELECT *, sum(changed) OVER (PARTITION BY actorid ORDER BY current_year
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM m),
+r AS (SELECT actorid, quality_class, max(actor) AS actor, min(current_year) AS run_start,
+             max(current_year) AS run_end, CAST(max(current_year) - min(current_year) + 1 AS INTEGER) AS run_years
+      FROM s GROUP BY actorid, sid, quality_class)
+SELECT actor, actorid, quality_class, run_years, run_start, run_end
+FROM (SELECT *, row_number() OVER (PARTITION BY actorid ORDER BY run_years DESC, run_start DESC) AS rn FROM r)
+WHERE rn = 1
+"""

@@ -23,6 +23,7 @@ CASES = [
     (players.first_last_ratio, players.RATIO_SQL),
     (actors.actors_scd_backfill, actors.SCD_SQL),
     (actors.actors_scd_incremental, actors.SCD_SQL),
+    (actors.actors_quality_streaks, actors.QUALITY_STREAKS_SQL),
     (checks.primary_key_check, checks.PRIMARY_KEY_SQL),
     (checks.period_bounds, checks.PERIOD_BOUNDS_SQL),
     (features.feature_entropy, features.FEATURE_ENTROPY_SQL),
