@@ -26,7 +26,7 @@ from dimforge.llm.word_pieces import Numbering, pieces, rank_encoding
 from dimforge.sources.tables import read_table
 
 #: Characters of text whose words are sent together.  Larger groups send fewer words and need more memory.
-GROUP_CHARS = 12_000_000
+GROUP_CHARS = 24_000_000
 
 PACKED = "route long, group_id long, share int, packed binary"
 ENCODED = "n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -36,7 +36,7 @@ PLACES = 1 << 30
 
 def _pack(*arrays: bytes) -> bytes:
     sizes = np.array([len(a) for a in arrays], "<i8").tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(sizes + b"".join(arrays))
+    return zstandard.ZstdCompressor(level=6).compress(sizes + b"".join(arrays))
 
 
 def _unpack(packed: bytes, n: int) -> list[bytes]:
@@ -55,7 +55,10 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], id_type: pa.DataType, shares: int) -> Iterator[pa.RecordBatch]:
-    """Per group of documents: its distinct words by share, and the words' places in the documents."""
+    """Per group of documents: its distinct words by share, and the words' places in the documents.
+
+    Words are numbered as they appear, so frequent words have small numbers, which compress well.
+    """
     task, made = TaskContext.get().partitionId(), 0
     ids: list = []
     words, heads, lines, chars = Numbering(), Numbering(), [], 0
@@ -64,8 +67,6 @@ def _grouped(batches: Iterator[pa.RecordBatch], id_type: pa.DataType, shares: in
         vocabulary = [(" " + w).encode() for w in words] + [w.encode() for w in heads]
         share = np.array([crc32(w) % shares for w in vocabulary], np.int64)
         order = np.argsort(share, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
         for line in lines:
             line[0] += len(words)
         group = (task << 32) + made
@@ -76,7 +77,7 @@ def _grouped(batches: Iterator[pa.RecordBatch], id_type: pa.DataType, shares: in
         with pa.ipc.new_stream(ids_file, pa.schema([("doc_id", id_type)])) as out:
             out.write_batch(pa.record_batch([pa.array(ids, id_type)], names=["doc_id"]))
         rows.append((group, group, PLACES, _pack(ids_file.getvalue().to_pybytes(), np.array([len(x) for x in lines], "<i8").tobytes(),
-                                                 _planes(place[np.concatenate(lines)]))))
+                                                 _planes(np.concatenate(lines)), _planes(share))))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                                           ["route", "group_id", "share", "packed"])
 
@@ -135,8 +136,11 @@ def _reassembled(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterato
                     texts.append(",".join(map(str, own)).encode())
                     decoded.append(b"".join([token_bytes[i] for i in own]))
                 continue
-            id_file, lengths, places = _unpack(packed, 3)
-            per_word, places, at, out = np.concatenate(counts).astype(np.int64), _from_planes(places), 0, []
+            id_file, lengths, numbers, shares = _unpack(packed, 4)
+            order = np.argsort(_from_planes(shares), kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            per_word, places, at, out = np.concatenate(counts).astype(np.int64), place[_from_planes(numbers)], 0, []
             for n in np.frombuffer(lengths, "<i8").tolist():
                 line = places[at:at + n]
                 at += n

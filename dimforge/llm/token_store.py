@@ -17,6 +17,7 @@ import posixpath
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,14 @@ def encode_texts(texts: list[str | None], tokenizer_file: bytes, end_id: int) ->
     if len(_known) + len(new) > KNOWN_WORDS:
         _known.clear()
         new = list(dict.fromkeys(w for found in cut for w in found))
-    for word, encoded in zip(new, json_tokenizer(tokenizer_file).encode_batch_fast(new, add_special_tokens=False) if new else ()):
-        _known[word] = np.array(encoded.ids, "<u4").tobytes()
+    # Marks after a letter or digit are tokens of their own, so words that differ in them share the rest.
+    stems = {w: stem for w in new if (stem := w.rstrip(punctuation)) != w and stem[-1:].isalnum()}
+    parts = dict.fromkeys(part for w in new for part in ((stems[w], w[len(stems[w]):]) if w in stems else (w,)))
+    missing = [part for part in parts if part not in _known]
+    for part, encoded in zip(missing, json_tokenizer(tokenizer_file).encode_batch_fast(missing, add_special_tokens=False) if missing else ()):
+        _known[part] = np.array(encoded.ids, "<u4").tobytes()
+    for word, stem in stems.items():
+        _known[word] = _known[stem] + _known[word[len(stem):]]
     end = np.array([end_id], "<u4").tobytes()
     return [np.frombuffer(b"".join(map(_known.__getitem__, found)) + end, "<u4") for found in cut]
 
