@@ -8,7 +8,7 @@ the symbol wherever it stands.
 
 1. Every window is tied to the smallest-named symbol of its interior.  Windows in a row mostly share it, so a document
    sends one row for each such anchor.  An anchor seen once clears all its windows.
-2. Windows of anchors seen more often send 128-bit prints to the task that owns the anchor, which finds the equal ones.
+2. Windows of anchors seen more often send 96-bit prints to the task that owns the anchor, which finds the equal ones.
 3. Words covered by repeated windows are taken out.
 
 Equal documents are merged before step 2.  Rows that a task already knows to repeat are sent once, so a passage in
@@ -30,9 +30,9 @@ from dimforge.sources.tables import read_table
 
 WINDOW_WORDS = 35
 #: Pair rounds of recompression.
-ROUNDS = 4
+ROUNDS = 5
 #: An anchor's making looked at so many words at most.
-ANCHOR_REACH = 16
+ANCHOR_REACH = 18
 #: Bytes of text that are worked on at once.
 CHUNK_BYTES = 2_000_000
 
@@ -210,6 +210,7 @@ def send_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         chosen = np.concatenate([start[i] + np.sort(np.array(s, np.int64)) for i, s in enumerate(part.column("slots").to_pylist())])
         starts = np.arange(len(hashes) - window + 1) if len(hashes) >= window else np.zeros(0, np.int64)
         prints = np.stack([_range_hashes(mix(hashes + _U(k)), starts, starts + window, base) for k, base in enumerate(_WORD_BASES)], axis=1)
+        prints = np.ascontiguousarray(prints).view(np.uint32)[:, [0, 1, 3]]
         rows, seen = [], {}
         doc_id, text_key = _keys(part)
         for i in chosen.tolist():
@@ -237,9 +238,9 @@ def judge_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         return
     state = table["state"].to_numpy()
     packed = table["prints"].to_pylist()
-    lengths = np.array([len(p) // 16 for p in packed])
-    prints = np.frombuffer(b"".join(packed), np.uint64).reshape(-1, 2)
-    order = np.lexsort((prints[:, 1], prints[:, 0]))
+    lengths = np.array([len(p) // 12 for p in packed])
+    prints = np.frombuffer(b"".join(packed), np.uint32).reshape(-1, 3)
+    order = np.lexsort(prints.T)
     ranked = prints[order]
     group = np.empty(len(order), np.int64)
     group[order] = np.cumsum(np.concatenate(([False], (ranked[1:] != ranked[:-1]).any(axis=1))))
