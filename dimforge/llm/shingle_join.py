@@ -33,7 +33,7 @@ MIN_PERCENT = 80
 #: Counters behind the order of shingles.
 COUNTERS = 1 << 20
 #: Nodes of a family that meet in one task, at most about twice as many.
-BLOCK_NODES = 512
+BLOCK_NODES = 1024
 #: Ranges of the order that the suffix filter counts shingles in.
 SUFFIX_BINS = 16
 
