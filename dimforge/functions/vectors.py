@@ -48,14 +48,19 @@ def maximum(a: str | Column, b: str | Column) -> Column:
                              .otherwise(F.greatest(x, y))))
 
 
+def _fraction(x: Column) -> Column:
+    """What is left of a number without its integral part; an infinity has none left, NaN stays NaN."""
+    return F.when(F.abs(x) == float("inf"), F.lit(0.0)).otherwise(x.cast("double") % F.lit(1.0))
+
+
 def integral_part(v: str | Column) -> Column:
     """Integral part with the element's sign (-2.6 gives -2.0)."""
-    return F.transform(_c(v), lambda x: F.when(x < 0, F.ceil(x)).otherwise(F.floor(x)).cast("double"))
+    return F.transform(_c(v), lambda x: x - _fraction(x))
 
 
 def fractional_part(v: str | Column) -> Column:
     """Fractional part with the element's sign (-2.6 gives -0.6)."""
-    return F.transform(_c(v), lambda x: x - F.when(x < 0, F.ceil(x)).otherwise(F.floor(x)).cast("double"))
+    return F.transform(_c(v), _fraction)
 
 
 def greater(a: str | Column, b: str | Column) -> Column:

@@ -1,4 +1,4 @@
-"""Fact-table helpers: small-dimension joins and grouped flag counts."""
+"""Fact-table helpers: grouped flag counts and leaderboards."""
 
 from __future__ import annotations
 
@@ -7,24 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a join may broadcast; beyond it the planner decides.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``dim`` only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger dimension is returned
-    as is and joined by shuffle.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def enrich(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Re-attach dimension attributes left out of a fact table."""
-    return fact.join(checked_broadcast(dim), on, how)
-
 
 def flag_counts(fact: DataFrame, group: Sequence[str], flags: Mapping[str, str]) -> DataFrame:
     """Rows per group and, per flag column, the rows where it is true."""

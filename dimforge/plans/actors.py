@@ -48,14 +48,16 @@ def load_actors_year(spark: SparkSession, items: DataFrame, table: str, year: in
     Returns the snapshot schema so the next read skips inference."""
     prev = read_partition(spark, table, "current_year", year - 1, schema) if year > first else None
     snap = cumulate_grouped_step(prev, items, period=year, **_kw()).select(*SNAPSHOT_COLUMNS)
-    write_snapshot(snap, table, "current_year")
+    write_snapshot(snap, table, "current_year", KEYS, year)
     return snap.schema
 
 
 def actors_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cumulative actors dimension, 1970-2021, loaded one year at a time."""
-    table = posixpath.join(run_folder(spark, "actors_cumulative"), "actors")
-    items = actor_year_films(spark, data_dir)
+    folder = run_folder(spark, "actors_cumulative")
+    table, years = posixpath.join(folder, "actors"), posixpath.join(folder, "years")
+    actor_year_films(spark, data_dir).write.partitionBy("year").parquet(years)
+    items = spark.read.parquet(years)
     schema = None
     for year in range(FIRST_YEAR, LAST_YEAR + 1):
         schema = load_actors_year(spark, items, table, year, schema=schema)
@@ -80,7 +82,7 @@ def actors_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance actors_history_scd from 2020 to 2021 with the 2021 snapshot, as a new version."""
     items = actor_year_films(spark, data_dir)
     store = VersionedTable(spark, posixpath.join(run_folder(spark, "actors_scd_versions"), "actors_history_scd"),
-                           "as_of")
+                           "as_of", [*KEYS, "start_date"])
     store.publish(actors_scd(items, LAST_YEAR - 1), LAST_YEAR - 1)
     snapshot = actor_snapshots(items, through=LAST_YEAR, last_only=True)
     nxt = scd2_step(store.current(LAST_YEAR - 1), snapshot, keys=KEYS, period=LAST_YEAR, tracked=TRACKED,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.boxscore import clock_minutes, token_flag
 from dimforge.operators import graph as G
-from dimforge.operators.facts import checked_broadcast, flag_counts, leaderboard
+from dimforge.operators.facts import flag_counts, leaderboard
 from dimforge.operators.quality import encode_enum, first_per_key, key_counts
 from dimforge.operators.ranking import positions
 from dimforge.session import run_folder
@@ -83,7 +83,7 @@ def fact_game_details_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = read_table(spark, data_dir, "teams").dropDuplicates(["team_id"]).select(
         F.col("team_id").alias("dim_team_id"), "abbreviation", "nickname", "city")
     return (fact_rows(spark, data_dir).select("dim_game_id", "dim_team_id", "dim_player_id", "m_pts")
-            .join(checked_broadcast(teams), "dim_team_id", "inner")
+            .join(teams, "dim_team_id", "inner")
             .select("dim_game_id", "dim_team_id", "dim_player_id", "m_pts", "abbreviation", "nickname", "city"))
 
 

@@ -60,7 +60,7 @@ def load_players_season(spark: SparkSession, rows: DataFrame, table: str, season
         prev = read_partition(spark, table, "current_season", season - 1, schema)
     today = rows.where(F.col("season") == season)
     snap = cumulate_step(prev, today, period=season, **_step_kwargs()).select(*SNAPSHOT_COLUMNS)
-    write_snapshot(snap, table, "current_season")
+    write_snapshot(snap, table, "current_season", KEYS, season)
     return snap.schema
 
 
@@ -70,15 +70,17 @@ def _read_snapshots(spark: SparkSession, table: str) -> DataFrame:
 
 def players_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cumulative players dimension, loaded one season at a time."""
-    table = posixpath.join(run_folder(spark, "players_cumulative"), "players")
-    load_players_cumulative(spark, player_rows(spark, data_dir), table)
+    folder = run_folder(spark, "players_cumulative")
+    table, seasons = posixpath.join(folder, "players"), posixpath.join(folder, "seasons")
+    player_rows(spark, data_dir).write.partitionBy("season").parquet(seasons)
+    load_players_cumulative(spark, spark.read.parquet(seasons), table)
     return _read_snapshots(spark, table)
 
 
 def players_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players snapshots 1996-2022 in one pass, written partitioned by season."""
     table = posixpath.join(run_folder(spark, "players_backfill"), "players")
-    write_snapshot(player_snapshots(player_rows(spark, data_dir)), table, "current_season")
+    write_snapshot(player_snapshots(player_rows(spark, data_dir)), table, "current_season", KEYS)
     return _read_snapshots(spark, table)
 
 
@@ -101,7 +103,7 @@ def players_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance players_scd from 2021 to 2022 with the 2022 snapshot, publishing a new version."""
     rows = player_rows(spark, data_dir)
     store = VersionedTable(spark, posixpath.join(run_folder(spark, "players_scd_versions"), "players_scd"),
-                           "as_of")
+                           "as_of", [*KEYS, "start_season"])
     store.publish(players_scd(rows, LAST_SEASON - 1), LAST_SEASON - 1)
     return advance_players_scd(store, player_snapshots(rows, LAST_SEASON, last_only=True), LAST_SEASON)
 

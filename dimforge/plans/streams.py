@@ -20,7 +20,6 @@ from dimforge.sources.tables import SCHEMAS, table_path
 from dimforge.sources.writers import VersionedTable
 from dimforge.streaming.incremental import land_batch, landed_period, run_stream, stream_files
 
-LANDED_EVENT_SCHEMA = T.StructType([f for f in W.CLEAN_SCHEMA.fields] + [T.StructField("batch_id", T.LongType())])
 
 
 def _iso(d) -> str:
@@ -92,10 +91,10 @@ def metric_array_stream(spark: SparkSession, source: str, folder: str,
     """
     landing = posixpath.join(folder, "landing")
     store = VersionedTable(spark, posixpath.join(folder, "long_array_metrics"), "month_start",
-                           schema=W.USER_METRIC_SCHEMA)
+                           ["user_id", "metric_name"], schema=W.USER_METRIC_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = (W.with_event_time(batch).where(F.col("event_date").isNotNull()).select(*W.CLEAN_COLUMNS)
+        parsed = (W.with_event_time(batch).where(F.col("event_date").between(W.FIRST_DAY, W.LAST_DAY)).select(*W.CLEAN_COLUMNS)
                   .withColumn("month_start", F.trunc("event_date", "month")))
         touched = land_batch(parsed.drop("month_start").withColumn(
             "month_start", F.date_format(F.trunc("event_date", "month"), "yyyy-MM-dd")), batch_id, landing,
@@ -196,7 +195,7 @@ def price_tee(spark: SparkSession, source: str, folder: str, max_files_per_trigg
             return
         written = spark.read.option("basePath", ticks).parquet(*mine)
         (written.where(F.col("price_text").isNotNull())
-         .select(F.concat_ws(",", F.col("tick_id").cast("string"), "price_text").alias("value"))
+         .select(F.col("price_text").alias("value"))
          .write.mode("overwrite").text(posixpath.join(text_root, f"batch_id={batch_id}")))
 
     stream = stream_files(spark, source, SCHEMAS["price_ticks"], max_files_per_trigger)

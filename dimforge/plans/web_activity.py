@@ -22,7 +22,7 @@ from dimforge.operators import activity as A
 from dimforge.session import run_folder
 from dimforge.sources import storage
 from dimforge.sources.tables import SCHEMAS, read_table
-from dimforge.sources.writers import VersionedTable, write_snapshot
+from dimforge.sources.writers import VersionedTable, is_finished
 
 FIRST_DAY, LAST_DAY = "2023-01-01", "2023-03-31"
 CLEAN_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_ts", "event_date", "received_at"]
@@ -50,16 +50,18 @@ def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(read_table(spark, data_dir, "web_events")).where(F.col("event_date").isNotNull())
 
 
-def ingest(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Land raw events: clean rows partitioned by event day (a rerun replaces the days it
-    contains), rows with a NULL or unparseable event_time quarantined with a reason."""
+def ingest(events: DataFrame, clean_path: str, quarantine_path: str, batch: str = "full") -> None:
+    """Land raw events: clean rows by event day and batch, rows with a NULL or unparseable event_time
+    quarantined with a reason.  A rerun of a batch replaces its own rows, and a batch of late
+    events adds to their days without touching what other batches landed."""
     parsed = with_event_time(events)
     clean = parsed.where(F.col("event_date").isNotNull()).select(*CLEAN_COLUMNS)
-    write_snapshot(clean, clean_path, "event_date")
+    (clean.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "batch").parquet(clean_path))
     reason = F.when(F.col("event_time").isNull(), F.lit("event_time is NULL")).otherwise(
         F.lit("event_time does not parse"))
     (parsed.where(F.col("event_date").isNull()).select(*RAW_COLUMNS, reason.alias("reason"))
-     .write.mode("append").parquet(quarantine_path))
+     .write.mode("overwrite").parquet(posixpath.join(quarantine_path, f"batch={batch}")))
 
 
 def landed_events(spark: SparkSession, data_dir: str) -> str:
@@ -78,7 +80,7 @@ def read_day(spark: SparkSession, clean_path: str, day: str) -> DataFrame:
     """One event day from the landed table, reading only that day's folder."""
     path = posixpath.join(clean_path, f"event_date={day}")
     if storage.exists(spark, path):
-        rows = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+        rows = spark.read.schema(CLEAN_SCHEMA).parquet(path).drop("batch")
     else:
         rows = spark.createDataFrame([], CLEAN_SCHEMA)
     return rows.withColumn("event_date", F.to_date(F.lit(day)))
@@ -123,7 +125,7 @@ def _state_partition(spark: SparkSession, table: str, day: str, schema: T.Struct
     Passing the known schema skips reading file footers to infer it.
     """
     path = posixpath.join(table, f"snapshot_date={day}")
-    if not storage.exists(spark, path):
+    if not is_finished(spark, path):
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
@@ -279,7 +281,7 @@ def user_metric_array_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """long_array_metrics: per user and month the daily hit counts, upserted day by day."""
     clean = landed_events(spark, data_dir)
     store = VersionedTable(spark, posixpath.join(run_folder(spark, "long_array_metrics"), "long_array_metrics"),
-                           "month_start", schema=USER_METRIC_SCHEMA)
+                           "month_start", ["user_id", "metric_name"], schema=USER_METRIC_SCHEMA)
     load_metric_arrays(spark, clean, store, daily=_user_hits, keys=["user_id", "metric_name"],
                        metrics={"hits": "metric_array"})
     return store.read().select("user_id", F.col("month_start").cast("date").alias("month_start"),
@@ -290,7 +292,7 @@ def host_activity_reduced_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """host_activity_reduced: per host and month, daily hits and daily distinct visitors."""
     clean = landed_events(spark, data_dir)
     store = VersionedTable(spark, posixpath.join(run_folder(spark, "host_activity_reduced"),
-                                                 "host_activity_reduced"), "month_start", schema=HOST_METRIC_SCHEMA)
+                                                 "host_activity_reduced"), "month_start", ["host"], schema=HOST_METRIC_SCHEMA)
     load_metric_arrays(spark, clean, store, daily=_host_hits, keys=["host"],
                        metrics={"hits": "hit_array", "visitors": "unique_visitors_array"})
     return store.read().select("host", F.col("month_start").cast("date").alias("month_start"), "hit_array",

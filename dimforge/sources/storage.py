@@ -36,31 +36,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(hdst.getParent())
     if not fs.rename(hsrc, hdst):
         raise OSError(f"could not move {src} to {dst}")
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file, replacing it if present."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

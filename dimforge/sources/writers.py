@@ -17,14 +17,28 @@ from dimforge.operators.quality import KeyViolation
 from dimforge.sources import storage
 
 
-def write_snapshot(df: DataFrame, path: str, period_col: str) -> None:
-    """Add (or replace) the periods present in ``df`` in a period-partitioned table.
+def write_snapshot(df: DataFrame, path: str, period_col: str, keys: Sequence[str], period=None) -> None:
+    """Add (or replace) periods in a period-partitioned table, refusing NULL and repeated keys.
 
-    Dynamic partition overwrite replaces only the partitions written, so rerunning a
-    period replaces that period and leaves the others alone.
+    The rows are staged and checked before the table changes.  Given a ``period``, exactly that one is replaced, also
+    by no rows at all; otherwise the periods present in ``df`` are.  All other periods stay as they are.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(period_col).parquet(path))
+    spark = df.sparkSession
+    parent, name = posixpath.split(path.rstrip("/"))
+    staging = posixpath.join(parent, f"staging-{name}-{uuid.uuid4().hex}")
+    df.write.parquet(staging)
+    check_keys(spark, staging, [*keys, period_col], posixpath.basename(path))
+    checked = spark.read.schema(df.schema).parquet(staging)
+    if period is None:
+        (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(period_col).parquet(path))
+    else:
+        checked.drop(period_col).write.mode("overwrite").parquet(posixpath.join(path, f"{period_col}={period}"))
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a folder ran to its end."""
+    return storage.exists(spark, posixpath.join(path, "_SUCCESS"))
 
 
 def read_partition(spark: SparkSession, path: str, period_col: str, value, schema=None) -> DataFrame:
@@ -55,7 +69,8 @@ def write_checked(df: DataFrame, path: str, keys: Sequence[str], partition_by: S
                   what: str = "table") -> None:
     """Write to a staging folder, refuse it on a bad key, then move it to ``path``."""
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
+    parent, name = posixpath.split(path.rstrip("/"))
+    staging = posixpath.join(parent, f"staging-{name}-{uuid.uuid4().hex}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -69,18 +84,22 @@ class VersionedTable:
 
     Layout: ``root/<part_col>=<value>/v=<n>/``.  Readers use the highest version of
     each part; a writer reads the current version and publishes ``n + 1``, so no
-    folder is ever overwritten while it may be read.  One writer at a time.
+    folder is ever overwritten while it may be read.  One writer at a time.  A version is
+    staged, its ``keys`` are checked, and only then it gets its name; a folder whose write
+    never finished does not count as a version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, part_col: str, schema=None):
-        self.spark, self.root, self.part_col, self.schema = spark, root, part_col, schema
+    def __init__(self, spark: SparkSession, root: str, part_col: str, keys: Sequence[str], schema=None):
+        self.spark, self.root, self.part_col, self.keys, self.schema = spark, root, part_col, keys, schema
 
     def _part_dir(self, value) -> str:
         return posixpath.join(self.root, f"{self.part_col}={value}")
 
+    def _folders(self, value) -> list[int]:
+        return sorted(int(n[2:]) for n in storage.list_subdirs(self.spark, self._part_dir(value)) if n.startswith("v="))
+
     def versions(self, value) -> list[int]:
-        return sorted(int(n[2:]) for n in storage.list_subdirs(self.spark, self._part_dir(value))
-                      if n.startswith("v="))
+        return [n for n in self._folders(value) if is_finished(self.spark, posixpath.join(self._part_dir(value), f"v={n}"))]
 
     def current(self, value) -> DataFrame | None:
         vs = self.versions(value)
@@ -93,9 +112,8 @@ class VersionedTable:
 
     def publish(self, df: DataFrame, value) -> int:
         """Write ``df`` (without the part column) as the next version of part ``value``."""
-        vs = self.versions(value)
-        n = (vs[-1] + 1) if vs else 1
-        df.write.mode("errorifexists").parquet(posixpath.join(self._part_dir(value), f"v={n}"))
+        n = max(self._folders(value), default=0) + 1
+        write_checked(df, posixpath.join(self._part_dir(value), f"v={n}"), self.keys, what=posixpath.basename(self.root))
         return n
 
     def parts(self) -> list[str]:

@@ -18,7 +18,7 @@ from dimforge.plans import streams as S
 from dimforge.plans import text_jobs as X
 from dimforge.plans import web_activity as W
 from dimforge.sources.tables import SCHEMAS
-from dimforge.sources.writers import read_partition, write_checked
+from dimforge.sources.writers import VersionedTable, read_partition, write_checked, write_snapshot
 from tests.conftest import data_dir
 
 SMALL = data_dir("sf0.001")
@@ -156,7 +156,7 @@ def test_price_tee_writes_each_tick_once(spark, scratch):
     src = spark.read.schema(SCHEMAS["price_ticks"]).parquet(os.path.join(SMALL, "price_ticks.parquet"))
     assert out.count() == out.select("tick_id").distinct().count() == src.select("tick_id").distinct().count()
     lines = spark.read.text(os.path.join(scratch, "tee", "price_text"))
-    assert lines.count() == out.where(F.col("price").isNotNull()).count()
+    assert sorted(r.value for r in lines.select("value").collect()) == sorted(f"{r.price:.2f}" for r in out.where(F.col("price").isNotNull()).collect())
 
 
 @pytest.mark.parametrize("job", [B.fact_leaderboard, B.graph_pair_edges, W.users_activity_bitmask,
@@ -194,3 +194,45 @@ def test_network_graph_round_trip(spark):
     props = e.where("edge_type = 'plays_in'").select(
         F.from_json("properties", "start_position string, pts int, team_id long").alias("p")).select("p.*")
     assert props.count() == by_type["plays_in"]
+
+
+def test_late_file_adds_to_its_day_and_reruns_change_nothing(spark, scratch):
+    events = spark.read.schema(SCHEMAS["web_events"]).parquet(os.path.join(SMALL, "web_events.parquet"))
+    clean, quarantine = os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
+    for _ in range(2):
+        W.ingest(events, clean, quarantine)
+        counts = spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count()
+        assert sum(counts) == events.count()
+    late = events.where(F.col("event_time").startswith("2023-01-15")).limit(1)
+    for _ in range(2):
+        W.ingest(late, clean, quarantine, batch="late")
+        assert (spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count()) == (counts[0] + 1, counts[1])
+
+
+def test_unfinished_version_is_not_read(spark, scratch):
+    store = VersionedTable(spark, os.path.join(scratch, "t"), "part", ["k"])
+    store.publish(spark.createDataFrame([(1,)], "k int"), "a")
+    os.makedirs(os.path.join(scratch, "t", "part=a", "v=2"))
+    assert [r.k for r in store.current("a").collect()] == [1]
+    assert store.publish(spark.createDataFrame([(2,)], "k int"), "a") == 3
+    assert [r.k for r in store.read().collect()] == [2]
+
+
+def test_writers_refuse_bad_keys(spark, scratch):
+    store = VersionedTable(spark, os.path.join(scratch, "t"), "part", ["k"])
+    for rows in ([(1, 7), (1, 7)], [(None, 7)]):
+        bad = spark.createDataFrame(rows, "k int, period int")
+        with pytest.raises(KeyViolation):
+            write_snapshot(bad, os.path.join(scratch, "s"), "period", ["k"], 7)
+        with pytest.raises(KeyViolation):
+            store.publish(bad.drop("period"), "a")
+    assert store.current("a") is None and not os.path.exists(os.path.join(scratch, "s"))
+
+
+def test_snapshot_period_can_be_empty(spark, scratch):
+    path, rows = os.path.join(scratch, "s"), spark.createDataFrame([(1, 7), (2, 7)], "k int, period int")
+    write_snapshot(rows.where("k > 2"), path, "period", ["k"], 6)
+    write_snapshot(rows, path, "period", ["k"], 7)
+    assert read_partition(spark, path, "period", 6).count() == 0 and read_partition(spark, path, "period", 7).count() == 2
+    write_snapshot(rows.where("k > 2"), path, "period", ["k"], 7)
+    assert read_partition(spark, path, "period", 7).count() == 0
