@@ -329,7 +329,10 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, l
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """One row of ``docs`` for each component of similar texts, the one with the smallest doc_id; columns are unchanged."""
+    """One row of ``docs`` for each component of similar texts, the one with the smallest doc_id; columns are unchanged.
+
+    Rows that repeat both doc_id and text are one document and stay together; ``exact_dedup`` tells them apart.
+    """
     found = near_duplicates(docs, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     keyed = docs.withColumn("_text_key", F.xxhash64("doc_id", "text"))
     kept = keyed.join(found, keyed["doc_id"].eqNullSafe(found["_id"]) & (keyed["_text_key"] == found["_key"]), "left_semi")
