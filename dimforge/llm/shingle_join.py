@@ -31,7 +31,7 @@ from dimforge.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Counters behind the order of shingles.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 #: Nodes of a family that meet in one task, at most about twice as many.
 BLOCK_NODES = 1024
 #: Ranges of the order that the suffix filter counts shingles in.
