@@ -105,8 +105,8 @@ def _send_heads(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
              pa.array(np.concatenate((np.zeros(len(shingle)), known[sharing])).astype(np.int32))], ["route", "node", "met"])
 
 
-def _count_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of each node other nodes sent too, with those known before."""
+def _count_met(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
+    """How many shingles of each node other nodes sent too, with those known before; packed by the share that the node is in."""
     batches = list(batches)
     if not batches:
         return
@@ -114,8 +114,26 @@ def _count_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     route, node, met = (table[c].to_numpy() for c in ("route", "node", "met"))
     _, group, count = np.unique(np.where(met > 0, -1, route), return_inverse=True, return_counts=True)
     total = np.where(met > 0, met, count[group] > 1)
-    names, owner = np.unique(node[total > 0], return_inverse=True)
-    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.bincount(owner, total[total > 0], minlength=len(names)).astype(np.int64))], ["node", "met"])
+    names, sums = _added(node[total > 0], total[total > 0])
+    order = np.argsort(names % shares, kind="stable")
+    share = (names % shares)[order]
+    cuts = np.flatnonzero(np.diff(share, prepend=-1))
+    parts = [part for part in np.split(order, cuts[1:]) if len(part)]
+    yield pa.RecordBatch.from_arrays([pa.array(share[cuts].astype(np.int32)), pa.array([names[part].tobytes() for part in parts], pa.binary()),
+                                      pa.array([sums[part].tobytes() for part in parts], pa.binary())], ["share", "nodes", "met"])
+
+
+def _add_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each node over all tasks."""
+    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+    if table is not None:
+        names, sums = _added(*(np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("nodes", "met")))
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(sums)], ["node", "met"])
+
+
+def _added(node: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    names, owner = np.unique(node, return_inverse=True)
+    return names, np.bincount(owner, met, minlength=len(names)).astype(np.int64)
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +292,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
 def _sets_in_play(keyed: DataFrame, rows: DataFrame, percent: int, parts: int) -> DataFrame:
     """(node, shingles) of nodes that may have a similar one: enough of their first shingles stand elsewhere."""
     heads = keyed.select("doc_id", "text_key", "text").mapInArrow(lambda b: _send_heads(b, percent), "route long, node long, met int")
-    met = heads.repartition(parts, "route").mapInArrow(_count_met, "node long, met long").groupBy("node").agg(F.sum("met").alias("met"))
+    met = heads.repartition(parts, "route").mapInArrow(lambda b: _count_met(b, parts), "share int, nodes binary, met binary") \
+        .repartition(parts, "share").mapInArrow(_add_met, "node long, met long")
     first_bytes = F.conv(F.hex(F.substring("node", 1, 8)), 16, -10).cast("long")
     speaker = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_key")).alias("at")) \
         .withColumn("short_node", first_bytes)
