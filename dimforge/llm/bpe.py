@@ -20,7 +20,6 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimforge.llm.word_pieces import Numbering, pieces, rank_encoding
 from dimforge.sources.tables import read_table
