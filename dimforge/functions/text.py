@@ -41,12 +41,10 @@ def array_entropy_bits(arr: str | Column) -> Column:
     """Entropy in bits of the element distribution of an array; 0 for an empty array.
 
     Sorts the array and folds over runs of equal elements, so it needs no shuffle:
-    ``H = log2(N) - sum(n * log2 n) / N``.
+    ``H = log2(N) - sum(n * log2 n) / N``.  The fold counts N too, so the array is built once.
     """
-    a = F.array_sort(_c(arr))
-    n = F.size(a)
     init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).cast("long").alias("run"),
-                    F.lit(0.0).alias("acc"))
+                    F.lit(0.0).alias("acc"), F.lit(0).cast("long").alias("n"))
 
     def nlogn(run: Column) -> Column:
         return F.when(run > 0, run * F.log2(run)).otherwise(F.lit(0.0))
@@ -55,7 +53,10 @@ def array_entropy_bits(arr: str | Column) -> Column:
         same = state["prev"].eqNullSafe(x.cast("string")) & (state["run"] > 0)
         return F.struct(x.cast("string").alias("prev"),
                         F.when(same, state["run"] + 1).otherwise(F.lit(1).cast("long")).alias("run"),
-                        F.when(same, state["acc"]).otherwise(state["acc"] + nlogn(state["run"])).alias("acc"))
+                        F.when(same, state["acc"]).otherwise(state["acc"] + nlogn(state["run"])).alias("acc"),
+                        (state["n"] + 1).alias("n"))
 
-    total = F.aggregate(a, init, step, lambda s: s["acc"] + nlogn(s["run"]))
-    return F.when(n > 0, F.greatest(F.log2(n) - total / n, F.lit(0.0))).otherwise(F.lit(0.0))
+    def entropy(s: Column) -> Column:
+        return F.when(s["n"] > 0, F.greatest(F.log2(s["n"]) - (s["acc"] + nlogn(s["run"])) / s["n"], F.lit(0.0))).otherwise(F.lit(0.0))
+
+    return F.coalesce(F.aggregate(F.sort_array(_c(arr)), init, step, entropy), F.lit(0.0))

@@ -109,12 +109,23 @@ def metric_arrays(daily: DataFrame, *, keys: Sequence[str], day_col: str, metric
     return grouped.select(*keys, "month_start", *out)
 
 
-def sum_arrays(df: DataFrame, group: Sequence[str], col: str, out: str = "summed_array") -> DataFrame:
-    """Position-wise sum of equal-purpose arrays across rows, any length."""
-    exploded = df.select(*group, F.posexplode(col).alias("_pos", "_v"))
-    per_slot = exploded.groupBy(*group, "_pos").agg(F.sum("_v").cast("long").alias("_v"))
-    return per_slot.groupBy(*group).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_v"))), lambda s: s["_v"]).alias(out))
+def upsert_slots(old: Column, new: Column, slots: Sequence[int]) -> Column:
+    """The array ``old`` with the elements at the 0-based ``slots`` taken from ``new``, an array of the same length."""
+    return F.transform(old, lambda v, i: F.when(i.isin(list(slots)), F.get(new, i)).otherwise(v))
+
+
+def sum_arrays(df: DataFrame, group: Sequence[str], col: str, out: str = "summed_array", max_len: int = 31) -> DataFrame:
+    """Position-wise sum of arrays across rows; the result is as long as the longest of them.
+
+    Each slot is a sum of its own, so map tasks send one row per group.  An array of more than
+    ``max_len`` elements fails the job.
+    """
+    sums = df.groupBy(*group).agg(F.max(F.size(col)).alias("_len"),
+                                  *[F.sum(F.get(F.col(col), F.lit(i))).cast("long").alias(f"_s{i}") for i in range(max_len)])
+    fits = F.when(F.col("_len") <= max_len, F.col("_len")).otherwise(
+        F.raise_error(F.lit(f"{col} has an array of more than {max_len} elements")).cast("int"))
+    return sums.where(F.col("_len").isNotNull()).select(
+        *group, F.slice(F.array(*[f"_s{i}" for i in range(max_len)]), F.lit(1), fits).alias(out))
 
 
 def array_to_daily(df: DataFrame, keep: Sequence[str], start_col: str, col: str,
@@ -195,22 +206,33 @@ def growth_accounting(user_days: DataFrame, *, user_col: str, day_col: str, firs
 
 
 def datelist_backfill(active_days: DataFrame, *, keys: Sequence[str], day_col: str, through: str, list_col: str,
-                      newest_first: bool, snapshot_col: str = "snapshot_date") -> DataFrame:
+                      newest_first: bool, snapshot_col: str = "snapshot_date", prev: DataFrame | None = None,
+                      since: str | None = None) -> DataFrame:
     """Every daily date-list snapshot up to ``through`` in one plan.
 
     Each key's spine runs from its first active day to ``through``; a running
     ``collect_list`` over the key's window (bounded by the calendar span) gives the
-    days so far.  Equals applying ``datelist_step`` day by day.
+    days so far.  Equals applying ``datelist_step`` day by day.  With ``since``, only snapshots from that
+    day on are built; they grow from ``prev``, the snapshot of the day before, if there is one.
     """
     from pyspark.sql import Window
 
     keys = list(keys)
     end = F.to_date(F.lit(through))
     days = active_days.where(F.col(day_col) <= end).select(*keys, F.col(day_col).alias(snapshot_col)).distinct()
+    if since is not None:
+        days = days.where(F.col(snapshot_col) >= F.to_date(F.lit(since)))
+    carried = F.array().cast("array<date>")
     firsts = days.groupBy(*keys).agg(F.min(snapshot_col).alias("_first"))
-    grid = firsts.select(*keys, F.explode(F.sequence("_first", end)).alias(snapshot_col))
+    if prev is not None:
+        firsts = prev.select(*keys, F.col(list_col).alias("_carried")).join(firsts, keys, "full").select(
+            *keys, F.when(F.col("_carried").isNotNull(), F.to_date(F.lit(since))).otherwise(F.col("_first")).alias("_first"),
+            F.coalesce("_carried", carried).alias("_carried"))
+    else:
+        firsts = firsts.withColumn("_carried", carried)
+    grid = firsts.select(*keys, "_carried", F.explode(F.sequence("_first", end)).alias(snapshot_col))
     marked = grid.join(days.withColumn("_active", F.lit(True)), keys + [snapshot_col], "left")
     w = Window.partitionBy(*keys).orderBy(snapshot_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = F.collect_list(F.when(F.col("_active").isNotNull(), F.col(snapshot_col))).over(w)
-    ordered = F.reverse(so_far) if newest_first else so_far
+    ordered = F.concat(F.reverse(so_far), "_carried") if newest_first else F.concat("_carried", so_far)
     return marked.select(*keys, snapshot_col, ordered.alias(list_col))

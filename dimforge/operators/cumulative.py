@@ -74,12 +74,16 @@ def cumulate_backfill(rows: DataFrame, *, keys: Sequence[str], through: int, att
                       season_col: str = "season", period_col: str = "current_season",
                       history_col: str = "season_stats", class_col: str = "scoring_class",
                       idle_col: str = "years_since_last_season", active_col: str = "is_active",
-                      last_only: bool = False) -> DataFrame:
+                      last_only: bool = False, attrs_mode: str = "latest") -> DataFrame:
     """Every snapshot from each entity's first period to ``through`` in one pass.
 
     ``rows`` holds at most one row per (key, period).  With ``last_only`` only the
     ``through`` snapshot is kept, avoiding the quadratic growth of all histories.
+    ``attrs_mode`` says which value an attribute takes: the ``"latest"`` known by then, as in
+    repeated steps, or the ``"max"`` over all periods up to ``through``, the same in every snapshot.
     """
+    if attrs_mode not in ("latest", "max"):
+        raise ValueError(f"attrs_mode is 'latest' or 'max', not {attrs_mode!r}")
     keys = list(keys)
     detail = (rows.where(F.col(season_col) <= through)
               .select(*keys, F.col(season_col).alias(period_col), *attrs,
@@ -90,9 +94,10 @@ def cumulate_backfill(rows: DataFrame, *, keys: Sequence[str], through: int, att
     j = grid.join(detail, keys + [period_col], "left")
     w = Window.partitionBy(*keys).orderBy(period_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     here = F.col("_present").isNotNull()
+    attr = (lambda a: F.max(a).over(Window.partitionBy(*keys))) if attrs_mode == "max" else (lambda a: F.last(a, ignorenulls=True).over(w))
     out = j.select(
         *keys, F.col(period_col).cast("int").alias(period_col),
-        *[F.last(a, ignorenulls=True).over(w).alias(a) for a in attrs],
+        *[attr(a).alias(a) for a in attrs],
         F.collect_list(F.when(here, F.col("_stat"))).over(w).alias(history_col),
         F.last(F.when(here, tier("_score", cuts, default)), ignorenulls=True).over(w).alias(class_col),
         (F.col(period_col) - F.max(F.when(here, F.col(period_col))).over(w)).cast("int").alias(idle_col),
@@ -120,15 +125,22 @@ def period_items(detail: DataFrame, *, keys: Sequence[str], season_col: str, ite
     return grouped.select(*cols)
 
 
+def _check_history(history: str) -> None:
+    if history not in ("replace", "append"):
+        raise ValueError(f"history is 'replace' or 'append', not {history!r}")
+
+
 def cumulate_grouped_step(prev: DataFrame | None, items: DataFrame, *, keys: Sequence[str], period: int,
                           cuts, default: str, name_col: str | None = "actor", season_col: str = "year",
                           period_col: str = "current_year", items_col: str = "films",
-                          class_col: str = "quality_class", active_col: str = "is_active") -> DataFrame:
+                          class_col: str = "quality_class", active_col: str = "is_active",
+                          history: str = "replace") -> DataFrame:
     """Snapshot ``period`` from the previous snapshot and that period's collapsed items.
 
-    An active period replaces the items and the class; an inactive one carries them.
-    The name is the largest seen so far.
+    An active period replaces the class and the items, or adds its items to those carried with
+    ``history="append"``; an inactive one carries them.  The name is the largest seen so far.
     """
+    _check_history(history)
     keys = list(keys)
     t = items.where(F.col(season_col) == period).select(
         *keys, *([name_col] if name_col else []), items_col, "_avg", F.lit(True).alias("_present"))
@@ -143,9 +155,11 @@ def cumulate_grouped_step(prev: DataFrame | None, items: DataFrame, *, keys: Seq
     cols = []
     if name_col:
         cols.append(F.greatest(F.col(f"p.{name_col}"), F.col(f"t.{name_col}")).alias(name_col))
+    old, new = F.col(f"p.{items_col}"), F.col(f"t.{items_col}")
+    grown = F.when(old.isNotNull(), F.concat(old, new)).otherwise(new) if history == "append" else new
     return j.select(
         *cols, *keys, F.lit(period).cast("int").alias(period_col),
-        F.when(here, F.col(f"t.{items_col}")).otherwise(F.col(f"p.{items_col}")).alias(items_col),
+        F.when(here, grown).otherwise(old).alias(items_col),
         F.when(here, tier("t._avg", cuts, default)).otherwise(F.col(f"p.{class_col}")).alias(class_col),
         here.alias(active_col),
     )
@@ -155,9 +169,11 @@ def cumulate_grouped_backfill(items: DataFrame, *, keys: Sequence[str], through:
                               name_col: str | None = "actor", season_col: str = "year",
                               period_col: str = "current_year", items_col: str = "films",
                               class_col: str = "quality_class", active_col: str = "is_active",
-                              last_only: bool = False) -> DataFrame:
+                              last_only: bool = False, history: str = "replace") -> DataFrame:
     """All grouped snapshots up to ``through`` in one plan: aggregate per period, join the
-    spine, and carry the last active period forward with ``last(..., ignorenulls)``."""
+    spine, and carry the last active period forward with ``last(..., ignorenulls)``.
+    ``history="append"`` keeps the items of all periods so far, oldest period first."""
+    _check_history(history)
     keys = list(keys)
     detail = (items.where(F.col(season_col) <= through)
               .withColumnRenamed(season_col, period_col).withColumn("_present", F.lit(True)))
@@ -169,7 +185,8 @@ def cumulate_grouped_backfill(items: DataFrame, *, keys: Sequence[str], through:
     cols = [F.max(name_col).over(w).alias(name_col)] if name_col else []
     out = j.select(
         *cols, *keys, F.col(period_col).cast("int").alias(period_col),
-        F.last(items_col, ignorenulls=True).over(w).alias(items_col),
+        (F.flatten(F.collect_list(items_col).over(w)) if history == "append"
+         else F.last(items_col, ignorenulls=True).over(w)).alias(items_col),
         F.last(F.when(here, tier("_avg", cuts, default)), ignorenulls=True).over(w).alias(class_col),
         here.alias(active_col),
     )

@@ -62,18 +62,6 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def assert_unique_key(df: DataFrame, keys: Sequence[str], what: str = "table") -> None:
-    """Refuse data whose key has NULLs or repeats (one aggregate over the key columns)."""
-    keys = list(keys)
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    bad = (df.select(*keys).groupBy(*keys).count()
-           .where((F.col("count") > 1) | any_null).limit(1).collect())
-    if bad:
-        raise KeyViolation(f"{what}: key {keys} is NULL or repeated, e.g. {bad[0].asDict()}")
-
-
 def encode_enum(col: str | Column, members: Sequence[str]) -> tuple[Column, Column]:
     """Ordinal (1-based, declared order) and domain flag of a label.
 

@@ -15,37 +15,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.operators.information import contingency, information_gain
-from dimforge.session import work_root
 
 MODEL_COLUMNS = ["path", "depth", "feature", "n", "n_positive", "prediction"]
 
 
-def _route(path: Column, splits: dict[str, str], children: set[str] | None = None) -> Column:
-    """Next path of each row under the given node splits (unchanged when it stops)."""
-    out = path
-    expr = None
-    for node, feature in splits.items():
-        for value, step in ((1, "L"), (0, "R")):
-            child = node + step
-            if children is not None and child not in children:
-                continue
-            cond = (path == F.lit(node)) & (F.col(feature) == value)
-            expr = F.when(cond, F.lit(child)) if expr is None else expr.when(cond, F.lit(child))
-    return out if expr is None else expr.otherwise(out)
+def _deepest(nodes: Sequence[str], splits: dict[str, str]) -> Column:
+    """The deepest of ``nodes`` that a row reaches under the node splits; NULL if it reaches none."""
+    out = F.when(F.lit(False), F.lit(""))
+    for node in sorted(nodes, key=len, reverse=True):
+        reached = F.lit(True)
+        for i, step in enumerate(node):
+            reached = reached & (F.col(splits[node[:i]]) == (1 if step == "L" else 0))
+        out = out.when(reached, F.lit(node))
+    return out
 
 
 def grow_tree(df: DataFrame, features: Sequence[str], label: str, max_depth: int) -> DataFrame:
     """Grow the tree and return its node table (one row per node reached by some row)."""
     spark = df.sparkSession
-    work_root(spark)  # checkpoints below need the shared folder
-    rows = df.select(*features, label).withColumn("_path", F.lit(""))
+    rows = df.select(*features, label)
     nodes: list[dict] = []
+    chosen: dict[str, str] = {}
     used: dict[str, list[str]] = {"": []}
     frontier = [""]
     for depth in range(max_depth + 1):
         if not frontier:
             break
-        at_depth = rows.where(F.col("_path").isin(frontier))
+        # A row's node follows from its features, so each depth is one more scan and nothing is rewritten.
+        at_depth = rows.withColumn("_path", _deepest(frontier, chosen)).where(F.col("_path").isNotNull())
         stats = {r["_path"]: r for r in at_depth.groupBy("_path").agg(
             F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos")).collect()}
         can_split = [p for p in frontier if p in stats and depth < max_depth
@@ -71,7 +68,7 @@ def grow_tree(df: DataFrame, features: Sequence[str], label: str, max_depth: int
                           "prediction": 1 if 2 * pos >= n else 0})
         if not splits:
             break
-        rows = rows.withColumn("_path", _route(F.col("_path"), splits)).checkpoint(eager=True)
+        chosen |= splits
         frontier = []
         for p, f in splits.items():
             for step in ("L", "R"):
@@ -90,12 +87,7 @@ def predict(df: DataFrame, model: DataFrame, path_col: str = "leaf_path",
     """
     nodes = model.collect()
     splits = {r["path"]: r["feature"] for r in nodes if r["feature"] is not None}
-    children = {r["path"] for r in nodes}
-    depth = max((r["depth"] for r in nodes), default=0)
-    path = F.lit("")
-    for _ in range(depth):
-        path = _route(path, splits, children)
-    routed = df.withColumn(path_col, path)
+    routed = df.withColumn(path_col, _deepest([r["path"] for r in nodes], splits))
     preds = F.broadcast(model.select(F.col("path").alias(path_col), F.col("prediction").alias(pred_col)))
     return routed.join(preds, path_col, "left")
 

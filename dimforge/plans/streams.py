@@ -17,7 +17,7 @@ from dimforge.plans import web_activity as W
 from dimforge.session import run_folder
 from dimforge.sources import storage
 from dimforge.sources.tables import SCHEMAS, table_path
-from dimforge.sources.writers import VersionedTable
+from dimforge.sources.writers import VersionedTable, keyed_upsert
 from dimforge.streaming.incremental import land_batch, landed_period, run_stream, stream_files
 
 
@@ -34,26 +34,30 @@ def datelist_stream(spark: SparkSession, source: str, folder: str, *, active, ke
                     newest_first: bool, max_files_per_trigger: int | None = None) -> str:
     """Maintain a day-partitioned cumulative date-list table from a web_events stream.
 
-    Each batch is landed by (event_date, batch_id); the snapshots are then rebuilt
-    from the earliest event day in the batch through the latest day seen.
+    Each batch is landed by (event_date, batch_id); the snapshots are then rebuilt in one plan,
+    from the earliest event day in the batch through the latest day seen.  They grow from the last snapshot
+    before that day, which the batch leaves alone, so a batch that broke off can run again.
     """
     landing, table = posixpath.join(folder, "landing"), posixpath.join(folder, "state")
     state_schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
                                 + [T.StructField(list_col, T.ArrayType(T.DateType()))])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = W.with_event_time(batch).where(F.col("event_date").isNotNull()).select(*W.CLEAN_COLUMNS)
+        parsed = W.with_event_time(batch).where(F.col("event_date").isNotNull()).select("user_id", "host", "event_date")
         touched = land_batch(parsed, batch_id, landing, "event_date")
         if not touched:
             return
-        known = _snapshot_days(spark, table)
-        last = max([_iso(touched[-1])] + known)
-        days = W.days_between(_iso(touched[0]), last)
-        for day in days:
-            prev = W._state_partition(spark, table, W._prev_day(day), state_schema)
-            today = active(landed_period(spark, landing, "event_date", day, W.CLEAN_SCHEMA))
-            snap = A.datelist_step(prev, today, keys=keys, day=day, list_col=list_col, newest_first=newest_first)
-            snap.drop("snapshot_date").write.mode("overwrite").parquet(posixpath.join(table, f"snapshot_date={day}"))
+        before = [day for day in _snapshot_days(spark, table) if day < _iso(touched[0])]
+        last = max([_iso(touched[-1])] + _snapshot_days(spark, table))
+        prev, since = None, _iso(touched[0])
+        if before:
+            # Days without events after the last snapshot get theirs too.
+            since = W.next_day(max(before))
+            prev = spark.read.schema(state_schema).parquet(posixpath.join(table, f"snapshot_date={max(before)}"))
+        landed = spark.read.parquet(landing).where(F.col("event_date").between(F.to_date(F.lit(since)), F.to_date(F.lit(last))))
+        snaps = A.datelist_backfill(active(landed), keys=keys, day_col="event_date", through=last, list_col=list_col,
+                                    newest_first=newest_first, prev=prev, since=since)
+        (snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(table))
 
     stream = stream_files(spark, source, SCHEMAS["web_events"], max_files_per_trigger)
     run_stream(stream, on_batch, posixpath.join(folder, "checkpoint"))
@@ -61,8 +65,7 @@ def datelist_stream(spark: SparkSession, source: str, folder: str, *, active, ke
 
 
 def _final_snapshot(spark: SparkSession, table: str, day: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(table, f"snapshot_date={day}")).withColumn(
-        "snapshot_date", F.to_date(F.lit(day)))
+    return spark.read.parquet(table).where(F.col("snapshot_date") == F.to_date(F.lit(day)))
 
 
 def events_stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,26 +88,27 @@ def metric_array_stream(spark: SparkSession, source: str, folder: str,
                         max_files_per_trigger: int | None = None) -> VersionedTable:
     """Maintain monthly per-user hit arrays from a web_events stream.
 
-    Every month a batch touches is rebuilt from all landed days of that month and
-    published as a new version; slots are written, never appended, so replays and
-    late rows leave the right counts.
+    The days that a batch touches are counted again from all their landed rows, and their slots are upserted into
+    the month's current version.  Slots are written, never appended, so replays and late rows leave the right counts.
     """
     landing = posixpath.join(folder, "landing")
     store = VersionedTable(spark, posixpath.join(folder, "long_array_metrics"), "month_start",
                            ["user_id", "metric_name"], schema=W.USER_METRIC_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = (W.with_event_time(batch).where(F.col("event_date").between(W.FIRST_DAY, W.LAST_DAY)).select(*W.CLEAN_COLUMNS)
-                  .withColumn("month_start", F.trunc("event_date", "month")))
-        touched = land_batch(parsed.drop("month_start").withColumn(
-            "month_start", F.date_format(F.trunc("event_date", "month"), "yyyy-MM-dd")), batch_id, landing,
-            "month_start")
-        for month in touched:
-            rows = spark.read.parquet(posixpath.join(landing, f"month_start={month}"))
-            daily = (rows.where(F.col("user_id").isNotNull()).groupBy("user_id", "event_date")
-                     .agg(F.count(F.lit(1)).alias("hits")))
-            arrays = A.metric_arrays(daily, keys=["user_id"], day_col="event_date", metrics={"hits": "metric_array"})
-            store.publish(arrays.select("user_id", F.lit("site_hits").alias("metric_name"), "metric_array"), month)
+        parsed = W.with_event_time(batch).where(F.col("event_date").between(W.FIRST_DAY, W.LAST_DAY)).select("user_id", "event_date")
+        touched = land_batch(parsed, batch_id, landing, "event_date")
+        for month in sorted({day.replace(day=1) for day in touched}):
+            days = [day for day in touched if day.replace(day=1) == month]
+            daily = (spark.read.parquet(landing).where(F.col("event_date").isin(days) & F.col("user_id").isNotNull())
+                     .groupBy("user_id", "event_date").agg(F.count(F.lit(1)).alias("hits")))
+            arrays = A.metric_arrays(daily, keys=["user_id"], day_col="event_date", metrics={"hits": "metric_array"}).select(
+                "user_id", F.lit("site_hits").alias("metric_name"), "metric_array")
+            now, slots = store.current(_iso(month)), [day.day - 1 for day in days]
+            if now is not None:
+                arrays = keyed_upsert(now, arrays, ["user_id", "metric_name"], ["metric_array"],
+                                      merge=lambda old, new: A.upsert_slots(old, new, slots))
+            store.publish(arrays, _iso(month))
 
     stream = stream_files(spark, source, SCHEMAS["web_events"], max_files_per_trigger)
     run_stream(stream, on_batch, posixpath.join(folder, "checkpoint"))

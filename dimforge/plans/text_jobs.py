@@ -29,9 +29,8 @@ def text_first_match(spark: SparkSession, data_dir: str, pattern: str = S_WORD)
 def text_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Character entropy (bits) of each line over its Unicode code points."""
     lines = read_table(spark, data_dir, "text_lines")
-    chars = code_points("line")
-    return lines.select("line_id", F.size(chars).cast("int").alias("n_chars"),
-                        array_entropy_bits(chars).alias("entropy"))
+    return lines.select("line_id", F.char_length("line").alias("n_chars"),
+                        array_entropy_bits(code_points("line")).alias("entropy"))
 
 
 # DuckDB upper-cases 'ß' to 'ẞ', so the statement spells out the full-case rule first.

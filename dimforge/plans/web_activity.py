@@ -39,6 +39,10 @@ def _prev_day(day: str) -> str:
     return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
 
 
+def next_day(day: str) -> str:
+    return (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+
+
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add the parsed ``event_ts`` and its ``event_date`` (NULL when event_time does not parse)."""
     return (events.withColumn("event_ts", parse_event_time("event_time"))
@@ -72,12 +76,19 @@ def landed_events(spark: SparkSession, data_dir: str) -> str:
     return clean
 
 
+def events_by_day(spark: SparkSession, data_dir: str, *columns: str) -> str:
+    """Write only ``columns`` of the parsed events by event day, for loads that step through the days; returns the path."""
+    path = posixpath.join(run_folder(spark, "events_by_day"), "events")
+    parsed_events(spark, data_dir).select("event_date", *columns).write.partitionBy("event_date").parquet(path)
+    return path
+
+
 CLEAN_SCHEMA = T.StructType([f for f in SCHEMAS["web_events"].fields if f.name != "event_time"]
                             + [T.StructField("event_ts", T.TimestampNTZType())])
 
 
 def read_day(spark: SparkSession, clean_path: str, day: str) -> DataFrame:
-    """One event day from the landed table, reading only that day's folder."""
+    """One event day from a table partitioned by event day, reading only that day's folder.  Columns it lacks are NULL."""
     path = posixpath.join(clean_path, f"event_date={day}")
     if storage.exists(spark, path):
         rows = spark.read.schema(CLEAN_SCHEMA).parquet(path).drop("batch")
@@ -149,13 +160,13 @@ def load_datelists(spark: SparkSession, clean_path: str, table: str, *, active:
         snap.write.mode("overwrite").parquet(posixpath.join(table, f"snapshot_date={day}"))
 
 
-def _known_users(day_events: DataFrame) -> DataFrame:
-    return (day_events.where(F.col("user_id").isNotNull())
-            .select(F.col("user_id").cast("string").alias("user_id")).distinct())
+def _known_users(events: DataFrame) -> DataFrame:
+    return (events.where(F.col("user_id").isNotNull())
+            .select(F.col("user_id").cast("string").alias("user_id"), "event_date").distinct())
 
 
-def _host_with_user(day_events: DataFrame) -> DataFrame:
-    return day_events.where(F.col("user_id").isNotNull()).select("host").distinct()
+def _host_with_user(events: DataFrame) -> DataFrame:
+    return events.where(F.col("user_id").isNotNull()).select("host", "event_date").distinct()
 
 
 def device_browsers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +186,7 @@ def _user_browsers(devices: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 def users_datelist_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """users_cumulated: per user and snapshot day, the active days so far, newest first."""
-    clean = landed_events(spark, data_dir)
+    clean = events_by_day(spark, data_dir, "user_id")
     table = posixpath.join(run_folder(spark, "users_cumulated"), "users_cumulated")
     load_datelists(spark, clean, table, active=_known_users, keys=["user_id"], list_col="dates_active",
                    newest_first=True)
@@ -184,16 +195,18 @@ def users_datelist_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_devices_datelist_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """user_devices_cumulated: per user and browser type, the active days, oldest first."""
-    clean = landed_events(spark, data_dir)
-    table = posixpath.join(run_folder(spark, "user_devices_cumulated"), "user_devices_cumulated")
-    load_datelists(spark, clean, table, active=_user_browsers(device_browsers(spark, data_dir)),
+    clean = events_by_day(spark, data_dir, "user_id", "device_id")
+    folder = run_folder(spark, "user_devices_cumulated")
+    table, browsers = posixpath.join(folder, "user_devices_cumulated"), posixpath.join(folder, "device_browsers")
+    device_browsers(spark, data_dir).write.parquet(browsers)
+    load_datelists(spark, clean, table, active=_user_browsers(spark.read.parquet(browsers)),
                    keys=["user_id", "browser_type"], list_col="active_days", newest_first=False)
     return spark.read.parquet(table).select("user_id", "browser_type", "snapshot_date", "active_days")
 
 
 def hosts_datelist_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """hosts_cumulated: per host, the days with activity from a known user, oldest first."""
-    clean = landed_events(spark, data_dir)
+    clean = events_by_day(spark, data_dir, "user_id", "host")
     table = posixpath.join(run_folder(spark, "hosts_cumulated"), "hosts_cumulated")
     load_datelists(spark, clean, table, active=_host_with_user, keys=["host"], list_col="active_days",
                    newest_first=False)
@@ -279,7 +292,7 @@ def _host_hits(day_events: DataFrame) -> DataFrame:
 
 def user_metric_array_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """long_array_metrics: per user and month the daily hit counts, upserted day by day."""
-    clean = landed_events(spark, data_dir)
+    clean = events_by_day(spark, data_dir, "user_id")
     store = VersionedTable(spark, posixpath.join(run_folder(spark, "long_array_metrics"), "long_array_metrics"),
                            "month_start", ["user_id", "metric_name"], schema=USER_METRIC_SCHEMA)
     load_metric_arrays(spark, clean, store, daily=_user_hits, keys=["user_id", "metric_name"],
@@ -290,7 +303,7 @@ def user_metric_array_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_activity_reduced_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """host_activity_reduced: per host and month, daily hits and daily distinct visitors."""
-    clean = landed_events(spark, data_dir)
+    clean = events_by_day(spark, data_dir, "user_id", "host")
     store = VersionedTable(spark, posixpath.join(run_folder(spark, "host_activity_reduced"),
                                                  "host_activity_reduced"), "month_start", ["host"], schema=HOST_METRIC_SCHEMA)
     load_metric_arrays(spark, clean, store, daily=_host_hits, keys=["host"],

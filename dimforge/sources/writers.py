@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators.quality import KeyViolation
@@ -132,9 +132,11 @@ class VersionedTable:
         return self.spark.read.option("basePath", self.root).parquet(*paths).drop("v")
 
 
-def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], set_cols: Sequence[str]) -> DataFrame:
+def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], set_cols: Sequence[str],
+                 merge: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Insert new keys, overwrite only ``set_cols`` on existing keys, keep every other row.
 
+    With ``merge``, an existing key gets ``merge(old, new)`` instead of the new value.
     One full outer join on the key; the result is meant to be published as a new
     version (see ``VersionedTable``), never written over the folder it was read from.
     """
@@ -144,7 +146,10 @@ def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], set
     u = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in set_cols]).withColumn("_in_updates", F.lit(True))
     j = t.join(u, keys, "full")
     hit = F.col("_in_updates").isNotNull()
+    both = hit & F.col("_in_target").isNotNull() & F.lit(merge is not None)
+    merge = merge or (lambda old, new: new)
     cols = [F.col(k) for k in keys]
-    cols += [F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in set_cols]
+    cols += [F.when(both, merge(F.col(c), F.col(f"_new_{c}"))).when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+             for c in set_cols]
     cols += [F.col(c) for c in others]
     return j.select(*cols).select(*target.columns)

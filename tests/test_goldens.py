@@ -17,6 +17,7 @@ from dimforge.operators import information as I
 from dimforge.operators import tree as Tr
 from dimforge.operators.cumulative import first_last_ratio
 from dimforge.operators.graph import GroupTooLarge, cooccurrence_edges
+from dimforge.operators.quality import decode_enum, encode_enum, strict_enum
 from dimforge.operators.scd import scd2_backfill, scd2_step
 from dimforge.plans import players as P
 from dimforge.plans.streams import two_decimals
@@ -205,3 +206,14 @@ def test_keyed_upsert(spark):
     updates = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
     got = sorted(tuple(r) for r in keyed_upsert(target, updates, ["k"], ["v"]).collect())
     assert got == [(1, "a", 10), (2, "B", 20), (3, "C", None)]
+
+
+def test_enum_round_trip_and_strict_mode(spark):
+    members = ["star", "good", "bad"]
+    df = spark.createDataFrame([("good",), (None,), ("odd",)], "label string")
+    back = df.select(decode_enum(encode_enum("label", members)[0], members).alias("b")).collect()
+    assert [r["b"] for r in back] == ["good", None, None]
+    known = spark.createDataFrame([("good",), (None,)], "label string")
+    assert [r["s"] for r in known.select(strict_enum("label", members).alias("s")).collect()] == ["good", None]
+    with pytest.raises(Exception, match="outside the domain: odd"):
+        df.select(strict_enum("label", members)).collect()

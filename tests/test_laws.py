@@ -4,12 +4,14 @@ after restarts and late rows, and plans stay native."""
 import math
 import os
 import posixpath
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dimforge.operators import activity as A
+from dimforge.operators.cumulative import cumulate_backfill, cumulate_grouped_backfill, cumulate_grouped_step
 from dimforge.operators.quality import KeyViolation
 from dimforge.plans import actors as AC
 from dimforge.plans import box_scores as B
@@ -236,3 +238,43 @@ def test_snapshot_period_can_be_empty(spark, scratch):
     assert read_partition(spark, path, "period", 6).count() == 0 and read_partition(spark, path, "period", 7).count() == 2
     write_snapshot(rows.where("k > 2"), path, "period", ["k"], 7)
     assert read_partition(spark, path, "period", 7).count() == 0
+
+
+def test_datelist_stream_keeps_state_over_days_without_events(spark, scratch):
+    source = os.path.join(scratch, "arrivals")
+    schema = SCHEMAS["web_events"]
+    for i, (user, day) in enumerate([(1, "2023-01-02"), (2, "2023-01-06"), (3, "2023-01-04")]):
+        row = {f.name: None for f in schema.fields} | {"user_id": Decimal(user), "host": "a", "event_time": f"{day} 10:00:00.000000"}
+        spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema).coalesce(1).write.mode("append").parquet(source)
+        table = S.datelist_stream(spark, source, os.path.join(scratch, "state"), active=W._known_users, keys=["user_id"],
+                                  list_col="dates_active", newest_first=True)
+        assert spark.read.parquet(table).select("snapshot_date").distinct().count() == (1, 5, 5)[i]
+    got = {(r["user_id"], str(r["snapshot_date"])): [str(d) for d in r["dates_active"]] for r in spark.read.parquet(table).collect()}
+    assert got["1", "2023-01-06"] == ["2023-01-02"] and got["2", "2023-01-06"] == ["2023-01-06"]
+    assert got["3", "2023-01-04"] == got["3", "2023-01-06"] == ["2023-01-04"] and ("3", "2023-01-03") not in got
+
+
+def test_appended_histories_agree_between_steps_and_backfill(spark):
+    rows = [("x", 1, ["a"], 9.0), ("x", 3, ["b", "c"], 5.0), ("y", 2, ["d"], 7.5)]
+    items = spark.createDataFrame(rows, "id string, year int, films array<string>, _avg double")
+    kw = dict(keys=["id"], cuts=[(8, "high")], default="low", name_col=None, history="append")
+    want = cumulate_grouped_backfill(items, through=3, **kw)
+    snap = None
+    for year in (1, 2, 3):
+        snap = cumulate_grouped_step(snap, items, period=year, **kw)
+        assert same_rows(snap, want.where(F.col("current_year") == year))
+    assert {r["id"]: r["films"] for r in snap.collect()} == {"x": ["a", "b", "c"], "y": ["d"]}
+
+
+def test_backfill_attributes_can_take_the_largest_value(spark):
+    rows = spark.createDataFrame([("x", 1, "b", 1.0), ("x", 2, "c", 1.0), ("x", 3, "a", 1.0)], "id string, season int, town string, pts double")
+    kw = dict(keys=["id"], through=3, attrs=["town"], stats=["season"], score="pts", cuts=[(8, "high")], default="low")
+    towns = {mode: [r["town"] for r in cumulate_backfill(rows, attrs_mode=mode, **kw).orderBy("current_season").collect()] for mode in ("latest", "max")}
+    assert towns == {"latest": ["b", "c", "a"], "max": ["c", "c", "c"]}
+
+
+def test_array_sums_refuse_longer_arrays(spark):
+    arrays = spark.createDataFrame([("g", [1, 2]), ("g", [10, 20, 30])], "g string, a array<long>")
+    assert A.sum_arrays(arrays, ["g"], "a").collect()[0]["summed_array"] == [11, 22, 30]
+    with pytest.raises(Exception, match="more than 2 elements"):
+        A.sum_arrays(arrays, ["g"], "a", max_len=2).collect()
