@@ -22,6 +22,8 @@ from dimforge.sources.tables import read_table
 MIN_COSINE = 0.98
 #: Vectors drawn as pivots.
 PIVOTS = 128
+#: Cosine from which a vector is too close to a pivot to be one as well, and vectors looked at for each pivot wanted.
+PIVOT_COSINE, PIVOT_DRAWS = 0.9, 32
 #: Nearest pivots that a vector is listed under.
 NEAREST = 5
 #: Vectors of an inverted list that meet in one task, at most about twice as many.
@@ -39,6 +41,19 @@ def _rows(column) -> np.ndarray:
     return flat.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
+def spread_pivots(drawn: np.ndarray, pivots: int = PIVOTS) -> np.ndarray:
+    """The first ``pivots`` unit vectors of ``drawn`` that are not close to one taken before.
+
+    Near copies of one vector would rank close pivots by noise alone, so that they would share too few of them to meet.
+    """
+    chosen, free = [], np.ones(len(drawn), bool)
+    while free.any() and len(chosen) < pivots:
+        chosen.append(int(free.argmax()))
+        free &= drawn @ drawn[chosen[-1]] < PIVOT_COSINE
+        free[chosen[-1]] = False
+    return drawn[chosen]
+
+
 def inverted_lists(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) -> DataFrame:
     """``vectors`` (node, label, embedding, copies) under every two of their nearest pivots; ``near`` lists these pivots."""
 
@@ -112,10 +127,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
     rows = vectors.select("vec_id", "embedding", "label", F.coalesce(usable, F.lit(False)).alias("usable"))
     nodes = written(rows.where("usable").groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("low"))
                     .withColumn("node", F.monotonically_increasing_id()), "vector_nodes")
-    drawn = nodes.orderBy(F.xxhash64("embedding"), "node").limit(pivots).select("embedding").collect()
-    if not drawn:
+    drawn = nodes.orderBy(F.xxhash64("embedding"), "node").limit(pivots * PIVOT_DRAWS).select("embedding").toArrow()
+    if not drawn.num_rows:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lists = inverted_lists(nodes, _unit(np.array([r["embedding"] for r in drawn], np.float64)), nearest)
+    lists = inverted_lists(nodes, spread_pivots(_unit(_rows(drawn["embedding"])), pivots), nearest)
 
     key = ["label", "p", "q"]
     sizes = lists.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int")).drop("n")

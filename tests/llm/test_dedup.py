@@ -88,6 +88,16 @@ def test_near_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(401, 406)) and found[400].component_id == 0
 
 
+def test_near_copies_of_one_vector_in_a_third_of_the_rows(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.vstack([rng.normal(size=64) + 0.1 * rng.normal(size=(500, 64)), rng.normal(size=(1000, 64))])
+    data = [(i, v, 0) for i, v in enumerate(vectors.tolist())]
+    found = near_vectors.near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.98).sum()) - len(unit)
+    assert links > 200_000 and 0.99 * links <= sum(r.n_links for r in found) <= links
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
