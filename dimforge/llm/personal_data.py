@@ -1,10 +1,10 @@
 """Personal data in texts: patterns with checks, and words that give a person away by the company they keep.
 
 The patterns find addresses and numbers.  Then the corpus tells which other words reveal one of these: a word
-near the same address in several different contexts, and seldom elsewhere, discloses it.  How much is the share
-of the address's information content that the word carries:
+near the same address, and seldom elsewhere, discloses it.  How much is the share of the address's information
+content that the word carries, discounted where few different contexts show it:
 
-    PMI(word, value) / IC(value) = 1 - log2(word's occurrences / contexts shared) / log2(contexts / value's contexts)
+    PMI(word, value) / IC(value) = 1 - log2(word's occurrences / those near the value) / log2(windows / value's occurrences)
 
 Everything is built-in expressions, which skip texts without a digit or an at sign.
 """
@@ -26,11 +26,12 @@ PATTERNS = {
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 #: Characters read on either side of a value for its context.
 CONTEXT_CHARS = 60
-#: Different contexts that a word and a value must share before the word is judged.
-MIN_CONTEXTS = 3
+#: Discount for few contexts: a disclosure seen in n different contexts counts n / (n + DISCOUNT).
+DISCOUNT = 0.25
 #: Disclosure from which a word is replaced by a general one, and from which it is removed.
 GENERALISE, REMOVE = 0.7, 0.9
 
+WORD = r"\p{L}{3,}"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
@@ -82,23 +83,25 @@ def _base_spans(text: Column) -> Column:
 
 def revealing_words(docs: DataFrame) -> DataFrame:
     """(value, word, disclosure) for words that disclose a value found in ``docs`` (text, spans), over all documents."""
-    letters = F.lit(r"\p{L}{3,}")
     around = docs.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s")).select(
         F.col("s.value").alias("value"),
         F.col("text").substr(F.greatest(F.lit(1), F.col("s.start") + 1 - CONTEXT_CHARS), F.least("s.start", F.lit(CONTEXT_CHARS))).alias("before"),
+        (F.col("s.start") > CONTEXT_CHARS).alias("cut_before"), (F.char_length("text") > F.col("s.end") + CONTEXT_CHARS).alias("cut_after"),
         F.col("text").substr(F.col("s.end") + 1, F.lit(CONTEXT_CHARS)).alias("after"))
     # A word cut by the window's edge is not a word.
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", F.regexp_replace("before", r"^\p{L}+", ""), F.regexp_replace("after", r"\p{L}+$", ""))), letters, 0)
-    contexts = around.select("value", F.array_distinct(words).alias("words")).distinct()
-    near = contexts.groupBy("value").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS)
-    shared = contexts.select("value", F.explode("words").alias("word")).groupBy("value", "word").agg(F.count("*").alias("shared")) \
-        .where(F.col("shared") >= MIN_CONTEXTS).join(near, "value")
-    everywhere = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), letters, 0)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    whole = [F.when(F.col(f"cut_{side}"), F.regexp_replace(side, edge, "")).otherwise(F.col(side)) for side, edge in (("before", r"^\p{L}+"), ("after", r"\p{L}+$"))]
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *whole)), F.lit(WORD), 0)
+    contexts = around.groupBy("value", F.array_distinct(words).alias("words")).agg(F.count("*").alias("times"))
+    values = contexts.groupBy("value").agg(F.sum("times").alias("occurrences"))
+    shared = contexts.select("value", "times", F.explode("words").alias("word")).groupBy("value", "word") \
+        .agg(F.count("*").alias("contexts"), F.sum("times").alias("near")).join(values, "value")
+    everywhere = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     size = docs.agg(F.sum(F.char_length("text")).alias("chars")).select((F.col("chars") / (2 * CONTEXT_CHARS) + 1).alias("windows"))
     joined = shared.join(everywhere, "word").join(F.broadcast(size))
-    lost = F.log2(F.greatest(F.col("n") / F.col("shared"), F.lit(1.0)))
-    content = F.log2(F.greatest(F.col("windows") / F.col("contexts"), F.lit(1.0)))
-    return joined.select("value", "word", F.when(content > 0, 1 - lost / content).otherwise(0.0).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    lost = F.log2(F.greatest(F.col("n") / F.col("near"), F.lit(1.0)))
+    content = F.log2(F.greatest(F.col("windows") / F.col("occurrences"), F.lit(1.0)))
+    known = F.col("contexts") / (F.col("contexts") + DISCOUNT)
+    return joined.select("value", "word", F.when(content > 0, known * (1 - lost / content)).otherwise(0.0).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
 
 
 def _any_of(words: Column) -> Column:

@@ -57,6 +57,17 @@ def test_personal_data(spark):
     assert "zorblax" not in found[7].sanitised and "green" in found[7].sanitised
 
 
+def test_words_disclose_rare_values(spark):
+    # Made-up people and addresses.
+    texts = ["please write to Quentin Vossberg at qv@example.org about the lorem", "the lorem was told that Vossberg moved", "ask zorblax k@example.org now",
+             *(f"{w} zorblax k@example.org {w}" for w in ("river", "stone", "cloud", "field")), "only zorblax here"]
+    texts += [f"please write to the lorem at now about ask {'lorem ipsum ' * 400}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert found[0].sanitised == "please write to [general] [general] at [email] about the lorem"
+    assert found[8].sanitised == texts[8]
+
+
 def test_misspelled_terms_match():
     lexicon = toxicity.Lexicon([("dunce", False), ("oaf", False), ("grub", True)])
     kinds = {w: [k for *_, k in lexicon.hits(w)] for w in ("dunce", "dunc", "duncce", "dxnce", "dxxce", "oaf", "oef", "grubby", "grab", "")}
