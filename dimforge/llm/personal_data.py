@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.common import written
 from dimforge.sources.tables import read_table
 
 # The look-behinds keep long runs from being tried at every character; \G lets a match follow another at once.
@@ -112,23 +113,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) with ``spans`` and ``sanitised`` added.
 
     ``spans`` are (kind, start, end, value), end exclusive, in code points: email, ip, card, phone, then ``general`` and
-    ``removed`` for words that disclose a value of their own document.  ``sanitised`` is the text with values and general
+    ``removed`` for words that disclose a value found in any document.  ``sanitised`` is the text with values and general
     words replaced by their kind in brackets and removed words taken out.  A null text has no spans and stays null.
-    Repeated rows are treated alike; rows that share a doc_id share the revealing words.  Input columns with an added name are replaced.
+    Repeated rows are treated alike; a word is judged by the value that it discloses most.  Input columns with an added name are replaced.
     """
     docs = docs.drop("spans", "sanitised")
     found = docs.withColumn("spans", F.coalesce(_base_spans(F.col("text")), F.array().cast(SPAN)))
-    revealing = revealing_words(found)
-    values = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.explode("spans.value").alias("value")).distinct()
+    # Written tables have a known size, so small ones are broadcast and the texts stay where they are.
+    revealing = written(revealing_words(found).groupBy("word").agg(F.max("disclosure").alias("disclosure")), "revealing_words")
     strong = F.col("disclosure") >= REMOVE
-    words = values.join(revealing, "value").groupBy("_id").agg(
-        F.collect_set(F.when(~strong, F.col("word"))).alias("_general"), F.collect_set(F.when(strong, F.col("word"))).alias("_removed"))
-    # Only texts with values are searched for words, so only they travel to the join.
-    searched = found.withColumn("_text", F.when(F.size("spans") > 0, F.col("text")))
-    joined = searched.join(words, searched["doc_id"].eqNullSafe(words["_id"]), "left")
-    extra = [F.when(F.size(column) > 0, find_spans(F.col("_text"), kind, _any_of(F.col(column)))).otherwise(F.array().cast(SPAN))
+    held = found.select(F.col("doc_id").alias("_id"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))).alias("word"))
+    words = written(held.join(revealing, "word").groupBy("_id").agg(
+        F.collect_set(F.when(~strong, F.col("word"))).alias("_general"), F.collect_set(F.when(strong, F.col("word"))).alias("_removed")), "revealing_words_held")
+    joined = found.join(words, found["doc_id"].eqNullSafe(words["_id"]), "left")
+    extra = [F.when(F.size(column) > 0, find_spans(F.col("text"), kind, _any_of(F.col(column)))).otherwise(F.array().cast(SPAN))
              for kind, column in (("general", "_general"), ("removed", "_removed"))]
-    spanned = joined.withColumn("spans", F.concat("spans", *extra)).drop("_id", "_text", "_general", "_removed")
+    spanned = joined.withColumn("spans", F.concat("spans", *extra)).drop("_id", "_general", "_removed")
     return spanned.withColumn("sanitised", _sanitised(F.col("text"), F.col("spans")))
 
 

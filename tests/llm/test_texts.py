@@ -57,7 +57,7 @@ def test_personal_data(spark):
     assert "zorblax" not in found[7].sanitised and "green" in found[7].sanitised
 
 
-def test_words_disclose_rare_values(spark):
+def test_words_disclose_rare_values_in_every_document(spark):
     # Made-up people and addresses.
     texts = ["please write to Quentin Vossberg at qv@example.org about the lorem", "the lorem was told that Vossberg moved", "ask zorblax k@example.org now",
              *(f"{w} zorblax k@example.org {w}" for w in ("river", "stone", "cloud", "field")), "only zorblax here"]
@@ -65,7 +65,8 @@ def test_words_disclose_rare_values(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
     assert found[0].sanitised == "please write to [general] [general] at [email] about the lorem"
-    assert found[8].sanitised == texts[8]
+    assert found[1].sanitised.startswith("the lorem ") and "Vossberg" not in found[1].sanitised
+    assert found[7].sanitised == "only  here" and found[8].sanitised == texts[8]
 
 
 def test_misspelled_terms_match():
