@@ -21,4 +21,17 @@ LABELLED_PAGES = [
     (f"<body><article><p>{_NEXT}</p><p>Quite so.</p><section id='comments'><p>{_MID}</p><p>Great!</p></section></article>"
      f"<form><p>{_LONG}</p></form><div class='cookie'><p>We store small files on your device to make this page work better for you.</p></div>",
      {_NEXT, "Quite so."}),
+    # Names of side pieces: round the whole page, on the article itself, on its header, and on real side pieces.
+    (f"<body><div class='layout with-sidebar'><div>{_MENU}</div><p>{_LONG}</p><p>{_MID}</p><p>{_NEXT}</p><div class='sidebar'><p>{_MID} {_SHORT}</p><p>Weather</p></div></div>",
+     {_LONG, _MID, _NEXT}),
+    (f"<body><div class='page has-sidebar'><article class='post tag-social'><div class='article-header'><h1>Bridge</h1></div><p>{_LONG}</p><p>{_SHORT}</p>"
+     f"<div class='related'><p>{_MID}</p><p>More</p></div></article><div id='comments'><article class='comment'><p>{_NEXT}</p><p>Sad.</p></article></div></div>",
+     {"Bridge", _LONG, _SHORT}),
+    # Pages that end with the article.
+    (f"<body><div>{_MENU}</div><article><h1>Flood</h1><p>{_LONG}</p></article>", {"Flood", _LONG}),
+    (f"<body><article><h1>Flood</h1><p>{_MID}</p><p>{_SHORT}</p></article>", {"Flood", _MID, _SHORT}),
+    (f"<body><div>{_MENU}</div><p>{_LONG}</p><p>{_MID}</p>", {_LONG, _MID}),
+    (f"<body><p>{_NEXT}</p>", {_NEXT}),
+    (f"<body><article><p>{_SHORT}</p><p>{_LONG}</p><p>Good.</p></article><footer>All rights reserved</footer>", {_SHORT, _LONG, "Good."}),
+    (f"<body><article><p>{_MID}</p><p>Good.</p><p>Bye.</p></article><div class='ad'>Buy two and get one free.</div>", {_MID, "Good.", "Bye."}),
 ]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,39 +26,66 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meta link q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that never hold the article, and words in class, id or role that say the same.
-ASIDE = frozenset("nav aside footer header form menu dialog".split())
+#: Elements that hold no article text outside an article element, and words in class, id or role that hint at the same.
+ASIDE = frozenset("nav aside footer header menu dialog".split())
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner comment comments "
                         "disqus respond cookie cookies consent gdpr notice alert sidebar menu nav navigation navbar breadcrumb "
                         "breadcrumbs footer header masthead share sharing social related recommended newsletter subscribe signup "
                         "login popup modal widget toolbar pagination complementary contentinfo search".split())
 ARTICLE = frozenset("article main".split())
+#: Names of the article's own parts; a header named with one of them is the article's header.
+ARTICLE_WORDS = frozenset("article post entry story content".split())
+#: Words from which a block counts as running text, if less than half of them are links.
+TEXT_WORDS = 12
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
-def _side(tag: str, attrs: str, inside: int) -> int:
-    """-1 beside the article, 1 in it, 0 unknown; what lies beside the article holds no part of it."""
-    if inside < 0:
-        return -1
-    names = {w for m in NAMES.finditer(attrs) for w in re.split(r"[\s_-]+", next(filter(None, m.groups()), "").lower())} if attrs else ()
-    if HIDDEN.search(attrs) or (tag in ASIDE and not (tag == "header" and inside > 0)) or not ASIDE_WORDS.isdisjoint(names):
-        return -1
-    return 1 if tag in ARTICLE else inside
+class Place(NamedTuple):
+    """Where a block stands."""
 
+    #: -1 beside the article, 1 in it, 0 unknown.
+    side: int = 0
+    #: Number of the innermost element whose names hint at a side piece, 0 for none, and these names.
+    hint: int = 0
+    names: frozenset[str] = frozenset()
+    hidden: bool = False
 
-def blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """Text blocks of a page in order: text, words, share of words in links, and side (see ``_side``)."""
+
+def _place(tag: str, attrs: str, inside: Place, number: int) -> Place:
+    """Place of what an element holds.  An article ends the hints around it, unless its own names repeat them, as in comments."""
+    words = {w for m in NAMES.finditer(attrs) for name in next(filter(None, m.groups()), "").lower().split() for w in _hints(name, inside.side)} if attrs else set()
+    names = frozenset(w.rstrip("s") for w in words | ({tag} & {"form"}))
+    hidden = inside.hidden or bool(HIDDEN.search(attrs))
+    if tag in ARTICLE:
+        return inside._replace(hidden=hidden) if names & inside.names else Place(1, hidden=hidden)
+    side = -1 if tag in ASIDE and not (tag == "header" and inside.side > 0) else inside.side
+    return Place(side, number, names, hidden) if names else inside._replace(side=side, hidden=hidden)
+
+
+def _hints(name: str, side: int) -> set[str]:
+    words = set(re.split(r"[_-]+", name))
+    return (words & ASIDE_WORDS) - ({"header"} if side > 0 or words & ARTICLE_WORDS else set())
+
+
+def blocks(page: str) -> list[tuple[str, int, float, int, float]]:
+    """Visible text blocks of a page in order: text, words, share of words in links, side (see ``Place``), and hint.
+
+    The hint is the share of the page's words outside the innermost element named like a side piece: near 1 in a small
+    box, near 0 in a layout round the whole page, and 0 if there is no such element.
+    """
     out, parts, linked = [], [], 0
-    stack: list[tuple[str, int]] = []
-    side, in_link, at = 0, False, 0
+    stack: list[tuple[str, Place]] = []
+    place, in_link, at, number = Place(), False, 0, 0
+    within, outer = Counter(), {0: 0}
 
     def flush():
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text:
+        if text and not place.hidden:
             words = text.count(" ") + 1
-            out.append((text, words, min(1.0, linked / words), side))
+            out.append((text, words, min(1.0, linked / words), place.side, place.hint))
+            within[place.hint] += words
         parts, linked = [], 0
 
     for m in TOKEN.finditer(page):
@@ -73,30 +102,47 @@ def blocks(page: str) -> list[tuple[str, int, float, int]]:
             if m["close"]:
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
                 if depth is not None:
-                    side = stack[depth][1]
+                    place = stack[depth][1]
                     del stack[depth:]
-            elif tag not in VOID and tag not in ("p", "li", "html", "body") and not m["attrs"].endswith("/"):
-                stack.append((tag, side))
-                side = _side(tag, m["attrs"], side)
-            elif tag in ("p", "li") and m["attrs"]:
-                stack.append((tag, side))
-                side = _side(tag, m["attrs"], side)
+            elif tag not in VOID and tag not in ("html", "body") and not m["attrs"].endswith("/") and (m["attrs"] or tag not in ("p", "li")):
+                stack.append((tag, place))
+                number += 1
+                inner = _place(tag, m["attrs"], place, number)
+                if inner.hint == number:
+                    outer[number] = place.hint
+                place = inner
         elif m["raw"]:
             parts.append(" ")
     parts.append(page[at:])
     flush()
-    return out
+    total = sum(within.values())
+    for hint in sorted(outer, reverse=True)[:-1]:
+        within[outer[hint]] += within[hint] if outer[hint] else 0
+    return [(*b[:4], 1 - within[b[4]] / total if b[4] else 0.0) for b in out]
+
 
+def block_features(found: list[tuple[str, int, float, int, float]]) -> np.ndarray:
+    """Per block: side, hint, words and link share, those of the blocks before and after, and whether running text stands on both sides.
 
-def block_features(found: list[tuple[str, int, float, int]]) -> np.ndarray:
-    """Per block: side, words and link share, and words and link share of the blocks before and after."""
-    own = np.array([(words, links) for _, words, links, _ in found], float).reshape(-1, 2)
+    Running text counts up to the next block of links, so that lists and headings between paragraphs are seen as such.
+    """
+    own = np.array([b[1:3] for b in found], float).reshape(-1, 2)
+    where = np.array([b[3:] for b in found], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    side = np.array([b[3] for b in found], float).reshape(-1, 1)
-    return np.hstack([side, own, np.vstack([edge, own[:-1]]) if len(own) else own, np.vstack([own[1:], edge]) if len(own) else own])
+
+    def follows(rows: np.ndarray) -> list[bool]:
+        """Whether running text came last before each row, rather than links."""
+        seen, out = False, []
+        for words, links in rows.tolist():
+            out.append(seen)
+            seen = links < 0.5 and (seen or words >= TEXT_WORDS)
+        return out
+
+    text = np.array([follows(own), follows(own[::-1])[::-1]], float).T.reshape(-1, 2)
+    return np.hstack([where, own, np.vstack([edge, own[:-1]]) if len(own) else own, np.vstack([own[1:], edge]) if len(own) else own, text])
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8):
     """A greedy Gini tree: a leaf's verdict, or (feature, threshold, at most, above)."""
     if depth == 0 or y.min() == y.max():
         return bool(y.mean() >= 0.5)

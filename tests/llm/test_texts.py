@@ -94,6 +94,19 @@ def test_page_text(spark):
     assert found == {1: "Head & tail\nFirst bold text .\nShort.", 2: "", 3: "", 4: "cut off &am"}
 
 
+def test_names_of_side_pieces_do_not_drop_the_article():
+    # Made-up news.
+    tree = html_text.train_tree()
+    long = "The council met on Tuesday to talk about the new road, and after four hours of debate it voted for the longer route."
+    menu = "<div><a href=/>Home</a></div><div><a href=/n>News</a></div>"
+    want = f"Road\n{long}"
+    assert html_text.main_text(f"<div class='layout with-sidebar'>{menu}<article><h1>Road</h1><p>{long}</p></article></div>", tree) == want
+    assert html_text.main_text(f"{menu}<article class='post tag-social'><h1>Road</h1><p>{long}</p></article>", tree) == want
+    assert html_text.main_text(f"{menu}<article><div class='article-header'><h1>Road</h1></div><p>{long}</p></article>", tree) == want
+    assert html_text.main_text(f"<div class='layout with-sidebar'>{menu}<p>{long}</p><p>{long}</p></div>", tree) == f"{long}\n{long}"
+    assert html_text.main_text(f"{menu}<article><h1>Road</h1><p>{long}</p></article><div id=comments><article class=comment><p>{long}</p></article></div>", tree) == want
+
+
 def test_mix_comes_near_its_targets(spark):
     mixed = mixing.mix_sources(frame(spark), block_words=10).collect()
     assert len(mixed) == len(rows()) and all(0 <= r.taken <= 3 * r["size"] for r in mixed)
