@@ -34,4 +34,11 @@ LABELLED_PAGES = [
     (f"<body><p>{_NEXT}</p>", {_NEXT}),
     (f"<body><article><p>{_SHORT}</p><p>{_LONG}</p><p>Good.</p></article><footer>All rights reserved</footer>", {_SHORT, _LONG, "Good."}),
     (f"<body><article><p>{_MID}</p><p>Good.</p><p>Bye.</p></article><div class='ad'>Buy two and get one free.</div>", {_MID, "Good.", "Bye."}),
+    # No article element: headings, short paragraphs and list items belong to the running text round them.
+    (f"<body><div>{_MENU}</div><div><h1>Herds</h1><p>{_LONG}</p><h2>On the hill</h2><p>{_NEXT}</p><p>{_SHORT}</p><p>{_MID}</p><ul><li>Sand</li><li>Bags</li><li>Two old boats</li></ul>"
+     f"<p>{_LONG} {_SHORT}</p></div><div><a href='/i'>Imprint</a></div><div>Copyright</div><div>All rights reserved</div><div>Version 3</div>",
+     {"Herds", _LONG, "On the hill", _NEXT, _SHORT, _MID, "Sand", "Bags", "Two old boats", f"{_LONG} {_SHORT}"}),
+    (f"<body><div>Monday</div><div>Cloudy with some showers</div><div>Print edition</div><div>{_MENU}</div><h1>The night of the flood</h1><p>{_MID}</p><p>Why?</p><p>{_NEXT}</p>"
+     f"<div><a href='/1'>One more story</a></div><div><a href='/2'>And another one</a></div><p>{_LONG}</p><div>Share</div><div>Print this page</div><div>Terms of use apply</div><div>Made in the valley</div>",
+     {"The night of the flood", _MID, "Why?", _NEXT, _LONG}),
 ]

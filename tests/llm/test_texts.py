@@ -107,6 +107,15 @@ def test_names_of_side_pieces_do_not_drop_the_article():
     assert html_text.main_text(f"{menu}<article><h1>Road</h1><p>{long}</p></article><div id=comments><article class=comment><p>{long}</p></article></div>", tree) == want
 
 
+def test_short_blocks_between_paragraphs_stay_without_article_element():
+    # Made-up news.
+    long = "Shopkeepers along the high street fear for their trade, while parents hope that the way to school will be much safer soon."
+    page = f"<div>Friday 3 May</div><div>Light rain</div><div><a href=/>Home</a></div><div><h1>A new road</h1><p>{long}</p><h2>Trade</h2><p>{long}</p><p>They wait.</p><p>{long}</p>" \
+        f"<ul><li>north</li><li>south side</li><li>east</li></ul><p>{long}</p></div><div>Copyright 2020</div><div>Printed in Kent</div><div>Top</div>"
+    assert html_text.main_text(page, html_text.train_tree()).split("\n") == \
+        ["A new road", long, "Trade", long, "They wait.", long, "north", "south side", "east", long]
+
+
 def test_mix_comes_near_its_targets(spark):
     mixed = mixing.mix_sources(frame(spark), block_words=10).collect()
     assert len(mixed) == len(rows()) and all(0 <= r.taken <= 3 * r["size"] for r in mixed)
