@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import word_count
+from dimforge.llm.common import word_count, written
 from dimforge.sources.tables import read_table
 
 #: Words in a block, the unit of the quotas.
 BLOCK_WORDS = 100
-#: Documents that a shard of all sources together holds on average.
+#: Documents of its source that a shard holds on average, if the source has so many.
 SHARD_DOCS = 1000
 #: A document is taken at most so many times.
 MAX_REPEATS = 3
@@ -69,20 +69,20 @@ def mix_sources(docs: DataFrame, *, weight=cycling_weight, seed: int = 17, block
 
     Adds ``size`` (words), ``source_size``, ``target`` (words wanted of the source) and ``taken``
     (words taken, repeats counted, at most ``max_repeats`` times the size).  Blocks are apportioned to sources and, by the
-    same rounding, to shards.  A shard lays its documents out in a seeded order and takes whole
+    same rounding, to shards of one source each.  A shard lays its documents out in a seeded order and takes whole
     passes, then a run of words from a seeded start, so at most two documents a shard are cut.
 
     Null texts have size 0 and a null source is a source of its own, weighed last.  Repeated rows count
     each time.  Columns of the input with an added name are replaced.  An empty input gives an empty result.
     """
     docs = docs.drop("size", "source_size", "target", "taken")
-    shards = max(1, -(-docs.count() // shard_docs))
-    sized = docs.withColumn("size", word_count(F.col("text"))) \
-        .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)))
-    cells = sized.groupBy("source", "_shard").agg(F.sum("size").alias("_room"))
-    quotas = block_quotas(source_targets(cells.groupBy("source").agg(F.sum("_room").alias("source_size")), weight, max_repeats), block_words)
-    quotas = quotas.select(F.col("source").alias("_source"), "source_size", "target", "blocks")
-    known = sized.join(quotas, sized["source"].eqNullSafe(quotas["_source"])).drop("_source")
+    sized = docs.withColumn("size", word_count(F.col("text")))
+    sources = written(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / shard_docs).alias("_shards")), "source_sizes")
+    quotas = block_quotas(source_targets(sources.select("source", "source_size"), weight, max_repeats), block_words)
+    quotas = quotas.join(sources.select(F.col("source").alias("_source"), "_shards"), F.col("source").eqNullSafe(F.col("_source"))) \
+        .select("_source", "source_size", "target", "blocks", "_shards")
+    known = sized.join(quotas, sized["source"].eqNullSafe(quotas["_source"])) \
+        .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("_shards"))).drop("_source", "_shards")
 
     shard = Window.partitionBy("source", "_shard")
     order = shard.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)

@@ -127,6 +127,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(frame(spark, [])).count() == 0
 
 
+def test_mix_of_many_sources_keeps_its_targets(spark):
+    lengths = np.random.default_rng(6).lognormal(4, 0.8, 12_000).astype(int) + 1
+    docs = spark.createDataFrame([(i, "w " * int(n), f"s{i % 400:03}") for i, n in enumerate(lengths)], "doc_id long, text string, source string")
+    wanted = {r.source: r.target for r in mixing.mix_sources(docs, block_words=10).select("source", "target").distinct().collect()}
+    kept = {r.source: r.n for r in mixing.mixed_documents(docs, block_words=10).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
+    for k in range(3):
+        ours = sorted(wanted)[k::3]
+        assert abs(sum(kept.get(s, 0) for s in ours) / sum(wanted[s] for s in ours) - 1) < 0.03
+
+
 def test_pipeline_stages_pass_documents_on(spark):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "exact_dedup", "shingle_join", "source_mix", "byte_bpe"]
     docs = frame(spark)
