@@ -114,12 +114,17 @@ def upsert_slots(old: Column, new: Column, slots: Sequence[int]) -> Column:
     return F.transform(old, lambda v, i: F.when(i.isin(list(slots)), F.get(new, i)).otherwise(v))
 
 
-def sum_arrays(df: DataFrame, group: Sequence[str], col: str, out: str = "summed_array", max_len: int = 31) -> DataFrame:
+def sum_arrays(df: DataFrame, group: Sequence[str], col: str, out: str = "summed_array", max_len: int | None = None) -> DataFrame:
     """Position-wise sum of arrays across rows; the result is as long as the longest of them.
 
-    Each slot is a sum of its own, so map tasks send one row per group.  An array of more than
-    ``max_len`` elements fails the job.
+    Arrays may have any length; their elements are summed by position.  With ``max_len`` each slot is a sum
+    of its own, so map tasks send one row per group, and a longer array fails the job.
     """
+    if max_len is None:
+        slots = df.where(F.col(col).isNotNull()).select(*group, F.posexplode_outer(col).alias("_pos", "_value")) \
+            .groupBy(*group, "_pos").agg(F.sum("_value").cast("long").alias("_sum"))
+        placed = F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_sum"))))
+        return slots.groupBy(*group).agg(placed.alias("_slots")).select(*group, F.col("_slots")["_sum"].alias(out))
     sums = df.groupBy(*group).agg(F.max(F.size(col)).alias("_len"),
                                   *[F.sum(F.get(F.col(col), F.lit(i))).cast("long").alias(f"_s{i}") for i in range(max_len)])
     fits = F.when(F.col("_len") <= max_len, F.col("_len")).otherwise(

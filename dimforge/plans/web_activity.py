@@ -323,7 +323,7 @@ def user_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_array_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position-wise sum of all users' monthly hit arrays."""
-    return A.sum_arrays(user_hit_arrays(spark, data_dir), ["month_start", "metric_name"], "metric_array")
+    return A.sum_arrays(user_hit_arrays(spark, data_dir), ["month_start", "metric_name"], "metric_array", max_len=31)
 
 
 def metric_array_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -273,6 +273,11 @@ def test_backfill_attributes_can_take_the_largest_value(spark):
     assert towns == {"latest": ["b", "c", "a"], "max": ["c", "c", "c"]}
 
 
+def test_array_sums_take_any_length(spark):
+    arrays = spark.createDataFrame([("g", [1] * 40), ("g", [None, 2]), ("g", None), ("e", []), ("n", None)], "g string, a array<long>")
+    assert dict(map(tuple, A.sum_arrays(arrays, ["g"], "a").collect())) == {"g": [1, 3] + [1] * 38, "e": []}
+
+
 def test_array_sums_refuse_longer_arrays(spark):
     arrays = spark.createDataFrame([("g", [1, 2]), ("g", [10, 20, 30])], "g string, a array<long>")
     assert A.sum_arrays(arrays, ["g"], "a").collect()[0]["summed_array"] == [11, 22, 30]
