@@ -47,10 +47,10 @@ class Lexicon:
 
     def __init__(self, terms: list[tuple[str, bool]]):
         letters = sorted({c for term, _ in terms for c in term})
-        self.classes = np.zeros(0x3000, np.int16)
+        # The last class stands for all characters beyond the lexicon's letters.
+        self.classes = np.zeros(max(map(ord, letters), default=0) + 2, np.int16)
         for i, c in enumerate(letters, 1):
-            if ord(c) < len(self.classes):
-                self.classes[ord(c)] = i
+            self.classes[ord(c)] = i
         children: list[dict[int, int]] = [{}]
         ends: list[tuple[bool, bool, bool]] = [(False, False, False)]
         for term, is_stem in terms:
@@ -97,7 +97,7 @@ class Lexicon:
     def hits(self, text: str) -> list[tuple[int, int, int]]:
         """(start, end, kind) of the words of a lower-case ``text`` that match; all words advance together."""
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        letter = _LETTERS[np.minimum(codes, len(_LETTERS) - 1)]
+        letter = _LETTERS[codes]
         edge = np.diff(np.concatenate(([0], letter, [0])).astype(np.int8))
         start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         classes = self.classes[np.minimum(codes, len(self.classes) - 1)]
@@ -114,7 +114,7 @@ class Lexicon:
         return sorted(found)
 
 
-_LETTERS = np.array([chr(c).isalpha() for c in range(0x3000)] + [False], bool)
+_LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)], bool)
 
 
 def features(lexicon: Lexicon, text: str | None) -> np.ndarray:

@@ -75,6 +75,11 @@ def test_misspelled_terms_match():
     assert kinds == {"dunce": [2], "dunc": [1], "duncce": [1], "dxnce": [1], "dxxce": [], "oaf": [2], "oef": [], "grubby": [2], "grab": [], "": []}
 
 
+def test_terms_of_all_scripts_match():
+    lexicon = toxicity.Lexicon([("馬鹿者", False), ("쓰레기", True), ("𐐨𐐩𐐪", False)])
+    assert lexicon.hits("a 馬鹿者, 쓰레기통 𐐨𐐩𐐪 漢字") == [(2, 5, 2), (7, 11, 2), (12, 15, 2)]
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults stand for real ones.
     docs = [(i, f"word{i % 7} some text about things {'you are a dunce' if i % 4 == 0 else 'and more'} here", "en") for i in range(400)] + [(None, None, None), (400, "", None)]
