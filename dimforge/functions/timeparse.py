@@ -25,3 +25,10 @@ def parse_event_time(col: str | Column) -> Column:
 def event_day(col: str | Column) -> Column:
     """Calendar date of a text event time, NULL when it does not parse."""
     return F.to_date(parse_event_time(col))
+
+
+def wall_micros(col: str | Column) -> Column:
+    """Microseconds of a ``timestamp_ntz`` since the start of 1970 on the same clock, whatever the session's time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

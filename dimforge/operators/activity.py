@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.bitmask import _bit
+from dimforge.operators.quality import one_row_per_key
 
 
 def datelist_step(prev: DataFrame | None, active: DataFrame, *, keys: Sequence[str], day: str,
@@ -20,11 +21,11 @@ def datelist_step(prev: DataFrame | None, active: DataFrame, *, keys: Sequence[s
     """Snapshot for ``day`` from the previous day's snapshot and the keys active on ``day``.
 
     Active keys get ``day`` added (at the front when ``newest_first``); inactive keys
-    carry their list.  ``active`` holds each active key once.
+    carry their list.  A NULL key in ``active`` fails the step.
     """
     keys = list(keys)
     d = F.to_date(F.lit(day))
-    a = active.select(*keys).distinct().withColumn("_active", F.lit(True))
+    a = one_row_per_key(active.select(*keys).distinct(), keys).withColumn("_active", F.lit(True))
     if prev is None:
         out = a.select(*keys, F.array(d).alias(list_col))
     else:
@@ -68,12 +69,12 @@ def metric_array_step(prev: DataFrame | None, today: DataFrame, *, keys: Sequenc
     ``today`` holds keys and one value column per metric; ``metrics`` maps each value
     column to its array column.  Gaps are zero-filled, so a late joiner's array starts
     with zeros; every array is extended to the day, so absent keys get 0.  Writing
-    the slot (rather than appending) makes a rerun of a day change nothing.
+    the slot (rather than appending) makes a rerun of a day change nothing.  A NULL or repeated key in ``today`` fails the step.
     """
     keys = list(keys)
     d = F.to_date(F.lit(day))
     slot = F.dayofmonth(d) - 1
-    t = today.select(*keys, *metrics.keys(), F.lit(True).alias("_today"))
+    t = one_row_per_key(today.select(*keys, *metrics.keys()), keys)
     if prev is None:
         j = t
         for arr in metrics.values():

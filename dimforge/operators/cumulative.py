@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.tiers import tier
+from dimforge.operators.quality import one_row_per_key
 
 
 def _present(alias: str) -> Column:
@@ -42,9 +43,10 @@ def cumulate_step(prev: DataFrame | None, today: DataFrame, *, keys: Sequence[st
 
     New entity: one-element history.  Present: append, re-score, idle 0.  Absent: carry
     the history and class, idle + 1.  Attributes take today's value unless it is NULL.
+    A NULL or repeated key in ``today`` fails the step.
     """
     keys = list(keys)
-    t = today.select(*keys, *attrs, F.struct(*stats).alias("_stat"), F.col(score).alias("_score"),
+    t = one_row_per_key(today, keys).select(*keys, *attrs, F.struct(*stats).alias("_stat"), F.col(score).alias("_score"),
                      F.lit(True).alias("_present"))
     if prev is None:
         p = t.sparkSession.createDataFrame([], t.select(*keys).schema).select(
@@ -139,10 +141,11 @@ def cumulate_grouped_step(prev: DataFrame | None, items: DataFrame, *, keys: Seq
 
     An active period replaces the class and the items, or adds its items to those carried with
     ``history="append"``; an inactive one carries them.  The name is the largest seen so far.
+    A NULL or repeated key in the period's items fails the step.
     """
     _check_history(history)
     keys = list(keys)
-    t = items.where(F.col(season_col) == period).select(
+    t = one_row_per_key(items.where(F.col(season_col) == period), keys).select(
         *keys, *([name_col] if name_col else []), items_col, "_avg", F.lit(True).alias("_present"))
     if prev is None:
         p = t.where(F.lit(False)).select(

@@ -3,11 +3,14 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.session import run_folder
+
 VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_COLUMNS = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type",
                 "properties"]
@@ -56,10 +59,13 @@ def cooccurrence_edges(df: DataFrame, *, group: str, member: str, side: str, mea
 
     The edge type is ``same`` when both rows share ``side`` and ``other`` otherwise
     (NULL included).  One row per (subject, object, type) with the number of distinct
-    groups and each side's summed measure.  Groups are size-checked first.
+    groups and each side's summed measure.  The rows are written once, so that the check of the group
+    sizes and both sides of the join do not repeat what made them.
     """
-    check_group_sizes(df, group, max_group_rows)
-    rows = df.select(group, member, side, measure)
+    path = posixpath.join(run_folder(df.sparkSession, "cooccurrence"), "rows")
+    df.select(group, member, side, measure).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    check_group_sizes(rows, group, max_group_rows)
     a, b = rows.alias("a"), rows.alias("b")
     pairs = a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col(f"a.{member}") > F.col(f"b.{member}")))
     etype = F.when(F.col(f"a.{side}") == F.col(f"b.{side}"), F.lit(same)).otherwise(F.lit(other))

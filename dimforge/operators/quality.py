@@ -41,6 +41,23 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
             .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 
+def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` itself, whose plan fails when a key is NULL or repeated.
+
+    The rows are grouped by the key, which the join that usually follows needs anyway.
+    """
+    keys, rest = list(keys), [c for c in df.columns if c not in keys]
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    kept = F.any_value(F.struct(*rest)) if rest else F.lit(None)
+    named = F.concat(F.lit(f"key {keys} is NULL or repeated: "), F.to_json(F.struct(*keys)))
+    # The count stands first, so that the check is part of every row that is used.
+    rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), kept.alias("_row"))
+    fine = F.when((F.col("_n") > 1) | any_null, F.raise_error(named).cast("boolean")).otherwise(F.lit(True))
+    return rows.where(fine).select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
+
+
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of key statistics: rows, distinct keys, NULL-key rows, repeated-key rows
     and keys carrying more than one distinct row."""

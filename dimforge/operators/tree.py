@@ -9,7 +9,7 @@ and 0 to ``path + 'R'``, and rows with any other value stop at the node.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,63 +19,83 @@ from dimforge.operators.information import contingency, information_gain
 MODEL_COLUMNS = ["path", "depth", "feature", "n", "n_positive", "prediction"]
 
 
-def _deepest(nodes: Sequence[str], splits: dict[str, str]) -> Column:
-    """The deepest of ``nodes`` that a row reaches under the node splits; NULL if it reaches none."""
-    out = F.when(F.lit(False), F.lit(""))
+def _deepest(nodes: Sequence[str], splits: dict[str, str], within: Column | None = None, name: Callable[[str], object] = lambda node: node) -> Column:
+    """The deepest of ``nodes`` that a row reaches under the node splits; NULL if it reaches none or isn't ``within`` the tree."""
+    out = F.when(F.lit(False), F.lit(name("")))
     for node in sorted(nodes, key=len, reverse=True):
-        reached = F.lit(True)
+        reached = F.lit(True) if within is None else within
         for i, step in enumerate(node):
             reached = reached & (F.col(splits[node[:i]]) == (1 if step == "L" else 0))
-        out = out.when(reached, F.lit(node))
+        out = out.when(reached, F.lit(name(node)))
     return out
 
 
-def grow_tree(df: DataFrame, features: Sequence[str], label: str, max_depth: int) -> DataFrame:
-    """Grow the tree and return its node table (one row per node reached by some row)."""
+def grow_trees(df: DataFrame, features: Sequence[str], label: str, max_depth: int, tree: str, trees: Sequence[int]) -> DataFrame:
+    """Grow one tree for each of ``trees`` from the rows whose column ``tree`` names it, all of them by one aggregate per depth.
+
+    Returns the node tables together, with the tree's number first.
+    """
     spark = df.sparkSession
-    rows = df.select(*features, label)
+    rows = df.select(tree, *features, label)
     nodes: list[dict] = []
-    chosen: dict[str, str] = {}
-    used: dict[str, list[str]] = {"": []}
-    frontier = [""]
+    chosen: dict[int, dict[str, str]] = {t: {} for t in trees}
+    used: dict[tuple[int, str], list[str]] = {(t, ""): [] for t in trees}
+    frontier = [(t, "") for t in trees]
     for depth in range(max_depth + 1):
         if not frontier:
             break
         # A row's node follows from its features, so each depth is one more scan and nothing is rewritten.
-        at_depth = rows.withColumn("_path", _deepest(frontier, chosen)).where(F.col("_path").isNotNull())
-        stats = {r["_path"]: r for r in at_depth.groupBy("_path").agg(
+        place = F.coalesce(*[_deepest([p for u, p in frontier if u == t], chosen[t], F.col(tree) == t) for t in trees])
+        at_depth = rows.withColumn("_path", place).where(F.col("_path").isNotNull())
+        stats = {(r[tree], r["_path"]): r for r in at_depth.groupBy(tree, "_path").agg(
             F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos")).collect()}
         can_split = [p for p in frontier if p in stats and depth < max_depth
                      and 0 < stats[p]["pos"] < stats[p]["n"]]
-        splits: dict[str, str] = {}
+        splits: dict[tuple[int, str], str] = {}
         if can_split:
-            table = contingency(at_depth.where(F.col("_path").isin(can_split)), features, label, by=["_path"])
-            gains = information_gain(table, label, by=["_path"]).select(
-                "_path", "feature", F.round("gain", 12).alias("g")).collect()
-            best: dict[str, tuple[float, str]] = {}
+            impure = F.concat_ws(":", F.col(tree).cast("string"), "_path").isin([f"{t}:{p}" for t, p in can_split])
+            table = contingency(at_depth.where(impure), features, label, by=[tree, "_path"])
+            gains = information_gain(table, label, by=[tree, "_path"]).select(
+                tree, "_path", "feature", F.round("gain", 12).alias("g")).collect()
+            best: dict[tuple[int, str], tuple[float, str]] = {}
             for r in gains:
-                if r["feature"] in used[r["_path"]] or r["g"] is None or r["g"] <= 0:
+                node = r[tree], r["_path"]
+                if r["feature"] in used[node] or r["g"] is None or r["g"] <= 0:
                     continue
                 cand = (-r["g"], r["feature"])
-                if r["_path"] not in best or cand < best[r["_path"]]:
-                    best[r["_path"]] = cand
+                if node not in best or cand < best[node]:
+                    best[node] = cand
             splits = {p: f for p, (_, f) in best.items()}
-        for p in frontier:
-            if p not in stats:
+        for t, p in frontier:
+            if (t, p) not in stats:
                 continue
-            n, pos = int(stats[p]["n"]), int(stats[p]["pos"])
-            nodes.append({"path": p, "depth": depth, "feature": splits.get(p), "n": n, "n_positive": pos,
+            n, pos = int(stats[t, p]["n"]), int(stats[t, p]["pos"])
+            nodes.append({tree: t, "path": p, "depth": depth, "feature": splits.get((t, p)), "n": n, "n_positive": pos,
                           "prediction": 1 if 2 * pos >= n else 0})
-        if not splits:
-            break
-        chosen |= splits
         frontier = []
-        for p, f in splits.items():
+        for (t, p), f in splits.items():
+            chosen[t][p] = f
             for step in ("L", "R"):
-                used[p + step] = used[p] + [f]
-                frontier.append(p + step)
-    return spark.createDataFrame(nodes, "path string, depth int, feature string, n long, n_positive long, "
-                                        "prediction int").select(*MODEL_COLUMNS)
+                used[t, p + step] = used[t, p] + [f]
+                frontier.append((t, p + step))
+    return spark.createDataFrame(nodes, f"{tree} int, path string, depth int, feature string, n long, n_positive long, "
+                                        "prediction int").select(tree, *MODEL_COLUMNS)
+
+
+def grow_tree(df: DataFrame, features: Sequence[str], label: str, max_depth: int) -> DataFrame:
+    """Grow the tree and return its node table (one row per node reached by some row)."""
+    return grow_trees(df.withColumn("_tree", F.lit(0)), features, label, max_depth, "_tree", [0]).select(*MODEL_COLUMNS)
+
+
+def predict_trees(df: DataFrame, model: DataFrame, tree: str, pred_col: str = "predicted") -> DataFrame:
+    """The prediction of the tree that each row's column ``tree`` names, at the deepest node the row reaches; NULL without such a tree."""
+    nodes = model.collect()
+    predicted = []
+    for t in sorted({r[tree] for r in nodes}):
+        own = {r["path"]: r for r in nodes if r[tree] == t}
+        splits = {p: r["feature"] for p, r in own.items() if r["feature"] is not None}
+        predicted.append(_deepest(list(own), splits, F.col(tree) == t, lambda node, own=own: own[node]["prediction"]))
+    return df.withColumn(pred_col, F.coalesce(*predicted) if predicted else F.lit(None).cast("int"))
 
 
 def predict(df: DataFrame, model: DataFrame, path_col: str = "leaf_path",

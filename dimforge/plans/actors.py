@@ -42,28 +42,38 @@ def actor_snapshots(items: DataFrame, through: int = LAST_YEAR, last_only: bool
 
 
 def load_actors_year(spark: SparkSession, items: DataFrame, table: str, year: int, first: int = FIRST_YEAR,
-                     schema=None):
+                     schema=None, history: str = "replace"):
     """Year N from snapshot N-1 and year N's films; replaces partition N only.
 
     Returns the snapshot schema so the next read skips inference."""
     prev = read_partition(spark, table, "current_year", year - 1, schema) if year > first else None
-    snap = cumulate_grouped_step(prev, items, period=year, **_kw()).select(*SNAPSHOT_COLUMNS)
-    write_snapshot(snap, table, "current_year", KEYS, year)
+    snap = cumulate_grouped_step(prev, items, period=year, history=history, **_kw()).select(*SNAPSHOT_COLUMNS)
+    write_snapshot(snap, table, "current_year", KEYS, year, keys_checked=True)
     return snap.schema
 
 
-def actors_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly cumulative actors dimension, 1970-2021, loaded one year at a time."""
-    folder = run_folder(spark, "actors_cumulative")
+def load_actors(spark: SparkSession, data_dir: str, job: str, history: str = "replace") -> DataFrame:
+    """All yearly snapshots, each written from the one before."""
+    folder = run_folder(spark, job)
     table, years = posixpath.join(folder, "actors"), posixpath.join(folder, "years")
     actor_year_films(spark, data_dir).write.partitionBy("year").parquet(years)
     items = spark.read.parquet(years)
     schema = None
     for year in range(FIRST_YEAR, LAST_YEAR + 1):
-        schema = load_actors_year(spark, items, table, year, schema=schema)
+        schema = load_actors_year(spark, items, table, year, schema=schema, history=history)
     return spark.read.parquet(table).select(*SNAPSHOT_COLUMNS)
 
 
+def actors_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly cumulative actors dimension, 1970-2021, loaded one year at a time."""
+    return load_actors(spark, data_dir, "actors_cumulative")
+
+
+def actors_filmography_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly actors dimension whose list of films grows: each year appends its films to the list of the year before."""
+    return load_actors(spark, data_dir, "actors_filmography", history="append")
+
+
 def actors_scd(items: DataFrame, as_of: int) -> DataFrame:
     return scd2_backfill(actor_snapshots(items, through=as_of), keys=KEYS, period_col="current_year",
                          tracked=TRACKED, as_of=as_of, start_col="start_date", end_col="end_date",
@@ -147,3 +157,9 @@ SELECT actor, actorid, quality_class, run_years, run_start, run_end
 FROM (SELECT *, row_number() OVER (PARTITION BY actorid ORDER BY run_years DESC, run_start DESC) AS rn FROM r)
 WHERE rn = 1
 """
+
+FILMOGRAPHY_SQL = f"""
+SELECT s.* EXCLUDE (films), (SELECT list({{'film': f.film, 'votes': f.votes, 'rating': f.rating, 'filmid': f.filmid}} ORDER BY f.year, f.film, f.filmid)
+                             FROM (SELECT DISTINCT * FROM actor_films) f WHERE f.actorid = s.actorid AND f.year <= s.current_year) AS films
+FROM ({SNAPSHOTS_SQL}) s
+"""

@@ -173,7 +173,7 @@ def plays_on_rows(details: DataFrame) -> DataFrame:
 def _write_and_parse(df: DataFrame, folder: str, name: str, keep: list[str], props: DataFrame) -> DataFrame:
     """Write a vertex or edge table with JSON properties and expose the properties as columns."""
     path = posixpath.join(folder, name)
-    df.write.parquet(path)
+    write_checked(df, path, keep, what=name)
     schema = props.schema.simpleString()
     back = df.sparkSession.read.parquet(path)
     return back.select(*keep, F.from_json("properties", schema).alias("_p")).select(*keep, "_p.*")
@@ -225,7 +225,7 @@ def graph_pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
                    "edge_type", F.col("num_groups").alias("num_games"),
                    F.col("subject_sum").alias("subject_points"), F.col("object_sum").alias("object_points"))
     path = posixpath.join(run_folder(spark, "graph"), "edges_pairs")
-    out.write.parquet(path)
+    write_checked(out, path, ["subject_player_id", "object_player_id", "edge_type"], what="edges_pairs")
     return spark.read.parquet(path)
 
 

@@ -35,9 +35,9 @@ def _step_kwargs() -> dict:
     return dict(keys=KEYS, attrs=ATTRS, stats=STATS, score="pts", cuts=SCORING_CUTS, default=CLASS_DEFAULT)
 
 
-def player_snapshots(rows: DataFrame, through: int = LAST_SEASON, last_only: bool = False) -> DataFrame:
+def player_snapshots(rows: DataFrame, through: int = LAST_SEASON, last_only: bool = False, attrs_mode: str = "latest") -> DataFrame:
     """Every players snapshot up to ``through`` in one plan (or only the last one)."""
-    return cumulate_backfill(rows, through=through, last_only=last_only, **_step_kwargs()).select(*SNAPSHOT_COLUMNS)
+    return cumulate_backfill(rows, through=through, last_only=last_only, attrs_mode=attrs_mode, **_step_kwargs()).select(*SNAPSHOT_COLUMNS)
 
 
 def load_players_cumulative(spark: SparkSession, rows: DataFrame, table: str,
@@ -60,7 +60,7 @@ def load_players_season(spark: SparkSession, rows: DataFrame, table: str, season
         prev = read_partition(spark, table, "current_season", season - 1, schema)
     today = rows.where(F.col("season") == season)
     snap = cumulate_step(prev, today, period=season, **_step_kwargs()).select(*SNAPSHOT_COLUMNS)
-    write_snapshot(snap, table, "current_season", KEYS, season)
+    write_snapshot(snap, table, "current_season", KEYS, season, keys_checked=True)
     return snap.schema
 
 
@@ -84,6 +84,13 @@ def players_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     return _read_snapshots(spark, table)
 
 
+def players_fixed_attributes_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All players snapshots with attributes that never change: each is the largest value that the player ever had."""
+    table = posixpath.join(run_folder(spark, "players_fixed"), "players")
+    write_snapshot(player_snapshots(player_rows(spark, data_dir), attrs_mode="max"), table, "current_season", KEYS)
+    return _read_snapshots(spark, table)
+
+
 def players_scd(rows: DataFrame, as_of: int) -> DataFrame:
     snaps = player_snapshots(rows, through=as_of)
     return scd2_backfill(snaps, keys=KEYS, period_col="current_season", tracked=TRACKED, as_of=as_of,
@@ -246,3 +253,9 @@ LAST_SNAPSHOT_SQL = f"""
 SELECT player_name, current_season, season_stats, scoring_class, years_since_last_season, is_active
 FROM ({SNAPSHOTS_SQL}) WHERE current_season = {LAST_SEASON}
 """
+
+FIXED_ATTRIBUTES_SQL = f"""
+SELECT s.* EXCLUDE ({', '.join(ATTRS)}), {', '.join('a.' + x for x in ATTRS)}
+FROM ({SNAPSHOTS_SQL}) s JOIN (SELECT player_name, {', '.join(f'max({x}) AS {x}' for x in ATTRS)} FROM player_seasons GROUP BY player_name) a
+  ON a.player_name = s.player_name
+"""

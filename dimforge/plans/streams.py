@@ -17,8 +17,8 @@ from dimforge.plans import web_activity as W
 from dimforge.session import run_folder
 from dimforge.sources import storage
 from dimforge.sources.tables import SCHEMAS, table_path
-from dimforge.sources.writers import VersionedTable, keyed_upsert
-from dimforge.streaming.incremental import land_batch, landed_period, run_stream, stream_files
+from dimforge.sources.writers import VersionedTable, keyed_upsert, write_snapshot
+from dimforge.streaming.incremental import land_batch, run_stream, stream_files
 
 
 
@@ -127,22 +127,17 @@ LANDED_PLAYER_SCHEMA = T.StructType(list(SCHEMAS["player_seasons"].fields)
 
 
 def players_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> str:
-    """Apply the yearly players step as seasons arrive; rebuild from the earliest season touched."""
+    """Apply player seasons as they arrive: the snapshots from the earliest season a batch touches are rebuilt in one plan."""
     landing, table = posixpath.join(folder, "landing"), posixpath.join(folder, "players")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = land_batch(batch, batch_id, landing, "season")
         if not touched:
             return
-        known = [int(n.split("=", 1)[1]) for n in storage.list_subdirs(spark, table)
-                 if n.startswith("current_season=")]
         seen = [int(n.split("=", 1)[1]) for n in storage.list_subdirs(spark, landing) if n.startswith("season=")]
-        first, last = min(seen), max(known + [int(touched[-1])])
-        schema = None
-        for season in range(int(touched[0]), last + 1):
-            rows = (landed_period(spark, landing, "season", season, LANDED_PLAYER_SCHEMA)
-                    .select(*P.KEYS, *P.ATTRS, *P.STATS).distinct())
-            schema = P.load_players_season(spark, rows, table, season, first=first, schema=schema)
+        rows = spark.read.schema(LANDED_PLAYER_SCHEMA).parquet(landing).select(*P.KEYS, *P.ATTRS, *P.STATS).distinct()
+        snaps = P.player_snapshots(rows, through=max(seen)).where(F.col("current_season") >= int(touched[0]))
+        write_snapshot(snaps, table, "current_season", P.KEYS)
 
     stream = stream_files(spark, source, SCHEMAS["player_seasons"], max_files_per_trigger)
     run_stream(stream, on_batch, posixpath.join(folder, "checkpoint"))
@@ -211,3 +206,46 @@ def price_stream_tee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded ticks, once per tick_id, with their two-decimal text."""
     ticks = price_tee(spark, table_path(data_dir, "price_ticks"), run_folder(spark, "price_tee"))
     return spark.read.parquet(ticks).select("tick_id", "symbol", "tick_time", "price", "price_text")
+
+
+def price_bars(ticks: DataFrame) -> DataFrame:
+    """Hourly bars per symbol from ticks: open, high, low, close and number of ticks that have a price.  A repeated tick counts once."""
+    priced = ticks.where(F.col("price").isNotNull() & ~F.isnan("price")).select("tick_id", "symbol", "price", "tick_time").distinct()
+    order = F.struct("tick_time", "tick_id")
+    return priced.groupBy("symbol", F.date_trunc("hour", "tick_time").cast("timestamp_ntz").alias("hour_start")).agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", order).alias("close"),
+        F.count(F.lit(1)).alias("n_ticks"))
+
+
+def price_bar_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> str:
+    """Maintain hourly bars from a price stream.
+
+    Each batch is landed by (day, batch id), and the bars of the days it touches are built again from all their landed
+    ticks.  So a late tick corrects its own hour, and a batch that runs twice changes nothing.
+    """
+    landing, table = posixpath.join(folder, "landing"), posixpath.join(folder, "bars")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        ticks = batch.select("tick_id", "symbol", "price", "tick_time", F.to_date("tick_time").alias("tick_date"))
+        touched = land_batch(ticks, batch_id, landing, "tick_date")
+        if touched:
+            landed = spark.read.parquet(landing).where(F.col("tick_date").isin(touched))
+            (price_bars(landed).withColumn("bar_date", F.to_date("hour_start")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bar_date").parquet(table))
+
+    stream = stream_files(spark, source, SCHEMAS["price_ticks"], max_files_per_trigger)
+    run_stream(stream, on_batch, posixpath.join(folder, "checkpoint"))
+    return table
+
+
+def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly open, high, low, close and tick count per symbol, maintained from the price stream."""
+    table = price_bar_stream(spark, table_path(data_dir, "price_ticks"), run_folder(spark, "price_bars"))
+    return spark.read.parquet(table).select("symbol", "hour_start", "open", "high", "low", "close", "n_ticks")
+
+
+PRICE_BARS_SQL = """
+SELECT symbol, date_trunc('hour', tick_time) AS hour_start, arg_min(price, (tick_time, tick_id)) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, (tick_time, tick_id)) AS close, count(*) AS n_ticks
+FROM (SELECT DISTINCT tick_id, symbol, price, tick_time FROM price_ticks WHERE price IS NOT NULL AND NOT isnan(price)) GROUP BY ALL
+"""

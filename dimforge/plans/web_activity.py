@@ -22,7 +22,7 @@ from dimforge.operators import activity as A
 from dimforge.session import run_folder
 from dimforge.sources import storage
 from dimforge.sources.tables import SCHEMAS, read_table
-from dimforge.sources.writers import VersionedTable, is_finished
+from dimforge.sources.writers import VersionedTable, read_partition, write_snapshot
 
 FIRST_DAY, LAST_DAY = "2023-01-01", "2023-03-31"
 CLEAN_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_ts", "event_date", "received_at"]
@@ -54,14 +54,16 @@ def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(read_table(spark, data_dir, "web_events")).where(F.col("event_date").isNotNull())
 
 
-def ingest(events: DataFrame, clean_path: str, quarantine_path: str, batch: str = "full") -> None:
-    """Land raw events: clean rows by event day and batch, rows with a NULL or unparseable event_time
-    quarantined with a reason.  A rerun of a batch replaces its own rows, and a batch of late
-    events adds to their days without touching what other batches landed."""
+def ingest(events: DataFrame, clean_path: str, quarantine_path: str, batch: str) -> None:
+    """Land the raw events of one delivery: clean rows by batch and event day, rows with a NULL or unparseable event_time
+    quarantined with a reason.
+
+    ``batch`` names the delivery.  A rerun of a batch replaces all of its own rows, on days that it no longer holds too,
+    and a batch of late events adds to their days without touching what other batches landed.
+    """
     parsed = with_event_time(events)
-    clean = parsed.where(F.col("event_date").isNotNull()).select(*CLEAN_COLUMNS)
-    (clean.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date", "batch").parquet(clean_path))
+    (parsed.where(F.col("event_date").isNotNull()).select(*CLEAN_COLUMNS).write.mode("overwrite")
+     .partitionBy("event_date").parquet(posixpath.join(clean_path, f"batch={batch}")))
     reason = F.when(F.col("event_time").isNull(), F.lit("event_time is NULL")).otherwise(
         F.lit("event_time does not parse"))
     (parsed.where(F.col("event_date").isNull()).select(*RAW_COLUMNS, reason.alias("reason"))
@@ -72,7 +74,7 @@ def landed_events(spark: SparkSession, data_dir: str) -> str:
     """Land web_events for a run and return the event-day partitioned table path."""
     folder = run_folder(spark, "web_events_landed")
     clean = posixpath.join(folder, "web_events_clean")
-    ingest(read_table(spark, data_dir, "web_events"), clean, posixpath.join(folder, "web_events_quarantine"))
+    ingest(read_table(spark, data_dir, "web_events"), clean, posixpath.join(folder, "web_events_quarantine"), batch="first")
     return clean
 
 
@@ -91,7 +93,7 @@ def read_day(spark: SparkSession, clean_path: str, day: str) -> DataFrame:
     """One event day from a table partitioned by event day, reading only that day's folder.  Columns it lacks are NULL."""
     path = posixpath.join(clean_path, f"event_date={day}")
     if storage.exists(spark, path):
-        rows = spark.read.schema(CLEAN_SCHEMA).parquet(path).drop("batch")
+        rows = spark.read.schema(CLEAN_SCHEMA).parquet(path)
     else:
         rows = spark.createDataFrame([], CLEAN_SCHEMA)
     return rows.withColumn("event_date", F.to_date(F.lit(day)))
@@ -130,34 +132,22 @@ def period_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- daily date lists -------------------------------------------------------
 
-def _state_partition(spark: SparkSession, table: str, day: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """One day of a date-list state table, or None before the first snapshot.
-
-    Passing the known schema skips reading file footers to infer it.
-    """
-    path = posixpath.join(table, f"snapshot_date={day}")
-    if not is_finished(spark, path):
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
 def load_datelists(spark: SparkSession, clean_path: str, table: str, *, active: Callable[[DataFrame], DataFrame],
                    keys: list[str], list_col: str, newest_first: bool, first: str = FIRST_DAY,
                    last: str = LAST_DAY, days: list[str] | None = None) -> None:
     """Day-by-day load of a cumulative date-list table partitioned by snapshot day.
 
     Each day reads only the previous day's partition and that day's events, and
-    overwrites only its own partition, so a day can be rerun alone.
+    overwrites only its own partition, so a day can be rerun alone.  Only the day ``first`` starts
+    without a previous one; any other day fails while the day before it is missing or unfinished.
     """
     schema = None
     for day in days or days_between(first, last):
-        prev = _state_partition(spark, table, _prev_day(day), schema)
+        prev = None if day == first else read_partition(spark, table, "snapshot_date", _prev_day(day), schema)
         today = active(read_day(spark, clean_path, day))
-        snap = A.datelist_step(prev, today, keys=keys, day=day, list_col=list_col,
-                               newest_first=newest_first).drop("snapshot_date")
+        snap = A.datelist_step(prev, today, keys=keys, day=day, list_col=list_col, newest_first=newest_first)
         schema = snap.schema
-        snap.write.mode("overwrite").parquet(posixpath.join(table, f"snapshot_date={day}"))
+        write_snapshot(snap, table, "snapshot_date", keys, day, keys_checked=True)
 
 
 def _known_users(events: DataFrame) -> DataFrame:
@@ -277,7 +267,7 @@ def load_metric_arrays(spark: SparkSession, clean_path: str, store: VersionedTab
         prev = store.current(month)
         today = daily(read_day(spark, clean_path, day))
         nxt = A.metric_array_step(prev, today, keys=keys, day=day, metrics=metrics)
-        store.publish(nxt, month)
+        store.publish(nxt, month, keys_checked=True)
 
 
 def _user_hits(day_events: DataFrame) -> DataFrame:
@@ -294,7 +284,7 @@ def user_metric_array_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """long_array_metrics: per user and month the daily hit counts, upserted day by day."""
     clean = events_by_day(spark, data_dir, "user_id")
     store = VersionedTable(spark, posixpath.join(run_folder(spark, "long_array_metrics"), "long_array_metrics"),
-                           "month_start", ["user_id", "metric_name"], schema=USER_METRIC_SCHEMA)
+                           "month_start", ["user_id", "metric_name"], schema=USER_METRIC_SCHEMA, keep=2)
     load_metric_arrays(spark, clean, store, daily=_user_hits, keys=["user_id", "metric_name"],
                        metrics={"hits": "metric_array"})
     return store.read().select("user_id", F.col("month_start").cast("date").alias("month_start"),
@@ -305,7 +295,7 @@ def host_activity_reduced_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """host_activity_reduced: per host and month, daily hits and daily distinct visitors."""
     clean = events_by_day(spark, data_dir, "user_id", "host")
     store = VersionedTable(spark, posixpath.join(run_folder(spark, "host_activity_reduced"),
-                                                 "host_activity_reduced"), "month_start", ["host"], schema=HOST_METRIC_SCHEMA)
+                                                 "host_activity_reduced"), "month_start", ["host"], schema=HOST_METRIC_SCHEMA, keep=2)
     load_metric_arrays(spark, clean, store, daily=_host_hits, keys=["host"],
                        metrics={"hits": "hit_array", "visitors": "unique_visitors_array"})
     return store.read().select("host", F.col("month_start").cast("date").alias("month_start"), "hit_array",

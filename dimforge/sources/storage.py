@@ -36,3 +36,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(hdst.getParent())
     if not fs.rename(hsrc, hdst):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

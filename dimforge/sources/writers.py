@@ -17,23 +17,36 @@ from dimforge.operators.quality import KeyViolation
 from dimforge.sources import storage
 
 
-def write_snapshot(df: DataFrame, path: str, period_col: str, keys: Sequence[str], period=None) -> None:
+class UnfinishedPeriod(RuntimeError):
+    """Raised instead of treating a period whose write never ended as if it held no rows."""
+
+
+def write_snapshot(df: DataFrame, path: str, period_col: str, keys: Sequence[str], period=None, keys_checked: bool = False) -> None:
     """Add (or replace) periods in a period-partitioned table, refusing NULL and repeated keys.
 
-    The rows are staged and checked before the table changes.  Given a ``period``, exactly that one is replaced, also
-    by no rows at all; otherwise the periods present in ``df`` are.  All other periods stay as they are.
+    The rows are staged, checked and then renamed into place, so a new period is written once and appears whole.
+    A period that exists is overwritten from the staged rows.  Given a ``period``, exactly that one is replaced, also by
+    no rows at all; otherwise the periods present in ``df`` are.  All other periods stay as they are.
+    ``keys_checked`` says that the plan of ``df`` itself fails on a bad key, as the cumulative steps do.
     """
     spark = df.sparkSession
     parent, name = posixpath.split(path.rstrip("/"))
     staging = posixpath.join(parent, f"staging-{name}-{uuid.uuid4().hex}")
-    df.write.parquet(staging)
-    check_keys(spark, staging, [*keys, period_col], posixpath.basename(path))
-    checked = spark.read.schema(df.schema).parquet(staging)
-    if period is None:
-        (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(period_col).parquet(path))
-    else:
-        checked.drop(period_col).write.mode("overwrite").parquet(posixpath.join(path, f"{period_col}={period}"))
+    try:
+        if period is None:
+            df.write.partitionBy(period_col).parquet(staging)
+        else:
+            df.drop(period_col).write.parquet(posixpath.join(staging, f"{period_col}={period}"))
+        if not keys_checked:
+            check_keys(spark, staging, [*keys, period_col], name)
+        for part in storage.list_subdirs(spark, staging):
+            staged, target = posixpath.join(staging, part), posixpath.join(path, part)
+            if storage.exists(spark, target):
+                spark.read.schema(df.drop(period_col).schema).parquet(staged).write.mode("overwrite").parquet(target)
+            else:
+                storage.rename(spark, staged, target)
+    finally:
+        storage.remove_own(spark, staging)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -42,11 +55,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 
 def read_partition(spark: SparkSession, path: str, period_col: str, value, schema=None) -> DataFrame:
-    """One partition of a partitioned table, with the partition column restored."""
+    """One period of a table written period by period, with the period column restored; it must be finished."""
+    part = posixpath.join(path, f"{period_col}={value}")
+    if not is_finished(spark, part):
+        raise UnfinishedPeriod(f"{posixpath.basename(path)} has no finished {period_col} {value}; load that period first")
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    part = posixpath.join(path, f"{period_col}={value}")
     return reader.parquet(part)
 
 
@@ -67,16 +82,21 @@ def check_keys(spark: SparkSession, path: str, keys: Sequence[str], what: str) -
 
 def write_checked(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
                   what: str = "table") -> None:
-    """Write to a staging folder, refuse it on a bad key, then move it to ``path``."""
+    """Write to a staging folder, refuse it on a bad key, then move it to ``path``.  Without ``keys`` nothing is checked."""
     spark = df.sparkSession
     parent, name = posixpath.split(path.rstrip("/"))
     staging = posixpath.join(parent, f"staging-{name}-{uuid.uuid4().hex}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    check_keys(spark, staging, keys, what)
-    storage.rename(spark, staging, path)
+    try:
+        writer.parquet(staging)
+        if keys:
+            check_keys(spark, staging, keys, what)
+        storage.rename(spark, staging, path)
+    finally:
+        # Gone already unless something failed.
+        storage.remove_own(spark, staging)
 
 
 class VersionedTable:
@@ -86,11 +106,13 @@ class VersionedTable:
     each part; a writer reads the current version and publishes ``n + 1``, so no
     folder is ever overwritten while it may be read.  One writer at a time.  A version is
     staged, its ``keys`` are checked, and only then it gets its name; a folder whose write
-    never finished does not count as a version.
+    never finished does not count as a version.  With ``keep``, publishing removes versions that this object published
+    itself and that so many newer ones have replaced, so that a long series of steps does not fill the disk.
     """
 
-    def __init__(self, spark: SparkSession, root: str, part_col: str, keys: Sequence[str], schema=None):
-        self.spark, self.root, self.part_col, self.keys, self.schema = spark, root, part_col, keys, schema
+    def __init__(self, spark: SparkSession, root: str, part_col: str, keys: Sequence[str], schema=None, keep: int | None = None):
+        self.spark, self.root, self.part_col, self.keys, self.schema, self.keep = spark, root, part_col, keys, schema, keep
+        self._own: dict[str, list[str]] = {}
 
     def _part_dir(self, value) -> str:
         return posixpath.join(self.root, f"{self.part_col}={value}")
@@ -110,10 +132,20 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(posixpath.join(self._part_dir(value), f"v={vs[-1]}"))
 
-    def publish(self, df: DataFrame, value) -> int:
-        """Write ``df`` (without the part column) as the next version of part ``value``."""
+    def publish(self, df: DataFrame, value, keys_checked: bool = False) -> int:
+        """Write ``df`` (without the part column) as the next version of part ``value``.
+
+        ``keys_checked`` says that the plan of ``df`` itself fails on a bad key.
+        """
         n = max(self._folders(value), default=0) + 1
-        write_checked(df, posixpath.join(self._part_dir(value), f"v={n}"), self.keys, what=posixpath.basename(self.root))
+        path = posixpath.join(self._part_dir(value), f"v={n}")
+        write_checked(df, path, () if keys_checked else self.keys, what=posixpath.basename(self.root))
+        own = self._own.setdefault(str(value), [])
+        own.append(path)
+        if self.keep:
+            for old in own[:-self.keep]:
+                storage.remove_own(self.spark, old)
+            del own[:-self.keep]
         return n
 
     def parts(self) -> list[str]:
@@ -133,17 +165,18 @@ class VersionedTable:
 
 
 def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], set_cols: Sequence[str],
-                 merge: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                 merge: Callable[[Column, Column], Column] | None = None, insert_cols: Sequence[str] = ()) -> DataFrame:
     """Insert new keys, overwrite only ``set_cols`` on existing keys, keep every other row.
 
-    With ``merge``, an existing key gets ``merge(old, new)`` instead of the new value.
+    With ``merge``, an existing key gets ``merge(old, new)`` instead of the new value.  ``insert_cols`` are set when a key
+    is new and stay for good; columns in neither list are NULL for new keys.
     One full outer join on the key; the result is meant to be published as a new
     version (see ``VersionedTable``), never written over the folder it was read from.
     """
-    keys, set_cols = list(keys), list(set_cols)
-    others = [c for c in target.columns if c not in keys and c not in set_cols]
+    keys, set_cols, insert_cols = list(keys), list(set_cols), list(insert_cols)
+    others = [c for c in target.columns if c not in keys + set_cols + insert_cols]
     t = target.withColumn("_in_target", F.lit(True))
-    u = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in set_cols]).withColumn("_in_updates", F.lit(True))
+    u = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in set_cols + insert_cols]).withColumn("_in_updates", F.lit(True))
     j = t.join(u, keys, "full")
     hit = F.col("_in_updates").isNotNull()
     both = hit & F.col("_in_target").isNotNull() & F.lit(merge is not None)
@@ -151,5 +184,6 @@ def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], set
     cols = [F.col(k) for k in keys]
     cols += [F.when(both, merge(F.col(c), F.col(f"_new_{c}"))).when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
              for c in set_cols]
+    cols += [F.when(F.col("_in_target").isNotNull(), F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c) for c in insert_cols]
     cols += [F.col(c) for c in others]
     return j.select(*cols).select(*target.columns)

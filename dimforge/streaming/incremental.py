@@ -11,14 +11,12 @@ the checkpoint re-runs at most the last batch with the same result.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.sources import storage
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType,
@@ -41,15 +39,6 @@ def land_batch(batch: DataFrame, batch_id: int, landing: str, period_col: str) -
     return sorted(r[0] for r in batch.select(period_col).distinct().collect() if r[0] is not None)
 
 
-def landed_period(spark: SparkSession, landing: str, period_col: str, value, schema: T.StructType) -> DataFrame:
-    """All landed rows of one period, across batches."""
-    path = posixpath.join(landing, f"{period_col}={value}")
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema).withColumn(period_col, F.lit(value))
-    return (spark.read.schema(schema).parquet(path).drop("batch_id")
-            .withColumn(period_col, F.lit(value)))
-
-
 def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
                query_name: str | None = None, available_now: bool = True):
     """Run ``on_batch`` for every micro-batch until the available input is consumed."""

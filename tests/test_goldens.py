@@ -124,11 +124,10 @@ def test_vector_cast_and_gather(spark):
 
 
 def test_text_functions(spark):
-    # Made-up lines for the test.
-    df = spark.createDataFrame([("Spain is pretty",), ("Hello world",), ("",), ("ÜSx Sé",)], "t string")
+    df = spark.createDataFrame([("Some days Stay dry",), ("Plain words",), ("",), ("ÜSx Sé",)], "t string")
     got = df.select(first_match("t", r"\bS\w+").alias("m"), array_entropy_bits(code_points("t")).alias("h")).collect()
-    assert [r["m"] for r in got] == ["Spain", None, None, "Sé"]
-    assert round(got[1]["h"], 6) == 2.845351 and got[2]["h"] == 0.0
+    assert [r["m"] for r in got] == ["Some", None, None, "Sé"]
+    assert round(got[1]["h"], 6) == 3.459432 and got[2]["h"] == 0.0
     bits = spark.createDataFrame([([1, 0, 1, 1, 0, 1, 1, 0],)], "a array<int>")
     assert round(bits.select(array_entropy_bits("a")).collect()[0][0], 6) == 0.954434
 

@@ -4,23 +4,28 @@ after restarts and late rows, and plans stay native."""
 import math
 import os
 import posixpath
+from datetime import datetime, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dimforge.operators import activity as A
 from dimforge.operators.cumulative import cumulate_backfill, cumulate_grouped_backfill, cumulate_grouped_step
+from dimforge.operators.pagerank import pagerank
 from dimforge.operators.quality import KeyViolation
+from dimforge.operators.visits import sessions
 from dimforge.plans import actors as AC
 from dimforge.plans import box_scores as B
 from dimforge.plans import players as P
 from dimforge.plans import streams as S
 from dimforge.plans import text_jobs as X
 from dimforge.plans import web_activity as W
+from dimforge.plans import web_visits as V
 from dimforge.sources.tables import SCHEMAS
-from dimforge.sources.writers import VersionedTable, read_partition, write_checked, write_snapshot
+from dimforge.sources.writers import UnfinishedPeriod, VersionedTable, read_partition, write_checked, write_snapshot
 from tests.conftest import data_dir
 
 SMALL = data_dir("sf0.001")
@@ -161,6 +166,58 @@ def test_price_tee_writes_each_tick_once(spark, scratch):
     assert sorted(r.value for r in lines.select("value").collect()) == sorted(f"{r.price:.2f}" for r in out.where(F.col("price").isNotNull()).collect())
 
 
+def test_price_bars_take_late_ticks_restarts_and_replays(spark, scratch):
+    folder = _arrival_chunks(scratch, "price_ticks", "tick_id", 3)
+    held, state = os.path.join(scratch, "held"), os.path.join(scratch, "bars")
+    os.rename(os.path.join(folder, "part-000.parquet"), held)
+    S.price_bar_stream(spark, folder, state, max_files_per_trigger=1)
+    os.rename(held, os.path.join(folder, "part-900.parquet"))
+    table = S.price_bar_stream(spark, folder, state, max_files_per_trigger=1)
+    want = S.price_bars(spark.read.schema(SCHEMAS["price_ticks"]).parquet(os.path.join(SMALL, "price_ticks.parquet")))
+    assert same_rows(spark.read.parquet(table).drop("bar_date"), want)
+    os.rename(os.path.join(state, "checkpoint"), os.path.join(scratch, "old_checkpoint"))
+    S.price_bar_stream(spark, folder, state)
+    assert same_rows(spark.read.parquet(table).drop("bar_date"), want)
+
+
+def test_touches_keep_the_first_visit_and_take_the_last(spark, scratch):
+    store = VersionedTable(spark, os.path.join(scratch, "touches"), "part", ["user_id"], keep=2)
+    schema = "user_id long, event_ts timestamp_ntz, host string, referrer string"
+    at = lambda day, hour: datetime(2023, 1, day, hour)
+    days = [[(1, at(1, 9), "b", "r"), (1, at(1, 9), "b", None), (1, at(1, 12), "c", None)], [(1, at(2, 9), "d", "s"), (2, at(2, 9), "a", "q"), (None, at(2, 9), "a", "q")]]
+    for day in (0, 1, 0, 1):
+        V.apply_touches(store, spark.createDataFrame(days[day], schema))
+        if day:
+            assert {r["user_id"]: (r["first"]["host"], r["first"]["referrer"], r["last"]["host"]) for r in store.read().collect()} == {1: ("b", None, "d"), 2: ("a", "q", "a")}
+    assert len([d for d in os.listdir(os.path.join(scratch, "touches", "part=users"))]) == 2
+
+
+def test_sessions_split_only_after_the_gap(spark):
+    at = lambda minute, second=0: datetime(2023, 1, 1, 23) + timedelta(minutes=minute, seconds=second)
+    rows = [(1, at(0), "a", "x"), (1, at(30), "b", "z"), (1, at(60), "a", "y"), (1, at(60), "a", "w"), (1, at(90, 1), "a", "q"), (2, at(59), "a", "p")]
+    found = sessions(spark.createDataFrame(rows, "u long, t timestamp_ntz, host string, url string"), user="u", time="t", place="host", page="url")
+    assert sorted(map(tuple, found.collect())) == [(1, at(0), at(60), 4, 2, "x", "w"), (1, at(90, 1), at(90, 1), 1, 1, "q", "q"), (2, at(59), at(59), 1, 1, "p", "p")]
+
+
+@pytest.mark.parametrize("edges", [[(1, 2, 1)], [(1, 2, 3), (2, 3, 1), (4, 3, 2), (5, 1, 7)], [(i, 0, 1) for i in range(1, 40)], []])
+def test_pagerank_equals_the_solved_equations(spark, edges):
+    n = 40
+    weight = np.zeros((n, n))
+    for a, b, w in edges:
+        weight[a, b] = weight[b, a] = w
+    total = weight.sum(axis=0)
+    walk = np.where(total > 0, weight / np.where(total > 0, total, 1), 1 / n)
+    want = np.linalg.solve(np.eye(n) - 0.85 * walk, np.full(n, 0.15 / n))
+    got = dict(map(tuple, pagerank(spark.range(n), spark.createDataFrame(edges, "a long, b long, weight long")).collect()))
+    assert np.allclose([got[i] for i in range(n)], want, rtol=0.01, atol=0) and math.isclose(sum(got.values()), 1, rel_tol=0.01)
+
+
+def test_plans_keep_visits_native(spark):
+    for job in (V.web_sessions, V.web_anonymous_attribution, V.web_checkout_funnel):
+        plan = job(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+        assert not any(bad in plan for bad in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"))
+
+
 @pytest.mark.parametrize("job", [B.fact_leaderboard, B.graph_pair_edges, W.users_activity_bitmask,
                                  W.column_entropy, X.text_entropy, P.scd2_streaks])
 def test_plans_stay_native(spark, job):
@@ -202,13 +259,38 @@ def test_late_file_adds_to_its_day_and_reruns_change_nothing(spark, scratch):
     events = spark.read.schema(SCHEMAS["web_events"]).parquet(os.path.join(SMALL, "web_events.parquet"))
     clean, quarantine = os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
     for _ in range(2):
-        W.ingest(events, clean, quarantine)
+        W.ingest(events, clean, quarantine, batch="first")
         counts = spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count()
         assert sum(counts) == events.count()
     late = events.where(F.col("event_time").startswith("2023-01-15")).limit(1)
     for _ in range(2):
         W.ingest(late, clean, quarantine, batch="late")
         assert (spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count()) == (counts[0] + 1, counts[1])
+    W.ingest(events.where(~F.col("event_time").startswith("2023-01-15")), clean, quarantine, batch="first")
+    assert spark.read.parquet(clean).where("event_date = '2023-01-15'").count() == 1
+    with pytest.raises(TypeError):
+        W.ingest(late, clean, quarantine)
+
+
+def test_datelist_day_needs_the_day_before(spark, scratch):
+    events, table = W.events_by_day(spark, SMALL, "user_id"), os.path.join(scratch, "users")
+    kw = dict(active=W._known_users, keys=["user_id"], list_col="dates_active", newest_first=True)
+    W.load_datelists(spark, events, table, last="2023-01-03", **kw)
+    before = sorted(map(str, spark.read.parquet(table).collect()))
+    W.load_datelists(spark, events, table, days=["2023-01-02"], **kw)
+    assert sorted(map(str, spark.read.parquet(table).collect())) == before
+    os.remove(os.path.join(table, "snapshot_date=2023-01-02", "_SUCCESS"))
+    with pytest.raises(UnfinishedPeriod):
+        W.load_datelists(spark, events, table, days=["2023-01-03"], **kw)
+    assert sorted(map(str, spark.read.parquet(table).collect())) == before
+    assert os.listdir(scratch) == ["users"]
+
+
+def test_steps_refuse_bad_keys(spark):
+    for rows in ([("a", 1), ("a", 2)], [(None, 1)]):
+        today = spark.createDataFrame(rows, "k string, hits long")
+        with pytest.raises(Exception, match="NULL or repeated"):
+            A.metric_array_step(None, today, keys=["k"], day="2023-01-03", metrics={"hits": "arr"}).collect()
 
 
 def test_unfinished_version_is_not_read(spark, scratch):
@@ -228,7 +310,7 @@ def test_writers_refuse_bad_keys(spark, scratch):
             write_snapshot(bad, os.path.join(scratch, "s"), "period", ["k"], 7)
         with pytest.raises(KeyViolation):
             store.publish(bad.drop("period"), "a")
-    assert store.current("a") is None and not os.path.exists(os.path.join(scratch, "s"))
+    assert store.current("a") is None and not os.path.exists(os.path.join(scratch, "s")) and os.listdir(scratch) == ["t"]
 
 
 def test_snapshot_period_can_be_empty(spark, scratch):

@@ -4,7 +4,10 @@ import pytest
 
 from dimforge.plans import actors, arrays, checks, features, players
 from dimforge.plans import box_scores as B
+from dimforge.plans import streams as S
+from dimforge.plans import team_reports as T
 from dimforge.plans import web_activity as W
+from dimforge.plans import web_visits as V
 from dimforge.plans import features as M
 from dimforge.plans import text_jobs as X
 from dimforge.plans import arrays as R
@@ -99,10 +102,26 @@ def test_features_text_vectors_match_sql(spark, job, sql, scale):
     assert_same(job(spark, d), sql, d)
 
 
+VISIT_CASES = [
+    (V.web_sessions, V.SESSIONS_SQL), (V.user_retention_cohorts, V.COHORTS_SQL), (V.web_checkout_funnel, V.FUNNEL_SQL),
+    (V.web_anonymous_attribution, V.ATTRIBUTION_SQL), (V.web_events_completeness, V.COMPLETENESS_SQL),
+    (T.team_season_standings, T.STANDINGS_SQL), (T.fact_game_details_rollup, T.ROLLUP_SQL), (T.box_score_reconciliation, T.RECONCILIATION_SQL),
+    (T.team_win_drivers, T.DRIVERS_SQL), (players.players_fixed_attributes_backfill, players.FIXED_ATTRIBUTES_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", VISIT_CASES, ids=[c[0].__name__ for c in VISIT_CASES])
+def test_visits_and_reports_match_sql(spark, job, sql, scale):
+    d = data_dir(scale)
+    assert assert_same(job(spark, d), sql, d) > 0
+
+
 LOAD_CASES = [
     (W.users_datelist_load, W.USERS_DATELIST_SQL), (W.hosts_datelist_load, W.HOSTS_DATELIST_SQL),
     (W.user_devices_datelist_load, W.USER_DEVICES_DATELIST_SQL),
     (W.user_metric_array_load, W.USER_METRIC_SQL), (W.host_activity_reduced_load, W.HOST_ACTIVITY_SQL),
+    (V.user_touch_upsert, V.TOUCH_SQL), (S.stream_price_bars, S.PRICE_BARS_SQL),
 ]
 
 
@@ -114,4 +133,5 @@ def test_daily_loads_match_sql(spark, job, sql):
 
 def test_actors_load_matches_sql(spark):
     d = data_dir("sf0.001")
+    assert_same(actors.actors_filmography_load(spark, d), actors.FILMOGRAPHY_SQL, d)
     assert_same(actors.actors_cumulative_load(spark, d), actors.SNAPSHOTS_SQL, d)
