@@ -12,8 +12,11 @@ from dimforge.llm.common import SPACE_CLASS, written
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies in RocksDB files, which take only the disk that they fill: by default each partition reserves several megabytes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -38,8 +41,9 @@ def digest_state(digests_path: str, schema, folder: str, spark: SparkSession) ->
     all batches give the final state, also after a replay.
     """
     changes = posixpath.join(folder, "changes")
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         state = spark.readStream.schema(schema).parquet(digests_path).groupBy("text_sha256") \
             .agg(F.min("entry").alias("first"), F.count("*").alias("group_size"))
@@ -48,7 +52,11 @@ def digest_state(digests_path: str, schema, folder: str, spark: SparkSession) ->
             .foreachBatch(lambda batch, n: batch.write.mode("overwrite").parquet(posixpath.join(changes, f"batch={n}"))) \
             .start().awaitTermination()
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     fields = "text_sha256 string, first struct<unnamed:boolean,doc_id:{0},at:struct<file:string,row:bigint>>, group_size bigint"
     read = spark.read.schema(fields.format(schema["entry"].dataType["doc_id"].dataType.simpleString()))
     return read.parquet(posixpath.join(changes, "batch=*")).groupBy("text_sha256") \
