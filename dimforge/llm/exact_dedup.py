@@ -25,12 +25,12 @@ def normalised(text: Column) -> Column:
 
 
 def located(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_at`` (file, row): where a row's content lies.  Rows that lie in no file are written first."""
+    """``docs`` with ``_text_place`` (file, row): where a row's content lies.  Rows that lie in no file are written first."""
     place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     try:
-        return docs.withColumn("_at", place)
+        return docs.withColumn("_text_place", place)
     except AnalysisException:
-        return written(docs, "located_documents").withColumn("_at", place)
+        return written(docs, "located_documents").withColumn("_text_place", place)
 
 
 def digest_state(digests_path: str, schema, folder: str, spark: SparkSession) -> DataFrame:
@@ -64,7 +64,7 @@ def digest_state(digests_path: str, schema, folder: str, spark: SparkSession) ->
 
 
 def text_groups(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text, ...): doc_id, keep_id, group_size, kept, text_sha256, and its place ``_at``.
+    """One row per row of ``docs`` (doc_id, text, ...): doc_id, keep_id, group_size, kept, text_sha256, and its place ``_text_place``.
 
     Texts are equal when their normalised forms are.  The row with the smallest doc_id stays; a null doc_id
     comes last, and of rows that repeat a doc_id the first by file and row stays.  Null texts equal empty ones.
@@ -80,7 +80,7 @@ def _groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "exact_dedup")
     digest = F.sha2(normalised(F.col("text")), 256)
-    entry = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_at").alias("at"))
+    entry = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_text_place").alias("at"))
     digests_path = posixpath.join(folder, "digests")
     docs.select(digest.alias("text_sha256"), entry.alias("entry")).write.parquet(digests_path)
     digests = spark.read.parquet(digests_path)
@@ -94,15 +94,15 @@ def _groups(docs: DataFrame) -> DataFrame:
         .otherwise(F.raise_error(F.concat(F.lit("different texts share the digest "), "text_sha256")).cast("boolean")))
     return digests.join(checked, "text_sha256").select(
         F.col("entry.doc_id").alias("doc_id"), F.col("first.doc_id").alias("keep_id"), "group_size",
-        (F.col("entry") == F.col("first")).alias("kept"), "text_sha256", F.col("entry.at").alias("_at"))
+        (F.col("entry") == F.col("first")).alias("kept"), "text_sha256", F.col("entry.at").alias("_text_place"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their columns unchanged."""
     docs = located(docs)
-    return docs.join(_groups(docs).where("kept").select("_at"), "_at", "left_semi").drop("_at")
+    return docs.join(_groups(docs).where("kept").select("_text_place"), "_text_place", "left_semi").drop("_text_place")
 
 
 def exact_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the group of equal texts that it is in, and which document of the group stays."""
-    return text_groups(read_table(spark, data_dir, "documents")).drop("_at")
+    return text_groups(read_table(spark, data_dir, "documents")).drop("_text_place")

@@ -35,8 +35,9 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor
 ARTICLE = frozenset("article main".split())
 #: Names of the article's own parts; a header named with one of them is the article's header.
 ARTICLE_WORDS = frozenset("article post entry story content".split())
-#: Words from which a block counts as running text, if less than half of them are links.
-TEXT_WORDS = 12
+#: Names of readers' comments, and words beside them in names that speak of the page and not of the piece, as in has-comments.
+COMMENT_WORDS = frozenset("comment disqu respond".split())
+PAGE_WORDS = frozenset("has with without no open closed enabled disabled".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -50,6 +51,8 @@ class Place(NamedTuple):
     hint: int = 0
     names: frozenset[str] = frozenset()
     hidden: bool = False
+    #: Whether it is among readers' comments, which may be longer than the article.
+    comment: bool = False
 
 
 def _place(tag: str, attrs: str, inside: Place, number: int) -> Place:
@@ -60,11 +63,13 @@ def _place(tag: str, attrs: str, inside: Place, number: int) -> Place:
     if tag in ARTICLE:
         return inside._replace(hidden=hidden) if names & inside.names else Place(1, hidden=hidden)
     side = -1 if tag in ASIDE and not (tag == "header" and inside.side > 0) else inside.side
-    return Place(side, number, names, hidden) if names else inside._replace(side=side, hidden=hidden)
+    return Place(side, number, names, hidden, inside.comment or bool(names & COMMENT_WORDS)) if names else inside._replace(side=side, hidden=hidden)
 
 
 def _hints(name: str, side: int) -> set[str]:
     words = set(re.split(r"[_-]+", name))
+    if words & PAGE_WORDS:
+        words = {w for w in words if w.rstrip("s") not in COMMENT_WORDS}
     return (words & ASIDE_WORDS) - ({"header"} if side > 0 or words & ARTICLE_WORDS else set())
 
 
@@ -72,7 +77,7 @@ def blocks(page: str) -> list[tuple[str, int, float, int, float]]:
     """Visible text blocks of a page in order: text, words, share of words in links, side (see ``Place``), and hint.
 
     The hint is the share of the page's words outside the innermost element named like a side piece: near 1 in a small
-    box, near 0 in a layout round the whole page, and 0 if there is no such element.
+    box, near 0 in a layout round the whole page, and 0 if there is no such element.  Readers' comments always have 1.
     """
     out, parts, linked = [], [], 0
     stack: list[tuple[str, Place]] = []
@@ -84,7 +89,7 @@ def blocks(page: str) -> list[tuple[str, int, float, int, float]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not place.hidden:
             words = text.count(" ") + 1
-            out.append((text, words, min(1.0, linked / words), place.side, place.hint))
+            out.append((text, words, min(1.0, linked / words), place.side, -1 if place.comment else place.hint))
             within[place.hint] += words
         parts, linked = [], 0
 
@@ -118,24 +123,24 @@ def blocks(page: str) -> list[tuple[str, int, float, int, float]]:
     total = sum(within.values())
     for hint in sorted(outer, reverse=True)[:-1]:
         within[outer[hint]] += within[hint] if outer[hint] else 0
-    return [(*b[:4], 1 - within[b[4]] / total if b[4] else 0.0) for b in out]
+    return [(*b[:4], 1.0 if b[4] < 0 else 1 - within[b[4]] / total if b[4] else 0.0) for b in out]
 
 
 def block_features(found: list[tuple[str, int, float, int, float]]) -> np.ndarray:
-    """Per block: side, hint, words and link share, those of the blocks before and after, and whether running text stands on both sides.
+    """Per block: side, hint, words and link share, those of the blocks before and after, and the words of the longest near block on either side.
 
-    Running text counts up to the next block of links, so that lists and headings between paragraphs are seen as such.
+    Blocks are near up to the next block of links, so that lists and headings between paragraphs are seen as such.
     """
     own = np.array([b[1:3] for b in found], float).reshape(-1, 2)
     where = np.array([b[3:] for b in found], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
 
-    def follows(rows: np.ndarray) -> list[bool]:
-        """Whether running text came last before each row, rather than links."""
-        seen, out = False, []
+    def follows(rows: np.ndarray) -> list[float]:
+        """Words of the longest block before each row, back to the last block of links."""
+        longest, out = 0.0, []
         for words, links in rows.tolist():
-            out.append(seen)
-            seen = links < 0.5 and (seen or words >= TEXT_WORDS)
+            out.append(longest)
+            longest = 0.0 if links >= 0.5 else max(longest, words)
         return out
 
     text = np.array([follows(own), follows(own[::-1])[::-1]], float).T.reshape(-1, 2)

@@ -7,6 +7,7 @@ meet if they share at least two of their nearest pivots.  What meets is verified
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -20,12 +21,13 @@ from dimforge.llm.shingle_join import spanning_links
 from dimforge.sources.tables import read_table
 
 MIN_COSINE = 0.98
-#: Vectors drawn as pivots.
+#: Fewest pivots; there are at least two for each vector in the square root of their number.  So the lists stay about as
+#: long while the vectors grow in number, and what is compared grows with the vectors, not with their square.
 PIVOTS = 128
-#: Cosine from which a vector is too close to a pivot to be one as well, and vectors looked at for each pivot wanted.
+#: Cosine from which a vector is too close to a pivot to be one as well, and vectors looked at for each of the fewest pivots.
 PIVOT_COSINE, PIVOT_DRAWS = 0.9, 32
 #: Nearest pivots that a vector is listed under.
-NEAREST = 5
+NEAREST = 6
 #: Vectors of an inverted list that meet in one task, at most about twice as many.
 BLOCK_VECTORS = 512
 
@@ -35,10 +37,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _rows(column) -> np.ndarray:
-    """A column of lists of one length as a matrix."""
+def _rows(column, width: int = 0) -> np.ndarray:
+    """A column of lists as a matrix of at least ``width`` columns; shorter lists end in zeros."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return flat.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    numbers, lengths = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64), flat.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    width = max(width, int(lengths.max(initial=0)))
+    if len(numbers) == width * len(flat):
+        return numbers.reshape(len(flat), width)
+    out = np.zeros((len(flat), width))
+    out[np.repeat(np.arange(len(flat)), lengths), np.arange(len(numbers)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = numbers
+    return out
 
 
 def spread_pivots(drawn: np.ndarray, pivots: int = PIVOTS) -> np.ndarray:
@@ -61,7 +69,7 @@ def inverted_lists(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEARES
         for batch in batches:
             if not batch.num_rows:
                 continue
-            order = np.argsort(-(_unit(_rows(batch.column("embedding"))) @ pivots.T), axis=1, kind="stable")
+            order = np.argsort(-(_unit(_rows(batch.column("embedding"), pivots.shape[1])) @ pivots.T), axis=1, kind="stable")
             near = np.sort(order[:, :nearest], axis=1)
             pairs = list(combinations(range(near.shape[1]), 2)) or [(0, 0)]
             rows = pa.array(np.repeat(np.arange(batch.num_rows), len(pairs)))
@@ -98,11 +106,10 @@ def _links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.
         at, to = np.nonzero(linked)
         if not len(at):
             continue
-        held = np.zeros((stop - start, max(int(near[own].max()), q) + 1), np.float32)
-        held[np.arange(stop - start)[:, None], near[own]] = 1
         # No common pivot before p, and none between p and q.
-        held = held[:, [k for k in range(q) if k != p]]
-        counted = (held[first] @ held[second].T)[at, to] == 0
+        of_first, of_second = near[own][first[at]], near[own][second[to]]
+        common = (of_first[:, :, None] == of_second[:, None, :]).any(axis=2)
+        counted = ~(common & (of_first < q) & (of_first != p)).any(axis=1)
         linked[at[~counted], to[~counted]] = False
         at, to = first[at[counted]], second[to[counted]]
         names, weight = node[own], copies[own]
@@ -114,12 +121,12 @@ def _links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.
              pa.array(np.concatenate((more[some], np.zeros(len(spans)))).astype(np.int64))], ["a", "b", "n"])
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int = PIVOTS, nearest: int = NEAREST) -> DataFrame:
+def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int | None = None, nearest: int = NEAREST) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding, label, ...): vec_id, n_links, component_id and kept.
 
     Vectors link when their labels are equal and not null and their cosine is at least ``min_cosine``.  Equal vectors
     are one node of the index.  Null, empty and zero vectors and those with null or non-finite components link with nothing.
-    Rows that repeat a vec_id are rows of their own.  Vectors are expected to have one length.
+    Rows that repeat a vec_id are rows of their own.  Shorter vectors are compared as if they ended in zeros.
     """
     numbers = F.col("embedding").cast("array<double>")
     usable = F.col("label").isNotNull() & (F.size("embedding") > 0) & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
@@ -127,10 +134,12 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
     rows = vectors.select("vec_id", "embedding", "label", F.coalesce(usable, F.lit(False)).alias("usable"))
     nodes = written(rows.where("usable").groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("low"))
                     .withColumn("node", F.monotonically_increasing_id()), "vector_nodes")
-    drawn = nodes.orderBy(F.xxhash64("embedding"), "node").limit(pivots * PIVOT_DRAWS).select("embedding").toArrow()
+    size = nodes.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width")).first()
+    pivots = pivots or max(PIVOTS, 2 * math.isqrt(size["n"]))
+    drawn = nodes.orderBy(F.xxhash64("embedding"), "node").limit(max(PIVOTS * PIVOT_DRAWS, 4 * pivots)).select("embedding").toArrow()
     if not drawn.num_rows:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lists = inverted_lists(nodes, spread_pivots(_unit(_rows(drawn["embedding"])), pivots), nearest)
+    lists = inverted_lists(nodes, spread_pivots(_unit(_rows(drawn["embedding"], size["width"])), pivots), nearest)
 
     key = ["label", "p", "q"]
     sizes = lists.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int")).drop("n")

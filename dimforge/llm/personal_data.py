@@ -1,7 +1,8 @@
 """Personal data in texts: patterns with checks, and words that give a person away by the company they keep.
 
 The patterns find addresses and numbers.  Then the corpus tells which other words reveal one of these: a word
-near the same address, and seldom elsewhere, discloses it.  How much is the share of the address's information
+near the same address, and seldom elsewhere, discloses it.  One context alone proves nothing, for most rare words are ordinary
+ones, so it counts only for words written like names.  How much is disclosed is the share of the address's information
 content that the word carries, discounted where few different contexts show it:
 
     PMI(word, value) / IC(value) = 1 - log2(word's occurrences / those near the value) / log2(windows / value's occurrences)
@@ -25,6 +26,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
+#: Spans that are gathered together.
+RUN = 256
 #: Characters read on either side of a value for its context.
 CONTEXT_CHARS = 60
 #: Discount for few contexts: a disclosure seen in n different contexts counts n / (n + DISCOUNT).
@@ -33,6 +36,10 @@ DISCOUNT = 0.25
 GENERALISE, REMOVE = 0.7, 0.9
 
 WORD = r"\p{L}{3,}"
+#: A word with a capital letter where no sentence begins, as names have.
+NAME = r"(?<=[^.!?:\s]\s)\p{Lu}\p{L}{2,}"
+#: Size of the filter that tells which words of a text may be revealing ones.
+FILTER_BYTES = 1 << 20
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
@@ -55,12 +62,18 @@ def _passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def find_spans(text: Column, kind: str, pattern: Column) -> Column:
     """Leftmost matches of ``pattern`` that pass the checks of their kind, as (kind, start, end, value) in code points.
 
-    The parts between matches and the matches alternate, so running lengths give the places.
+    The parts between matches and the matches alternate, so running lengths give the places.  Spans are gathered in runs,
+    because adding to one long list copies it each time.
     """
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+    none = F.array().cast(SPAN)
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.char_length(part["gap"])
@@ -70,8 +83,15 @@ def find_spans(text: Column, kind: str, pattern: Column) -> Column:
         good = part["value"].isNotNull() & _passes(kind, value)
         return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
-    return F.aggregate(parts, start, add, lambda state: state["found"])
+    def add_run(state: Column, run: Column) -> Column:
+        inner = F.aggregate(run, F.struct(state["at"].alias("at"), none.alias("found")), add)
+        return _let(inner, lambda done: F.struct(done["at"].alias("at"), F.concat(state["found"], F.array(done["found"])).alias("found")))
+
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+    runs = _let(parts, lambda all_parts: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_parts) - 1) / RUN).cast("int")),
+                                                     lambda i: F.slice(all_parts, i * RUN + 1, F.lit(RUN))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    return F.aggregate(runs, start, add_run, lambda state: F.flatten(state["found"]))
 
 
 def _base_spans(text: Column) -> Column:
@@ -91,11 +111,13 @@ def revealing_words(docs: DataFrame) -> DataFrame:
         F.col("text").substr(F.col("s.end") + 1, F.lit(CONTEXT_CHARS)).alias("after"))
     # A word cut by the window's edge is not a word.
     whole = [F.when(F.col(f"cut_{side}"), F.regexp_replace(side, edge, "")).otherwise(F.col(side)) for side, edge in (("before", r"^\p{L}+"), ("after", r"\p{L}+$"))]
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *whole)), F.lit(WORD), 0)
-    contexts = around.groupBy("value", F.array_distinct(words).alias("words")).agg(F.count("*").alias("times"))
+    context = F.concat_ws(" ", *whole)
+    words, names = (F.array_distinct(F.transform(F.regexp_extract_all(context, F.lit(pattern), 0), F.lower)) for pattern in (WORD, NAME))
+    contexts = around.groupBy("value", words.alias("words")).agg(F.count("*").alias("times"), F.max(names).alias("names"))
     values = contexts.groupBy("value").agg(F.sum("times").alias("occurrences"))
-    shared = contexts.select("value", "times", F.explode("words").alias("word")).groupBy("value", "word") \
-        .agg(F.count("*").alias("contexts"), F.sum("times").alias("near")).join(values, "value")
+    shared = contexts.select("value", "times", "names", F.explode("words").alias("word")).groupBy("value", "word") \
+        .agg(F.count("*").alias("contexts"), F.sum("times").alias("near"), F.max(F.array_contains("names", F.col("word"))).alias("named")) \
+        .where("contexts > 1 or named").join(values, "value")
     everywhere = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     size = docs.agg(F.sum(F.char_length("text")).alias("chars")).select((F.col("chars") / (2 * CONTEXT_CHARS) + 1).alias("windows"))
     joined = shared.join(everywhere, "word").join(F.broadcast(size))
@@ -105,6 +127,15 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     return joined.select("value", "word", F.when(content > 0, known * (1 - lost / content)).otherwise(0.0).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
 
 
+def _filter_of(words: DataFrame):
+    """A test that all of ``words`` (word) pass and few others, from a table of fixed size: only what passes is moved for the exact join."""
+    place = lambda word: F.pmod(F.xxhash64(word), F.lit(FILTER_BYTES)).cast("int")
+    held = bytearray(FILTER_BYTES)
+    for row in words.select(place(F.col("word")).alias("place")).distinct().collect():
+        held[row["place"]] = 1
+    return lambda word: F.substring(F.lit(held), place(word) + 1, F.lit(1)) == F.lit(bytearray(b"\x01"))
+
+
 def _any_of(words: Column) -> Column:
     return F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.concat_ws("|", words), F.lit(r")(?!\p{L})"))
 
@@ -122,7 +153,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     # Written tables have a known size, so small ones are broadcast and the texts stay where they are.
     revealing = written(revealing_words(found).groupBy("word").agg(F.max("disclosure").alias("disclosure")), "revealing_words")
     strong = F.col("disclosure") >= REMOVE
-    held = found.select(F.col("doc_id").alias("_id"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))).alias("word"))
+    distinct = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
+    held = found.select(F.col("doc_id").alias("_id"), F.explode(F.filter(distinct, _filter_of(revealing))).alias("word"))
     words = written(held.join(revealing, "word").groupBy("_id").agg(
         F.collect_set(F.when(~strong, F.col("word"))).alias("_general"), F.collect_set(F.when(strong, F.col("word"))).alias("_removed")), "revealing_words_held")
     joined = found.join(words, found["doc_id"].eqNullSafe(words["_id"]), "left")

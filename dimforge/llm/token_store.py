@@ -7,6 +7,8 @@ A table of shards holds the documents in ascending order of doc_id.  A shard is
 
 A frame is the zstandard form of one document's ids as little-endian unsigned integers.  Beside it stand the
 first and last doc_id, for pruned look-ups, the doc_ids, and the number of ids.  The dictionary is a table of one row.
+
+Words repeat all over a corpus, so each distinct word is encoded once, by the exchange of words that the BPE encoder uses.
 """
 
 from __future__ import annotations
@@ -16,17 +18,17 @@ import os
 import posixpath
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 from pathlib import Path
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.word_pieces import json_tokenizer, pieces
+from dimforge.llm import bpe
+from dimforge.llm.word_pieces import json_tokenizer, token_lengths
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
 
@@ -37,31 +39,87 @@ SAMPLE_DOCS = 1000
 DICTIONARY_BYTES = 65_536
 #: Bytes of compressed ids after which a shard is closed.
 SHARD_BYTES = 4_000_000
-#: Encoded words that a worker remembers, from task to task.
-KNOWN_WORDS = 1_500_000
-
-_known: dict[str, bytes] = {}
+#: Words that are encoded in one call.
+JOINED_WORDS = 20_000
 
 
 def encode_texts(texts: list[str | None], tokenizer_file: bytes, end_id: int) -> list[np.ndarray]:
-    """Token ids of each text and the end id.  Words repeat, so each is encoded when first met and then looked up."""
-    cut = [pieces(text or "") for text in texts]
-    for found in cut:
-        found[1:] = [" " + w for w in found[1:]]
-    new = [w for w in dict.fromkeys(w for found in cut for w in found) if w not in _known]
-    if len(_known) + len(new) > KNOWN_WORDS:
-        _known.clear()
-        new = list(dict.fromkeys(w for found in cut for w in found))
-    # Marks after a letter or digit are tokens of their own, so words that differ in them share the rest.
-    stems = {w: stem for w in new if (stem := w.rstrip(punctuation)) != w and stem[-1:].isalnum()}
-    parts = dict.fromkeys(part for w in new for part in ((stems[w], w[len(stems[w]):]) if w in stems else (w,)))
-    missing = [part for part in parts if part not in _known]
-    for part, encoded in zip(missing, json_tokenizer(tokenizer_file).encode_batch_fast(missing, add_special_tokens=False) if missing else ()):
-        _known[part] = np.array(encoded.ids, "<u4").tobytes()
-    for word, stem in stems.items():
-        _known[word] = _known[stem] + _known[word[len(stem):]]
-    end = np.array([end_id], "<u4").tobytes()
-    return [np.frombuffer(b"".join(map(_known.__getitem__, found)) + end, "<u4") for found in cut]
+    """Token ids of each text and the end id."""
+    found = json_tokenizer(tokenizer_file).encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+    return [np.array([*e.ids, end_id], "<u4") for e in found]
+
+
+def encode_words(words: list[bytes], tokenizer_file: bytes) -> list[bytes]:
+    """The ids of each word, as little-endian unsigned 32-bit integers.
+
+    Words with a space before them encode alike alone and in a row, so many go to the tokenizer as one text.  The
+    number of bytes that each token stands for tells where a word ends.
+    """
+    tokenizer, token_bytes = json_tokenizer(tokenizer_file), token_lengths(tokenizer_file)
+    out: dict[bytes, bytes] = {}
+    alone = [w for w in words if not w.startswith(b" ")]
+    for word, encoded in zip(alone, tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False) if alone else ()):
+        out[word] = np.array(encoded.ids, "<u4").tobytes()
+    spaced = [w for w in words if w.startswith(b" ")]
+    for at in range(0, len(spaced), JOINED_WORDS):
+        part = spaced[at:at + JOINED_WORDS]
+        ids = np.array(tokenizer.encode_batch_fast([b"".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum([len(w) for w in part])) + 1
+        data, last = ids.tobytes(), 0
+        for word, end in zip(part, (4 * ends).tolist()):
+            out[word] = data[last:end]
+            last = end
+    return [out[w] for w in words]
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: bytes) -> Iterator[pa.RecordBatch]:
+    """Packed words replaced by their numbers of ids and their ids; each distinct word of the task is encoded once."""
+    known: dict[bytes, bytes] = {}
+    for batch in batches:
+        out = []
+        for share, packed in zip(batch.column("share").to_pylist(), batch.column("packed")):
+            packed = packed.as_py()
+            if share != bpe.PLACES:
+                words = bpe._unpack(packed, 1)[0].split(b"\xff")
+                new = [w for w in words if w not in known]
+                known.update(zip(new, encode_words(new, tokenizer_file)))
+                ids = [known[w] for w in words]
+                packed = bpe._pack(bpe._planes(np.array([len(x) // 4 for x in ids])), bpe._planes(np.frombuffer(b"".join(ids), "<u4")))
+            out.append(packed)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], batch.schema.names)
+
+
+def _documents(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[tuple[int, list, Iterator[np.ndarray]]]:
+    """For each group of documents its number, the doc_ids, and the ids of each document with the end id."""
+    rows = ((g, s, p.as_py()) for b in batches for g, s, p in zip(b.column("group_id").to_pylist(), b.column("share").to_pylist(), b.column("packed")))
+    for group_id, group in groupby(rows, key=lambda row: row[0]):
+        counts, ids = [], []
+        for _, share, packed in group:
+            if share != bpe.PLACES:
+                lengths, own = map(bpe._from_planes, bpe._unpack(packed, 2))
+                counts.append(lengths)
+                ids.append(own)
+                continue
+            id_file, lengths, numbers, shares = bpe._unpack(packed, 4)
+            order = np.argsort(bpe._from_planes(shares), kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            words, per_word, all_ids = place[bpe._from_planes(numbers)], np.concatenate(counts).astype(np.int64), np.concatenate(ids)
+            starts = np.cumsum(per_word) - per_word
+
+            def texts(lengths=np.frombuffer(lengths, "<i8").tolist(), words=words, per_word=per_word, starts=starts, all_ids=all_ids) -> Iterator[np.ndarray]:
+                at = 0
+                for n in lengths:
+                    line = words[at:at + n]
+                    at += n
+                    long = per_word[line]
+                    ends = np.cumsum(long)
+                    found = np.empty(int(ends[-1]) + 1, "<u4")
+                    found[:-1] = all_ids[np.repeat(starts[line] - ends + long, long) + np.arange(ends[-1])]
+                    found[-1] = end_id
+                    yield found
+
+            yield group_id, pa.ipc.open_stream(id_file).read_all().column(0).to_pylist(), texts()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -117,32 +175,34 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     spark.createDataFrame([(bytearray(dictionary),)], "dictionary binary").write.parquet(posixpath.join(folder, "dictionary"))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, made, compressor = TaskContext.get().partitionId(), 0, _compressor(dictionary)
-        ids, frames, lengths, size = [], [], [], 0
-
-        def row() -> pa.RecordBatch:
-            columns = [pa.array([(task << 32) + made], pa.int64()), pa.array([ids[0]], pa.int64()), pa.array([ids[-1]], pa.int64()),
-                       pa.array([sum(lengths)], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-                       pa.array([_shard(frames, lengths, dictionary, width)], pa.binary())]
-            return pa.RecordBatch.from_arrays(columns, ["shard_id", "first_id", "last_id", "n_ids", "doc_ids", "shard"])
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc_id, tokens in zip(part.column("doc_id").to_pylist(), encode_texts(part.column("text").to_pylist(), content.value, end_id)):
-                    ids.append(doc_id)
-                    frames.append(compressor.compress(tokens.astype(f"<u{width}").tobytes()))
-                    lengths.append(len(tokens))
-                    size += len(frames[-1])
-                    if size >= SHARD_BYTES:
-                        yield row()
-                        made, ids, frames, lengths, size = made + 1, [], [], [], 0
-        if ids:
-            yield row()
-
-    ordered = docs.withColumn("doc_id", F.col("doc_id").cast("long")) \
-        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(shards, "shard_id long, first_id long, last_id long, n_ids long, doc_ids array<long>, shard binary") \
+        compressor = _compressor(dictionary)
+        for group_id, doc_ids, texts in _documents(batches, end_id):
+            made, ids, frames, lengths, size = 0, [], [], [], 0
+
+            def row() -> pa.RecordBatch:
+                columns = [pa.array([(group_id << 10) + made], pa.int64()), pa.array([ids[0]], pa.int64()), pa.array([ids[-1]], pa.int64()),
+                           pa.array([sum(lengths)], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
+                           pa.array([_shard(frames, lengths, dictionary, width)], pa.binary())]
+                return pa.RecordBatch.from_arrays(columns, ["shard_id", "first_id", "last_id", "n_ids", "doc_ids", "shard"])
+
+            for doc_id, tokens in zip(doc_ids, texts):
+                ids.append(doc_id)
+                frames.append(compressor.compress(tokens.astype(f"<u{width}").tobytes()))
+                lengths.append(len(tokens))
+                size += len(frames[-1])
+                if size >= SHARD_BYTES:
+                    yield row()
+                    made, ids, frames, lengths, size = made + 1, [], [], [], 0
+            if ids:
+                yield row()
+
+    # Groups are numbered in the order of doc_id.  Their distinct words are encoded once for all groups, then each group's ids come back.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = docs.withColumn("doc_id", F.col("doc_id").cast("long")).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    encoded = ordered.mapInArrow(lambda batches: bpe._grouped(batches, pa.int64(), parts), bpe.PACKED) \
+        .repartition(parts, "route").mapInArrow(lambda batches: _encoded(batches, content.value), bpe.PACKED)
+    encoded.repartition(parts, "group_id").sortWithinPartitions("group_id", "share") \
+        .mapInArrow(shards, "shard_id long, first_id long, last_id long, n_ids long, doc_ids array<long>, shard binary") \
         .write.parquet(posixpath.join(folder, "shards"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +18,6 @@ TRAINING_DOCS = 20_000
 #: A term must stand in so many toxic documents of the training rows, and in so few others.
 MIN_TOXIC_DOCS = 4
 MIN_PRECISION = 0.9
-#: Terms in the lexicon, at most; those in most toxic documents come first.
-MAX_TERMS = 500
 #: Lengths of word beginnings that may be terms.
 STEM_CHARS = (3, 4, 5, 6, 7, 8)
 #: Shorter terms are matched without errors.
@@ -26,6 +25,8 @@ MIN_FUZZY_CHARS = 5
 #: Characters on either side of a hit that its context score reads.
 WINDOW_CHARS = 40
 
+#: Words without the punctuation round them.
+WORDS = re.compile(r"\w+(?:['’]\w+)*")
 QUOTES = "\"'“”„«»‘’"
 #: Words that report what others said, and words that address a person.
 REPORTING = frozenset("said says called calls wrote word quote quoted term insult insults dit sagte dijo".split())
@@ -123,7 +124,7 @@ def features(lexicon: Lexicon, text: str | None) -> np.ndarray:
     exact = errors = quoted = thrown = 0
     for start, end, kind in lexicon.hits(text):
         before, after = text[max(0, start - WINDOW_CHARS):start], text[end:end + WINDOW_CHARS]
-        near = set((before + " " + after).split())
+        near = set(WORDS.findall(before + " " + after))
         inside = any(q in before[-WINDOW_CHARS // 2:] for q in QUOTES) and any(q in after[:WINDOW_CHARS // 2] for q in QUOTES)
         exact += kind == 2
         errors += kind == 1
@@ -152,13 +153,13 @@ def _beginnings(words: Column, chars: int) -> Column:
 def learn_terms(training: DataFrame) -> list[tuple[str, bool]]:
     """Words and word beginnings (text, is a beginning) that set toxic documents apart in ``training`` (text, toxic).
 
-    Equal texts count once.  Of terms in equally many documents the longest is taken, and none that only widens or narrows it.
+    Equal texts count once.  The terms come from a bounded number of documents, so they are all taken.  Of terms in equally many documents the longest is taken, and none that only widens or narrows it.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), 0))
     terms = training.dropDuplicates(["text"]).select("toxic", F.explode(F.array_distinct(F.concat(words, *(_beginnings(words, n) for n in STEM_CHARS)))).alias("term"))
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("toxic_docs"), F.count("*").alias("docs"))
     best = counts.where((F.col("toxic_docs") >= MIN_TOXIC_DOCS) & (F.col("toxic_docs") >= MIN_PRECISION * F.col("docs"))) \
-        .orderBy(F.desc("toxic_docs"), F.desc(F.length("term")), F.desc("term")).limit(MAX_TERMS)
+        .orderBy(F.desc("toxic_docs"), F.desc(F.length("term")), F.desc("term"))
     lexicon: list[tuple[str, bool]] = []
     for row in best.collect():
         term, is_stem = row["term"].rstrip("*"), row["term"].endswith("*")

@@ -6,6 +6,8 @@ import base64
 import re
 from functools import lru_cache
 
+import numpy as np
+
 #: The pre-token pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,9 +42,20 @@ def rank_encoding(rank_file: bytes):
 
 @lru_cache(maxsize=2)
 def json_tokenizer(tokenizer_file: bytes):
-    """A tokenizers tokenizer for the content of its JSON file; the names of special tokens are ordinary text."""
+    """A tokenizers tokenizer for the content of its JSON file.  Names of special tokens must hold no white space."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_buffer(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_buffer(tokenizer_file)
+
+
+@lru_cache(maxsize=2)
+def token_lengths(tokenizer_file: bytes) -> np.ndarray:
+    """How many bytes of text each token of a byte-level vocabulary stands for."""
+    tokenizer = json_tokenizer(tokenizer_file)
+    added = {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, i in vocabulary.items():
+        # The vocabulary writes each byte as one character.
+        lengths[i] = added.get(i, len(token))
+    return lengths

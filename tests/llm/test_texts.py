@@ -1,8 +1,11 @@
 """Encoding, personal data, toxicity, page text and mixing over small made-up inputs."""
 
 import hashlib
+import json
 import os
+import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -41,6 +44,24 @@ def test_token_store_round_trip(spark, scratch):
     assert token_store.read_document(spark, os.path.join(scratch, "store"), 10_000) is None
 
 
+def test_token_store_keeps_vocabularies_apart_and_knows_special_names(spark, scratch):
+    # Made-up texts with the name of a special token in odd places.
+    texts = ["a<|endoftext|>b  <|endoftext|> c", "<|endoftext|>", "plain words  here\n\n and \n there ", " ", "  ", "\n x", "end \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for name in ("byte_bpe_50k.json", "small.json"):
+        path = os.path.join(TOKENIZERS, name)
+        if name == "small.json":
+            # The same vocabulary without its last merges gives other ids.
+            model = json.load(open(os.path.join(TOKENIZERS, "byte_bpe_50k.json")))
+            model["model"]["merges"] = model["model"]["merges"][:500]
+            path = os.path.join(scratch, name)
+            json.dump(model, open(path, "w"))
+        tokenizer = json_tokenizer(open(path, "rb").read())
+        token_store.write_tokens(docs, path, os.path.join(scratch, name + "-store"))
+        for i, text in enumerate(texts):
+            assert token_store.read_document(spark, os.path.join(scratch, name + "-store"), i) == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     texts = ["a.b@c.de, x@y.z.w_q@r.st 1.2.3.4 and 1.2.3.256 1.2.3.4.5.6.7.8", "pay 4539 1488 0343 6467 or 4539 1488 0343 6468", "call +1 (555) 010-9999. or +12", None, "",
@@ -57,6 +78,39 @@ def test_personal_data(spark):
     assert "zorblax" not in found[7].sanitised and "green" in found[7].sanitised
 
 
+def test_base_spans_equal_plain_patterns(spark):
+    # Made-up strings of digits, marks and addresses.
+    rng = random.Random(9)
+    bits = ["a.b@c.de", "x@y", "1.2.3.4", "999.1.1.1", "4539 1488 0343 6467", "4539-1488-0343-6467", "+1 555 010 9999", "+", "7", "77", ".", "@", " ", "-", "é", "漢", "(", ")", "q"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(1, 40))) for _ in range(400)]
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def good(kind: str, value: str) -> bool:
+        digits = [int(c) for c in value if c.isdigit()]
+        luhn = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return {"email": True, "ip": all(int(p) <= 255 for p in value.split(".")) if kind == "ip" else False, "card": 13 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if s.kind in plain] for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {i: [(kind, m.start(), m.end()) for kind, p in plain.items() for m in re.finditer(p, t) if good(kind, m[0])] for i, t in enumerate(texts)}
+
+
+def test_many_addresses_in_one_text(spark):
+    text = " ".join(f"u{i}@example.org" for i in range(20_000))
+    started = time.time()
+    spans = spark.createDataFrame([(1, text)], "doc_id long, text string").select(F.size(personal_data.find_spans(F.col("text"), "email", F.lit(personal_data.PATTERNS["email"])))).first()[0]
+    assert spans == 20_000 and time.time() - started < 30
+
+
+def test_ordinary_rare_words_beside_values_stay(spark):
+    # Made-up address; "wend" and "sallow" occur once, but nothing says that they are names.
+    texts = ["they wend past k@example.org and sallow fields"] + [f"they went past and over the fields {'lorem ipsum ' * 100}"] * 30
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.where("doc_id = 0").first().sanitised == "they wend past [email] and sallow fields"
+    assert personal_data.find_personal_data(found.limit(0)).count() == 0
+
+
 def test_words_disclose_rare_values_in_every_document(spark):
     # Made-up people and addresses.
     texts = ["please write to Quentin Vossberg at qv@example.org about the lorem", "the lorem was told that Vossberg moved", "ask zorblax k@example.org now",
@@ -75,6 +129,31 @@ def test_misspelled_terms_match():
     assert kinds == {"dunce": [2], "dunc": [1], "duncce": [1], "dxnce": [1], "dxxce": [], "oaf": [2], "oef": [], "grubby": [2], "grab": [], "": []}
 
 
+def test_errors_are_edits_of_one_letter():
+    rng = random.Random(6)
+    terms = ["".join(rng.choice("abc") for _ in range(rng.randint(5, 7))) for _ in range(12)]
+    lexicon = toxicity.Lexicon([(t, False) for t in terms])
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, above = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(row[-1] + 1, above[j] + 1, above[j - 1] + (x != y)))
+        return row[-1]
+
+    for word in ("".join(rng.choice("abcd") for _ in range(rng.randint(3, 9))) for _ in range(1500)):
+        nearest = min(distance(word, t) for t in terms)
+        assert [kind for *_, kind in lexicon.hits(word)] == ([2 - nearest] if nearest < 2 else [])
+
+
+def test_quoting_a_term_is_not_throwing_it():
+    lexicon = toxicity.Lexicon([("dunce", False)])
+    # Features: constant, any exact, exact, misspelled, quoted, thrown.
+    quoted, thrown = toxicity.features(lexicon, 'He said: "dunce" is an old word.'), toxicity.features(lexicon, "Listen, you, dunce!")
+    assert quoted[4] > 0 == quoted[5] and thrown[5] > 0 == thrown[4]
+
+
 def test_terms_of_all_scripts_match():
     lexicon = toxicity.Lexicon([("馬鹿者", False), ("쓰레기", True), ("𐐨𐐩𐐪", False)])
     assert lexicon.hits("a 馬鹿者, 쓰레기통 𐐨𐐩𐐪 漢字") == [(2, 5, 2), (7, 11, 2), (12, 15, 2)]
@@ -112,6 +191,18 @@ def test_names_of_side_pieces_do_not_drop_the_article():
     assert html_text.main_text(f"{menu}<article><h1>Road</h1><p>{long}</p></article><div id=comments><article class=comment><p>{long}</p></article></div>", tree) == want
 
 
+def test_comments_go_whatever_their_length():
+    # Made-up pages whose comments are many times as long as the article.
+    tree = html_text.train_tree()
+    first, second = "The bridge was shut at noon after two of its old beams had cracked in the frost.", "Crews will work on it through the night, the town said on Monday morning."
+    said = "".join(f"<li class='comment'><p>{first} I saw it myself, number {i}.</p><p>Sad.</p></li>" for i in range(40))
+    want = f"Bridge\n{first}\nNobody fell.\n{second}"
+    text = f"<h1>Bridge</h1><p>{first}</p><p>Nobody fell.</p><p>{second}</p>"
+    for page in (f"<body><article>{text}<section class='comments'><ul>{said}</ul></section></article>", f"<body><article>{text}</article><div id='comments'><ul>{said}</ul></div>",
+                 f"<body class='has-comments'><div class='comments-open'>{text}<div class='comment-list'>{said}</div></div>"):
+        assert html_text.main_text(page, tree) == want
+
+
 def test_short_blocks_between_paragraphs_stay_without_article_element():
     # Made-up news.
     long = "Shopkeepers along the high street fear for their trade, while parents hope that the way to school will be much safer soon."
