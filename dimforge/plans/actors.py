@@ -163,3 +163,29 @@ SELECT s.* EXCLUDE (films), (SELECT list({{'film': f.film, 'votes': f.votes, 'ra
                              FROM (SELECT DISTINCT * FROM actor_films) f WHERE f.actorid = s.actorid AND f.year <= s.current_year) AS films
 FROM ({SNAPSHOTS_SQL}) s
 """
+
+
+def film_cast_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film with the quality classes that its cast had in the year before, looked up in the type-2 history."""
+    rows = read_table(spark, data_dir, "actor_films").where(F.col("year") <= LAST_YEAR).distinct()
+    films = rows.groupBy("filmid").agg(F.max("film").alias("film"), F.min("year").alias("year"), F.avg("rating").alias("avg_rating"))
+    cast = rows.select("filmid", "actorid").distinct().join(films.select("filmid", "year"), "filmid")
+    history = actors_scd(actor_year_films(spark, data_dir), LAST_YEAR).select("actorid", "quality_class", "start_date", "end_date")
+    # An actor has at most one history row for a year, so the join keeps one row per film and actor.
+    known = cast.join(history, (cast["actorid"] == history["actorid"]) & (F.col("year") - 1).between(F.col("start_date"), F.col("end_date")), "left")
+    counts = known.groupBy("filmid").agg(
+        F.count(F.lit(1)).alias("cast_size"), *[F.count_if(F.col("quality_class") == c).alias(f"n_{c}") for c in ("star", "good", "average", "bad")],
+        F.count_if(F.col("quality_class").isNull()).alias("n_newcomers"))
+    return films.join(counts, "filmid").select("filmid", "film", "year", "cast_size", "n_star", "n_good", "n_average", "n_bad", "n_newcomers", "avg_rating")
+
+
+CAST_STANDING_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM actor_films WHERE year <= {LAST_YEAR}),
+f AS (SELECT filmid, max(film) AS film, min(year) AS year, avg(rating) AS avg_rating FROM r GROUP BY filmid),
+c AS (SELECT DISTINCT filmid, actorid FROM r),
+k AS (SELECT c.filmid, s.quality_class AS q FROM c JOIN f USING (filmid)
+      LEFT JOIN ({SNAPSHOTS_SQL}) s ON s.actorid = c.actorid AND s.current_year = f.year - 1)
+SELECT f.*, count(*) AS cast_size, count(*) FILTER (WHERE q = 'star') AS n_star, count(*) FILTER (WHERE q = 'good') AS n_good,
+       count(*) FILTER (WHERE q = 'average') AS n_average, count(*) FILTER (WHERE q = 'bad') AS n_bad, count(*) FILTER (WHERE q IS NULL) AS n_newcomers
+FROM k JOIN f USING (filmid) GROUP BY ALL
+"""
