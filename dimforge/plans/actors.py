@@ -12,6 +12,7 @@ from dimforge.functions.tiers import CLASS_DEFAULT, QUALITY_CUTS
 from dimforge.operators.cumulative import cumulate_grouped_backfill, cumulate_grouped_step, period_items
 from dimforge.operators.quality import first_per_key
 from dimforge.operators.scd import mark_streaks, scd2_backfill, scd2_step
+from dimforge.operators.separation import separation
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
 from dimforge.sources.writers import VersionedTable, read_partition, write_checked, write_snapshot
@@ -22,6 +23,8 @@ FIRST_YEAR, LAST_YEAR = 1970, 2021
 SNAPSHOT_COLUMNS = ["actor", "actorid", "current_year", "films", "quality_class", "is_active"]
 SCD_COLUMNS = ["actor", "actorid", "quality_class", "is_active", "start_date", "end_date", "current_year"]
 TRACKED = ["quality_class", "is_active"]
+# Largest cast whose actors are paired; a film with more rows than this is taken for an error.
+MAX_CAST = 5_000
 
 
 def actor_year_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +192,20 @@ SELECT f.*, count(*) AS cast_size, count(*) FILTER (WHERE q = 'star') AS n_star,
        count(*) FILTER (WHERE q = 'average') AS n_average, count(*) FILTER (WHERE q = 'bad') AS n_bad, count(*) FILTER (WHERE q IS NULL) AS n_newcomers
 FROM k JOIN f USING (filmid) GROUP BY ALL
 """
+
+
+def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shared films separate each actor from the one with the most co-stars."""
+    found = separation(read_table(spark, data_dir, "actor_films"), "filmid", "actorid", MAX_CAST)
+    return found.select("actorid", F.col("n_linked").alias("n_costars"), F.col("centre").alias("centre_id"), "distance")
+
+
+SEPARATION_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT filmid, actorid FROM actor_films),
+l AS (SELECT DISTINCT a.actorid AS a, b.actorid AS b FROM c a JOIN c b ON a.filmid = b.filmid AND a.actorid <> b.actorid),
+n AS (SELECT actorid, count(b) AS n_costars FROM (SELECT DISTINCT actorid FROM c) LEFT JOIN l ON a = actorid GROUP BY actorid),
+z AS (SELECT actorid FROM n ORDER BY n_costars DESC, actorid LIMIT 1),
+w AS (SELECT actorid, 0 AS d FROM z UNION SELECT l.b, w.d + 1 FROM w JOIN l ON l.a = w.actorid WHERE w.d < 30)
+SELECT n.actorid, n.n_costars, (SELECT actorid FROM z) AS centre_id, CAST(min(w.d) AS INTEGER) AS distance
+FROM n LEFT JOIN w ON w.actorid = n.actorid GROUP BY n.actorid, n.n_costars
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dimforge.functions.tiers import CLASS_DEFAULT, SCORING_CUTS, grade, scoring_class
 from dimforge.operators.cumulative import (cumulate_backfill, cumulate_step, explode_history,
                                            first_last_ratio as _ratio)
+from dimforge.operators.nearest import nearest_rows
 from dimforge.operators.scd import mark_streaks, scd2_backfill, scd2_step
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
@@ -259,3 +260,30 @@ SELECT s.* EXCLUDE ({', '.join(ATTRS)}), {', '.join('a.' + x for x in ATTRS)}
 FROM ({SNAPSHOTS_SQL}) s JOIN (SELECT player_name, {', '.join(f'max({x}) AS {x}' for x in ATTRS)} FROM player_seasons GROUP BY player_name) a
   ON a.player_name = s.player_name
 """
+
+COMPARED = ["age", "pts", "reb", "ast"]
+
+
+def player_comparables(spark: SparkSession, data_dir: str, season: int = LAST_SEASON, keep: int = 5) -> DataFrame:
+    """For each player of ``season`` the most similar earlier seasons of other players, by age, points, rebounds and assists."""
+    usable = F.lit(True)
+    for c in COMPARED:
+        usable = usable & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) & (F.abs(F.col(c).cast("double")) < float("inf"))
+    rows = read_table(spark, data_dir, "player_seasons").distinct().where(usable).select("player_name", "season", *[F.col(c).cast("double").alias(c) for c in COMPARED])
+    spread = rows.agg(*[F.stddev_pop(c).alias(c) for c in COMPARED]).first()
+    varied = [c for c in COMPARED if spread[c]]
+    scaled = rows.select("player_name", "season", *[(F.col(c) / spread[c]).alias(c) for c in varied])
+    found = nearest_rows(scaled.where(F.col("season") == season), scaled.where(F.col("season") < season), varied, "player_name", "season", keep)
+    return found.select(F.col("name").alias("player_name"), "rank", F.col("found_name").alias("similar_player"), F.col("found_order").alias("similar_season"), "distance")
+
+
+COMPARABLES_SQL = f"""
+WITH r AS (SELECT DISTINCT player_name, season, CAST(age AS DOUBLE) AS age, CAST(pts AS DOUBLE) AS pts, CAST(reb AS DOUBLE) AS reb, CAST(ast AS DOUBLE) AS ast
+           FROM player_seasons WHERE age IS NOT NULL AND isfinite(pts) AND isfinite(reb) AND isfinite(ast)),
+s AS (SELECT stddev_pop(age) AS a, stddev_pop(pts) AS p, stddev_pop(reb) AS r, stddev_pop(ast) AS t FROM r),
+d AS (SELECT q.player_name, o.player_name AS similar_player, o.season AS similar_season,
+             round(sqrt(((q.age - o.age) / s.a) ** 2 + ((q.pts - o.pts) / s.p) ** 2 + ((q.reb - o.reb) / s.r) ** 2 + ((q.ast - o.ast) / s.t) ** 2), 9) AS distance
+      FROM r q JOIN r o ON q.season = {LAST_SEASON} AND o.season < {LAST_SEASON} AND o.player_name <> q.player_name CROSS JOIN s)
+SELECT player_name, CAST(row_number() OVER w AS INTEGER) AS rank, similar_player, similar_season, distance
+FROM d WINDOW w AS (PARTITION BY player_name ORDER BY distance, similar_player, similar_season) QUALIFY row_number() OVER w <= 5
+"""

@@ -107,7 +107,8 @@ VISIT_CASES = [
     (V.web_anonymous_attribution, V.ATTRIBUTION_SQL), (V.web_events_completeness, V.COMPLETENESS_SQL),
     (T.team_season_standings, T.STANDINGS_SQL), (T.fact_game_details_rollup, T.ROLLUP_SQL), (T.box_score_reconciliation, T.RECONCILIATION_SQL),
     (T.team_win_drivers, T.DRIVERS_SQL), (players.players_fixed_attributes_backfill, players.FIXED_ATTRIBUTES_SQL),
-    (actors.film_cast_standing, actors.CAST_STANDING_SQL),
+    (actors.film_cast_standing, actors.CAST_STANDING_SQL), (actors.actor_separation, actors.SEPARATION_SQL),
+    (players.player_comparables, players.COMPARABLES_SQL),
 ]
 
 
