@@ -93,7 +93,7 @@ def metric_array_stream(spark: SparkSession, source: str, folder: str,
     """
     landing = posixpath.join(folder, "landing")
     store = VersionedTable(spark, posixpath.join(folder, "long_array_metrics"), "month_start",
-                           ["user_id", "metric_name"], schema=W.USER_METRIC_SCHEMA)
+                           ["user_id", "metric_name"], schema=W.USER_METRIC_SCHEMA, keep=2)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = W.with_event_time(batch).where(F.col("event_date").between(W.FIRST_DAY, W.LAST_DAY)).select("user_id", "event_date")

@@ -42,3 +42,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself made in this run."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Put the marker of a finished write into a folder, as Spark does at the end of a write."""
+    fs, hpath = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs.create(hpath, True).close()

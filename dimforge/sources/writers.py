@@ -44,6 +44,7 @@ def write_snapshot(df: DataFrame, path: str, period_col: str, keys: Sequence[str
             if storage.exists(spark, target):
                 spark.read.schema(df.drop(period_col).schema).parquet(staged).write.mode("overwrite").parquet(target)
             else:
+                storage.mark_finished(spark, staged)
                 storage.rename(spark, staged, target)
     finally:
         storage.remove_own(spark, staging)

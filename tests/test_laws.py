@@ -272,6 +272,16 @@ def test_late_file_adds_to_its_day_and_reruns_change_nothing(spark, scratch):
         W.ingest(late, clean, quarantine)
 
 
+def test_a_step_can_follow_a_backfill(spark, scratch):
+    rows, table = P.player_rows(spark, SMALL), os.path.join(scratch, "players")
+    write_snapshot(P.player_snapshots(rows, through=2020), table, "current_season", P.KEYS)
+    P.load_players_season(spark, rows, table, 2021)
+    want = P.player_snapshots(rows, through=2021, last_only=True)
+    assert same_rows(spark.read.parquet(table).where("current_season = 2021").select(*want.columns), want)
+    with pytest.raises(UnfinishedPeriod):
+        P.load_players_season(spark, rows, table, 2023)
+
+
 def test_datelist_day_needs_the_day_before(spark, scratch):
     events, table = W.events_by_day(spark, SMALL, "user_id"), os.path.join(scratch, "users")
     kw = dict(active=W._known_users, keys=["user_id"], list_col="dates_active", newest_first=True)
