@@ -38,8 +38,8 @@ GENERALISE, REMOVE = 0.7, 0.9
 WORD = r"\p{L}{3,}"
 #: A word with a capital letter where no sentence begins, as names have.
 NAME = r"(?<=[^.!?:\s]\s)\p{Lu}\p{L}{2,}"
-#: Size of the filter that tells which words of a text may be revealing ones.
-FILTER_BYTES = 1 << 20
+#: Hashes that words are told apart by before they are moved.
+FILTER_PLACES = 1 << 20
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
@@ -127,13 +127,8 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     return joined.select("value", "word", F.when(content > 0, known * (1 - lost / content)).otherwise(0.0).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
 
 
-def _filter_of(words: DataFrame):
-    """A test that all of ``words`` (word) pass and few others, from a table of fixed size: only what passes is moved for the exact join."""
-    place = lambda word: F.pmod(F.xxhash64(word), F.lit(FILTER_BYTES)).cast("int")
-    held = bytearray(FILTER_BYTES)
-    for row in words.select(place(F.col("word")).alias("place")).distinct().collect():
-        held[row["place"]] = 1
-    return lambda word: F.substring(F.lit(held), place(word) + 1, F.lit(1)) == F.lit(bytearray(b"\x01"))
+def _place(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(FILTER_PLACES)).cast("int")
 
 
 def _any_of(words: Column) -> Column:
@@ -153,8 +148,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     # Written tables have a known size, so small ones are broadcast and the texts stay where they are.
     revealing = written(revealing_words(found).groupBy("word").agg(F.max("disclosure").alias("disclosure")), "revealing_words")
     strong = F.col("disclosure") >= REMOVE
-    distinct = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    held = found.select(F.col("doc_id").alias("_id"), F.explode(F.filter(distinct, _filter_of(revealing))).alias("word"))
+    held = found.select(F.col("doc_id").alias("_id"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))).alias("word"))
+    # Few words can be revealing ones.  A table of hashes that never exceeds its fixed size tells which, so only these are moved for the exact join.
+    places = revealing.select(_place(F.col("word")).alias("_place")).distinct()
+    held = held.join(F.broadcast(places), _place(F.col("word")) == F.col("_place"), "left_semi")
     words = written(held.join(revealing, "word").groupBy("_id").agg(
         F.collect_set(F.when(~strong, F.col("word"))).alias("_general"), F.collect_set(F.when(strong, F.col("word"))).alias("_removed")), "revealing_words_held")
     joined = found.join(words, found["doc_id"].eqNullSafe(words["_id"]), "left")

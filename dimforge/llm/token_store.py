@@ -18,16 +18,18 @@ import os
 import posixpath
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm import bpe
+from dimforge.llm.common import written
 from dimforge.llm.word_pieces import json_tokenizer, token_lengths
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
@@ -174,34 +176,45 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     dictionary = train_dictionary(docs, content, end_id, width)
     spark.createDataFrame([(bytearray(dictionary),)], "dictionary binary").write.parquet(posixpath.join(folder, "dictionary"))
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's ids, compressed alone."""
         compressor = _compressor(dictionary)
-        for group_id, doc_ids, texts in _documents(batches, end_id):
-            made, ids, frames, lengths, size = 0, [], [], [], 0
+        for _, doc_ids, texts in _documents(batches, end_id):
+            for at in range(0, len(doc_ids), 1000):
+                ids = list(islice(texts, 1000))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids[at:at + 1000], pa.int64()), pa.array([len(x) for x in ids], pa.int64()),
+                     pa.array([compressor.compress(x.astype(f"<u{width}").tobytes()) for x in ids], pa.binary())], ["doc_id", "n_ids", "frame"])
 
-            def row() -> pa.RecordBatch:
-                columns = [pa.array([(group_id << 10) + made], pa.int64()), pa.array([ids[0]], pa.int64()), pa.array([ids[-1]], pa.int64()),
-                           pa.array([sum(lengths)], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-                           pa.array([_shard(frames, lengths, dictionary, width)], pa.binary())]
-                return pa.RecordBatch.from_arrays(columns, ["shard_id", "first_id", "last_id", "n_ids", "doc_ids", "shard"])
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, made = TaskContext.get().partitionId(), 0
+        ids, found, lengths, size = [], [], [], 0
 
-            for doc_id, tokens in zip(doc_ids, texts):
+        def row() -> pa.RecordBatch:
+            columns = [pa.array([(task << 32) + made], pa.int64()), pa.array([ids[0]], pa.int64()), pa.array([ids[-1]], pa.int64()),
+                       pa.array([sum(lengths)], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
+                       pa.array([_shard(found, lengths, dictionary, width)], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["shard_id", "first_id", "last_id", "n_ids", "doc_ids", "shard"])
+
+        for batch in batches:
+            for doc_id, n, frame in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_ids", "frame"))):
                 ids.append(doc_id)
-                frames.append(compressor.compress(tokens.astype(f"<u{width}").tobytes()))
-                lengths.append(len(tokens))
-                size += len(frames[-1])
+                found.append(frame)
+                lengths.append(n)
+                size += len(frame)
                 if size >= SHARD_BYTES:
                     yield row()
-                    made, ids, frames, lengths, size = made + 1, [], [], [], 0
-            if ids:
-                yield row()
+                    made, ids, found, lengths, size = made + 1, [], [], [], 0
+        if ids:
+            yield row()
 
-    # Groups are numbered in the order of doc_id.  Their distinct words are encoded once for all groups, then each group's ids come back.
+    # Texts stay where they are.  Their distinct words are encoded once for all, and what is put in order is the compressed ids.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.withColumn("doc_id", F.col("doc_id").cast("long")).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    encoded = ordered.mapInArrow(lambda batches: bpe._grouped(batches, pa.int64(), parts), bpe.PACKED) \
-        .repartition(parts, "route").mapInArrow(lambda batches: _encoded(batches, content.value), bpe.PACKED)
-    encoded.repartition(parts, "group_id").sortWithinPartitions("group_id", "share") \
+    sent = docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(lambda batches: bpe._grouped(batches, pa.int64(), parts), bpe.PACKED)
+    encoded = sent.repartition(parts, "route").mapInArrow(lambda batches: _encoded(batches, content.value), bpe.PACKED)
+    compressed = written(encoded.repartition(parts, "group_id").sortWithinPartitions("group_id", "share")
+                         .mapInArrow(frames, "doc_id long, n_ids long, frame binary"), "token_frames")
+    compressed.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id") \
         .mapInArrow(shards, "shard_id long, first_id long, last_id long, n_ids long, doc_ids array<long>, shard binary") \
         .write.parquet(posixpath.join(folder, "shards"))
 
