@@ -7,8 +7,6 @@ A table of shards holds the documents in ascending order of doc_id.  A shard is
 
 A frame is the zstandard form of one document's ids as little-endian unsigned integers.  Beside it stand the
 first and last doc_id, for pruned look-ups, the doc_ids, and the number of ids.  The dictionary is a table of one row.
-
-Words repeat all over a corpus, so each distinct word is encoded once, by the exchange of words that the BPE encoder uses.
 """
 
 from __future__ import annotations
@@ -18,7 +16,8 @@ import os
 import posixpath
 import zlib
 from collections.abc import Iterator
-from itertools import groupby, islice
+from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -28,9 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm import bpe
-from dimforge.llm.common import written
-from dimforge.llm.word_pieces import json_tokenizer, token_lengths
+from dimforge.llm.word_pieces import json_tokenizer, pieces, token_lengths
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
 
@@ -41,14 +38,16 @@ SAMPLE_DOCS = 1000
 DICTIONARY_BYTES = 65_536
 #: Bytes of compressed ids after which a shard is closed.
 SHARD_BYTES = 4_000_000
-#: Words that are encoded in one call.
-JOINED_WORDS = 20_000
+#: Characters of text whose distinct words are encoded together, and words that go to the tokenizer in one call.
+GROUP_CHARS, JOINED_WORDS = 8_000_000, 20_000
+#: Encoded words that a worker remembers from task to task, at most, and how long they may be.
+KNOWN_WORDS, KNOWN_CHARS = 1_000_000, 32
 
 
-def encode_texts(texts: list[str | None], tokenizer_file: bytes, end_id: int) -> list[np.ndarray]:
-    """Token ids of each text and the end id."""
-    found = json_tokenizer(tokenizer_file).encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-    return [np.array([*e.ids, end_id], "<u4") for e in found]
+@lru_cache(maxsize=2)
+def _known_words(tokenizer_file: bytes) -> dict[str, bytes]:
+    """What a worker remembers of one vocabulary: words and their ids with a space before them."""
+    return {}
 
 
 def encode_words(words: list[bytes], tokenizer_file: bytes) -> list[bytes]:
@@ -74,54 +73,35 @@ def encode_words(words: list[bytes], tokenizer_file: bytes) -> list[bytes]:
     return [out[w] for w in words]
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: bytes) -> Iterator[pa.RecordBatch]:
-    """Packed words replaced by their numbers of ids and their ids; each distinct word of the task is encoded once."""
-    known: dict[bytes, bytes] = {}
+def encode_texts(texts: list[str | None], tokenizer_file: bytes, end_id: int) -> list[np.ndarray]:
+    """Token ids of each text and the end id.  Words repeat, so each is encoded when first met and then looked up."""
+    known, cut = _known_words(tokenizer_file), [pieces(text or "") for text in texts]
+    heads = encode_words([found[0].encode() for found in cut], tokenizer_file)
+    new = list(set().union(*cut) - known.keys())
+    known.update(zip(new, encode_words([b" " + word.encode() for word in new], tokenizer_file)))
+    end = np.array([end_id], "<u4").tobytes()
+    out = [np.frombuffer(b"".join([head, *map(known.__getitem__, islice(found, 1, None)), end]), "<u4") for head, found in zip(heads, cut)]
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    for word in new:
+        if len(word) > KNOWN_CHARS:
+            known.pop(word, None)
+    return out
+
+
+def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """doc_ids and texts of a task in groups of about ``GROUP_CHARS`` characters."""
+    ids, texts, chars = [], [], 0
     for batch in batches:
-        out = []
-        for share, packed in zip(batch.column("share").to_pylist(), batch.column("packed")):
-            packed = packed.as_py()
-            if share != bpe.PLACES:
-                words = bpe._unpack(packed, 1)[0].split(b"\xff")
-                new = [w for w in words if w not in known]
-                known.update(zip(new, encode_words(new, tokenizer_file)))
-                ids = [known[w] for w in words]
-                packed = bpe._pack(bpe._planes(np.array([len(x) // 4 for x in ids])), bpe._planes(np.frombuffer(b"".join(ids), "<u4")))
-            out.append(packed)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], batch.schema.names)
-
-
-def _documents(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[tuple[int, list, Iterator[np.ndarray]]]:
-    """For each group of documents its number, the doc_ids, and the ids of each document with the end id."""
-    rows = ((g, s, p.as_py()) for b in batches for g, s, p in zip(b.column("group_id").to_pylist(), b.column("share").to_pylist(), b.column("packed")))
-    for group_id, group in groupby(rows, key=lambda row: row[0]):
-        counts, ids = [], []
-        for _, share, packed in group:
-            if share != bpe.PLACES:
-                lengths, own = map(bpe._from_planes, bpe._unpack(packed, 2))
-                counts.append(lengths)
-                ids.append(own)
-                continue
-            id_file, lengths, numbers, shares = bpe._unpack(packed, 4)
-            order = np.argsort(bpe._from_planes(shares), kind="stable")
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            words, per_word, all_ids = place[bpe._from_planes(numbers)], np.concatenate(counts).astype(np.int64), np.concatenate(ids)
-            starts = np.cumsum(per_word) - per_word
-
-            def texts(lengths=np.frombuffer(lengths, "<i8").tolist(), words=words, per_word=per_word, starts=starts, all_ids=all_ids) -> Iterator[np.ndarray]:
-                at = 0
-                for n in lengths:
-                    line = words[at:at + n]
-                    at += n
-                    long = per_word[line]
-                    ends = np.cumsum(long)
-                    found = np.empty(int(ends[-1]) + 1, "<u4")
-                    found[:-1] = all_ids[np.repeat(starts[line] - ends + long, long) + np.arange(ends[-1])]
-                    found[-1] = end_id
-                    yield found
-
-            yield group_id, pa.ipc.open_stream(id_file).read_all().column(0).to_pylist(), texts()
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids.append(doc_id)
+            texts.append(text.as_py())
+            chars += len(texts[-1] or "")
+            if chars >= GROUP_CHARS:
+                yield ids, texts
+                ids, texts, chars = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -176,46 +156,31 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     dictionary = train_dictionary(docs, content, end_id, width)
     spark.createDataFrame([(bytearray(dictionary),)], "dictionary binary").write.parquet(posixpath.join(folder, "dictionary"))
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's ids, compressed alone."""
-        compressor = _compressor(dictionary)
-        for _, doc_ids, texts in _documents(batches, end_id):
-            for at in range(0, len(doc_ids), 1000):
-                ids = list(islice(texts, 1000))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids[at:at + 1000], pa.int64()), pa.array([len(x) for x in ids], pa.int64()),
-                     pa.array([compressor.compress(x.astype(f"<u{width}").tobytes()) for x in ids], pa.binary())], ["doc_id", "n_ids", "frame"])
-
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, made = TaskContext.get().partitionId(), 0
-        ids, found, lengths, size = [], [], [], 0
+        task, made, compressor = TaskContext.get().partitionId(), 0, _compressor(dictionary)
+        ids, frames, lengths, size = [], [], [], 0
 
         def row() -> pa.RecordBatch:
             columns = [pa.array([(task << 32) + made], pa.int64()), pa.array([ids[0]], pa.int64()), pa.array([ids[-1]], pa.int64()),
                        pa.array([sum(lengths)], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-                       pa.array([_shard(found, lengths, dictionary, width)], pa.binary())]
+                       pa.array([_shard(frames, lengths, dictionary, width)], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["shard_id", "first_id", "last_id", "n_ids", "doc_ids", "shard"])
 
-        for batch in batches:
-            for doc_id, n, frame in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_ids", "frame"))):
+        for doc_ids, texts in _text_groups(batches):
+            for doc_id, tokens in zip(doc_ids, encode_texts(texts, content.value, end_id)):
                 ids.append(doc_id)
-                found.append(frame)
-                lengths.append(n)
-                size += len(frame)
+                frames.append(compressor.compress(tokens.astype(f"<u{width}").tobytes()))
+                lengths.append(len(tokens))
+                size += len(frames[-1])
                 if size >= SHARD_BYTES:
                     yield row()
-                    made, ids, found, lengths, size = made + 1, [], [], [], 0
+                    made, ids, frames, lengths, size = made + 1, [], [], [], 0
         if ids:
             yield row()
 
-    # Texts stay where they are.  Their distinct words are encoded once for all, and what is put in order is the compressed ids.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(lambda batches: bpe._grouped(batches, pa.int64(), parts), bpe.PACKED)
-    encoded = sent.repartition(parts, "route").mapInArrow(lambda batches: _encoded(batches, content.value), bpe.PACKED)
-    compressed = written(encoded.repartition(parts, "group_id").sortWithinPartitions("group_id", "share")
-                         .mapInArrow(frames, "doc_id long, n_ids long, frame binary"), "token_frames")
-    compressed.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id") \
-        .mapInArrow(shards, "shard_id long, first_id long, last_id long, n_ids long, doc_ids array<long>, shard binary") \
+    ordered = docs.withColumn("doc_id", F.col("doc_id").cast("long")) \
+        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(shards, "shard_id long, first_id long, last_id long, n_ids long, doc_ids array<long>, shard binary") \
         .write.parquet(posixpath.join(folder, "shards"))
 
 
