@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Sequence
 
@@ -15,6 +16,9 @@ VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_COLUMNS = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type",
                 "properties"]
 
+#: Pairs of members that one task makes, at most about so many.
+PAIRS_PER_TASK = 1_000_000
+
 
 class GroupTooLarge(ValueError):
     """Raised instead of truncating when a group would emit too many pairs."""
@@ -66,12 +70,17 @@ def cooccurrence_edges(df: DataFrame, *, group: str, member: str, side: str, mea
     df.select(group, member, side, measure).write.parquet(path)
     rows = df.sparkSession.read.parquet(path)
     check_group_sizes(rows, group, max_group_rows)
-    a, b = rows.alias("a"), rows.alias("b")
-    pairs = a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col(f"a.{member}") > F.col(f"b.{member}")))
-    etype = F.when(F.col(f"a.{side}") == F.col(f"b.{side}"), F.lit(same)).otherwise(F.lit(other))
-    return (pairs.select(F.col(f"a.{member}").alias("subject"), F.col(f"b.{member}").alias("object"),
-                         etype.alias("edge_type"), F.col(f"a.{group}").alias("_group"),
-                         F.col(f"a.{measure}").alias("_sm"), F.col(f"b.{measure}").alias("_om"))
-            .groupBy("subject", "object", "edge_type")
-            .agg(F.count_distinct("_group").alias("num_groups"), F.sum("_sm").cast("long").alias("subject_sum"),
-                 F.sum("_om").cast("long").alias("object_sum")))
+    sizes = rows.groupBy(group).count()
+    n_pairs = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    # Rows are few beside their pairs, so the tasks are dealt by pairs.
+    dealt = rows.repartition(max(1, math.ceil(n_pairs / PAIRS_PER_TASK)), group)
+    pairs = dealt.alias("a").join(dealt.alias("b"), group).where(F.col(f"a.{member}") > F.col(f"b.{member}"))
+    same_side = F.coalesce(F.col(f"a.{side}") == F.col(f"b.{side}"), F.lit(False))
+    # A pair counts once for its group.  All of a group is in one task, so this moves nothing.
+    once = (pairs.groupBy(group, F.col(f"a.{member}").alias("subject"), F.col(f"b.{member}").alias("object"), same_side.alias("_same"))
+            .agg(F.sum(f"a.{measure}").alias("_sm"), F.sum(f"b.{measure}").alias("_om")))
+    return (once.groupBy("subject", "object", "_same")
+            .agg(F.count(F.lit(1)).alias("num_groups"), F.sum("_sm").cast("long").alias("subject_sum"),
+                 F.sum("_om").cast("long").alias("object_sum"))
+            .select("subject", "object", F.when(F.col("_same"), F.lit(same)).otherwise(F.lit(other)).alias("edge_type"),
+                    "num_groups", "subject_sum", "object_sum"))

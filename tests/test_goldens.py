@@ -16,6 +16,7 @@ from dimforge.operators import activity as A
 from dimforge.operators import information as I
 from dimforge.operators import tree as Tr
 from dimforge.operators.cumulative import first_last_ratio
+from dimforge.operators import graph
 from dimforge.operators.graph import GroupTooLarge, cooccurrence_edges
 from dimforge.operators.quality import decode_enum, encode_enum, strict_enum
 from dimforge.operators.scd import scd2_backfill, scd2_step
@@ -216,3 +217,13 @@ def test_enum_round_trip_and_strict_mode(spark):
     assert [r["s"] for r in known.select(strict_enum("label", members).alias("s")).collect()] == ["good", None]
     with pytest.raises(Exception, match="outside the domain: odd"):
         df.select(strict_enum("label", members)).collect()
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    """Few rows make many pairs, so no task may get them all."""
+    rows = spark.range(400).selectExpr("id div 20 as g", "id % 20 as p", "id % 2 as t", "1 as pts")
+    want = {(a, b, "same" if a % 2 == b % 2 else "other", 20, 20, 20) for a in range(20) for b in range(a)}
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 380)
+    e = cooccurrence_edges(rows, group="g", member="p", side="t", measure="pts", same="same", other="other")
+    assert {tuple(r) for r in e.collect()} == want
+    assert "RepartitionByExpression [g" in (plan := e._jdf.queryExecution().optimizedPlan().toString()) and "], 10" in plan
