@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from dimforge.operators.quality import KeyViolation
 from dimforge.sources import storage
 
+#: Keys that one task checks, about.
+KEYS_PER_TASK = 1_000_000
+
 
 class UnfinishedPeriod(RuntimeError):
     """Raised instead of treating a period whose write never ended as if it held no rows."""
@@ -69,13 +72,18 @@ def read_partition(spark: SparkSession, path: str, period_col: str, value, schem
 def check_keys(spark: SparkSession, path: str, keys: Sequence[str], what: str) -> None:
     """Fail when the written table at ``path`` has a NULL or repeated key.
 
-    Reads back only the key columns, so the check never recomputes the job.
+    Reads back only the key columns, so the check never recomputes the job.  Good keys don't repeat, so many of them are
+    dealt out before they are grouped; a task would hold all keys that it reads otherwise.
     """
     keys = list(keys)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    bad = (spark.read.parquet(path).select(*keys).groupBy(*keys).count()
+    rows = spark.read.parquet(path).select(*keys)
+    tasks = -(-rows.count() // KEYS_PER_TASK)
+    if tasks > 1:
+        rows = rows.repartition(tasks, *keys)
+    bad = (rows.groupBy(*keys).count()
            .where((F.col("count") > 1) | any_null).limit(1).collect())
     if bad:
         raise KeyViolation(f"{what}: key {keys} is NULL or repeated, e.g. {bad[0].asDict()}")

@@ -18,10 +18,11 @@ from dimforge.operators import tree as Tr
 from dimforge.operators.cumulative import first_last_ratio
 from dimforge.operators import graph
 from dimforge.operators.graph import GroupTooLarge, cooccurrence_edges
-from dimforge.operators.quality import decode_enum, encode_enum, strict_enum
+from dimforge.operators.quality import KeyViolation, decode_enum, encode_enum, strict_enum
 from dimforge.operators.scd import scd2_backfill, scd2_step
 from dimforge.plans import players as P
 from dimforge.plans.streams import two_decimals
+from dimforge.sources import writers
 
 D = dt.date
 
@@ -227,3 +228,12 @@ def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     e = cooccurrence_edges(rows, group="g", member="p", side="t", measure="pts", same="same", other="other")
     assert {tuple(r) for r in e.collect()} == want
     assert "RepartitionByExpression [g" in (plan := e._jdf.queryExecution().optimizedPlan().toString()) and "], 10" in plan
+
+
+def test_keys_are_checked_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "KEYS_PER_TASK", 10)
+    spark.range(100).withColumn("k", F.col("id").cast("string")).write.parquet(f"{scratch}/good")
+    writers.check_keys(spark, f"{scratch}/good", ["k"], "good")
+    spark.range(100).selectExpr("cast(if(id = 99, 5, id) as string) as k").write.parquet(f"{scratch}/bad")
+    with pytest.raises(KeyViolation):
+        writers.check_keys(spark, f"{scratch}/bad", ["k"], "bad")
