@@ -30,7 +30,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         return spark.read.schema(df.schema).parquet(path)
 
     every = nodes.select(F.col(nodes.columns[0]).alias("node"))
-    both = edges.select("a", "b", "weight").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
+    # Several steps read the edges; what made them may be large, and it runs once.
+    edges = stored(edges.select("a", "b", "weight"), "edges")
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
     totals = both.groupBy(F.col("a").alias("node")).agg(F.sum("weight").cast("double").alias("total"))
     links = stored(both.join(totals, F.col("a") == F.col("node")).select("node", F.col("b").alias("to"), (F.col("weight") / F.col("total")).alias("share")), "links")
     n, linked = every.count(), totals.count()

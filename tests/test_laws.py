@@ -212,6 +212,18 @@ def test_pagerank_equals_the_solved_equations(spark, edges):
     assert np.allclose([got[i] for i in range(n)], want, rtol=0.01, atol=0) and math.isclose(sum(got.values()), 1, rel_tol=0.01)
 
 
+def test_pagerank_makes_its_edges_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def weight(_):
+        made.add(1)
+        return 1
+
+    edges = spark.range(1, 10).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"), F.udf(weight, "long").asNondeterministic()("id").alias("weight"))
+    assert pagerank(spark.range(10), edges).count() == 10
+    assert made.value == 9
+
+
 def test_plans_keep_visits_native(spark):
     for job in (V.web_sessions, V.web_anonymous_attribution, V.web_checkout_funnel):
         plan = job(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
