@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.bitmask import _bit
 from dimforge.operators.quality import one_row_per_key
+from dimforge.session import work_root
+
+#: Snapshot rows that one task of a backfill makes, about.
+SNAPSHOTS_PER_TASK = 2_000_000
 
 
 def datelist_step(prev: DataFrame | None, active: DataFrame, *, keys: Sequence[str], day: str,
@@ -216,29 +220,32 @@ def datelist_backfill(active_days: DataFrame, *, keys: Sequence[str], day_col: s
                       since: str | None = None) -> DataFrame:
     """Every daily date-list snapshot up to ``through`` in one plan.
 
-    Each key's spine runs from its first active day to ``through``; a running
-    ``collect_list`` over the key's window (bounded by the calendar span) gives the
-    days so far.  Equals applying ``datelist_step`` day by day.  With ``since``, only snapshots from that
-    day on are built; they grow from ``prev``, the snapshot of the day before, if there is one.
+    Each key's days are listed once, and each of its snapshots is the part of the list up to that day.  The keys are dealt
+    out by the number of their snapshots, so that a task holds no more of them in larger tables.  Equals applying
+    ``datelist_step`` day by day.  With ``since``, only snapshots from that day on are built; they grow from ``prev``, the
+    snapshot of the day before, if there is one.
     """
-    from pyspark.sql import Window
-
     keys = list(keys)
+    work_root(active_days.sparkSession)  # the checkpoint below needs the shared folder
     end = F.to_date(F.lit(through))
-    days = active_days.where(F.col(day_col) <= end).select(*keys, F.col(day_col).alias(snapshot_col)).distinct()
+    days = active_days.where(F.col(day_col) <= end).select(*keys, F.col(day_col).alias("_day")).distinct()
     if since is not None:
-        days = days.where(F.col(snapshot_col) >= F.to_date(F.lit(since)))
-    carried = F.array().cast("array<date>")
-    firsts = days.groupBy(*keys).agg(F.min(snapshot_col).alias("_first"))
+        days = days.where(F.col("_day") >= F.to_date(F.lit(since)))
+    none, first = F.array().cast("array<date>"), F.get("_days", F.lit(0))
+    lists = datelists(days, keys=keys, day_col="_day", list_col="_days", newest_first=False)
     if prev is not None:
-        firsts = prev.select(*keys, F.col(list_col).alias("_carried")).join(firsts, keys, "full").select(
-            *keys, F.when(F.col("_carried").isNotNull(), F.to_date(F.lit(since))).otherwise(F.col("_first")).alias("_first"),
-            F.coalesce("_carried", carried).alias("_carried"))
+        lists = prev.select(*keys, F.col(list_col).alias("_carried")).join(lists, keys, "full")
+        first = F.when(F.col("_carried").isNotNull(), F.to_date(F.lit(since))).otherwise(first)
     else:
-        firsts = firsts.withColumn("_carried", carried)
-    grid = firsts.select(*keys, "_carried", F.explode(F.sequence("_first", end)).alias(snapshot_col))
-    marked = grid.join(days.withColumn("_active", F.lit(True)), keys + [snapshot_col], "left")
-    w = Window.partitionBy(*keys).orderBy(snapshot_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = F.collect_list(F.when(F.col("_active").isNotNull(), F.col(snapshot_col))).over(w)
-    ordered = F.concat(F.reverse(so_far), "_carried") if newest_first else F.concat("_carried", so_far)
-    return marked.select(*keys, snapshot_col, ordered.alias(list_col))
+        lists = lists.withColumn("_carried", none)
+    lists = lists.select(*keys, first.alias("_first"), F.coalesce("_days", none).alias("_days"), F.coalesce("_carried", none).alias("_carried")).checkpoint()
+    tasks = -(-(lists.agg(F.sum(F.datediff(end, "_first") + 1)).first()[0] or 0) // SNAPSHOTS_PER_TASK)
+    if tasks > lists.rdd.getNumPartitions():
+        lists = lists.repartition(tasks, *keys)
+    # A list stays the same until the key's next active day, so it is put together once for all snapshots until then.
+    runs = lists.withColumn("_starts", F.array_union(F.array("_first"), "_days")).select("*", F.posexplode("_starts").alias("_i", "_from"))
+    so_far = F.slice("_days", F.lit(1), F.col("_i") + 1 + F.size("_days") - F.size("_starts"))
+    grown = F.concat(F.reverse(so_far), "_carried") if newest_first else F.concat("_carried", so_far)
+    until = F.coalesce(F.date_sub(F.get("_starts", F.col("_i") + 1), 1), end)
+    return runs.select(*keys, "_from", until.alias("_until"), grown.alias(list_col)).select(
+        *keys, F.explode(F.sequence("_from", "_until")).alias(snapshot_col), list_col)

@@ -387,3 +387,20 @@ def test_array_sums_refuse_longer_arrays(spark):
     assert A.sum_arrays(arrays, ["g"], "a").collect()[0]["summed_array"] == [11, 22, 30]
     with pytest.raises(Exception, match="more than 2 elements"):
         A.sum_arrays(arrays, ["g"], "a", max_len=2).collect()
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_datelist_backfill_deals_out_snapshots_and_equals_the_steps(spark, monkeypatch, newest_first):
+    monkeypatch.setattr(A, "SNAPSHOTS_PER_TASK", 20)
+    days = spark.range(40).selectExpr("cast(id % 23 as string) as who", "date_add(date'2023-01-01', cast(id * 7 % 12 as int)) as day")
+    kw = dict(keys=["who"], list_col="days", newest_first=newest_first)
+    snap, steps = None, []
+    for day in W.days_between("2023-01-01", "2023-01-12"):
+        snap = A.datelist_step(snap, days.where(F.col("day") == day), day=day, **kw).localCheckpoint()
+        steps.append(snap)
+    rows = lambda *parts: sorted(str(row) for part in parts for row in part.select("who", "snapshot_date", "days").collect())
+    whole = A.datelist_backfill(days, day_col="day", through="2023-01-12", **kw)
+    assert whole.rdd.getNumPartitions() >= whole.count() / 20
+    assert rows(whole) == rows(*steps)
+    later = A.datelist_backfill(days, day_col="day", through="2023-01-12", prev=steps[4], since="2023-01-06", **kw)
+    assert rows(later) == rows(*steps[5:])
