@@ -66,6 +66,13 @@ def calendar_mask_agg(active_days: DataFrame, *, keys: Sequence[str], day_col: s
             .agg(F.bit_or(_bit(F.dayofmonth(day_col) - 1)).alias("datelist_int")))
 
 
+def calendar_mask_days(masks: DataFrame, *, keys: Sequence[str], day_col: str) -> DataFrame:
+    """The distinct keys and active days of ``calendar_mask_agg``; masks of one key and month are put together."""
+    month = masks.groupBy(*keys, "month_start").agg(F.bit_or("datelist_int").alias("_mask"))
+    days = F.filter(F.sequence("month_start", F.last_day("month_start")), lambda day: F.col("_mask").bitwiseAND(_bit(F.dayofmonth(day) - 1)) != 0)
+    return month.select(*keys, F.explode(days).alias(day_col))
+
+
 def metric_array_step(prev: DataFrame | None, today: DataFrame, *, keys: Sequence[str], day: str,
                       metrics: dict[str, str]) -> DataFrame:
     """Upsert one day into monthly arrays: slot ``dayofmonth - 1`` gets the day's value.

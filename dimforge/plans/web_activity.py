@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ from dimforge.operators import activity as A
 from dimforge.session import run_folder
 from dimforge.sources import storage
 from dimforge.sources.tables import SCHEMAS, read_table
-from dimforge.sources.writers import VersionedTable, read_partition, write_snapshot
+from dimforge.sources.writers import Buckets, VersionedTable, read_buckets, read_partition, write_parquet, write_snapshot
 
 FIRST_DAY, LAST_DAY = "2023-01-01", "2023-03-31"
 CLEAN_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_ts", "event_date", "received_at"]
 RAW_COLUMNS = [f.name for f in SCHEMAS["web_events"].fields]
+#: Events whose keys one bucket of a daily load takes, about.
+EVENTS_PER_BUCKET = 5_000_000
 
 
 def days_between(first: str, last: str) -> list[str]:
@@ -85,17 +88,42 @@ def events_by_day(spark: SparkSession, data_dir: str, *columns: str) -> str:
     return path
 
 
+class DealtDays(NamedTuple):
+    """Rows by event day whose keys lie in the same ``buckets`` on all days, so that a day joins the state before it file by file."""
+
+    path: str
+    schema: T.StructType
+    buckets: Buckets
+
+
+def deal_by_day(spark: SparkSession, data_dir: str, rows: DataFrame, keys: list[str],
+                unfold: Callable[[DataFrame], DataFrame] = lambda dealt: dealt) -> DealtDays:
+    """Write ``rows``, made from web_events with few rows per key and day, for loads that step through the days.
+
+    ``unfold`` makes the rows per ``event_date``, where it is not a column yet, from rows that lie together by ``keys``.
+    """
+    events = read_table(spark, data_dir, "web_events").count()
+    buckets = Buckets(max(spark.sparkContext.defaultParallelism, -(-events // EVENTS_PER_BUCKET)), tuple(keys))
+    path = posixpath.join(run_folder(spark, "keys_by_day"), "keys")
+    by_day = unfold(rows.repartition(buckets.count, *keys))
+    write_parquet(by_day, path, ["event_date"], buckets)
+    return DealtDays(path, by_day.drop("event_date").schema, buckets)
+
+
 CLEAN_SCHEMA = T.StructType([f for f in SCHEMAS["web_events"].fields if f.name != "event_time"]
                             + [T.StructField("event_ts", T.TimestampNTZType())])
 
 
-def read_day(spark: SparkSession, clean_path: str, day: str) -> DataFrame:
+def read_day(spark: SparkSession, clean: str | DealtDays, day: str) -> DataFrame:
     """One event day from a table partitioned by event day, reading only that day's folder.  Columns it lacks are NULL."""
-    path = posixpath.join(clean_path, f"event_date={day}")
-    if storage.exists(spark, path):
-        rows = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    dealt = isinstance(clean, DealtDays)
+    path = posixpath.join(clean.path if dealt else clean, f"event_date={day}")
+    if not storage.exists(spark, path):
+        rows = spark.createDataFrame([], clean.schema if dealt else CLEAN_SCHEMA)
+    elif dealt:
+        rows = read_buckets(spark, path, clean.schema, clean.buckets)
     else:
-        rows = spark.createDataFrame([], CLEAN_SCHEMA)
+        rows = spark.read.schema(CLEAN_SCHEMA).parquet(path)
     return rows.withColumn("event_date", F.to_date(F.lit(day)))
 
 
@@ -132,7 +160,7 @@ def period_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- daily date lists -------------------------------------------------------
 
-def load_datelists(spark: SparkSession, clean_path: str, table: str, *, active: Callable[[DataFrame], DataFrame],
+def load_datelists(spark: SparkSession, clean: str | DealtDays, table: str, *, active: Callable[[DataFrame], DataFrame],
                    keys: list[str], list_col: str, newest_first: bool, first: str = FIRST_DAY,
                    last: str = LAST_DAY, days: list[str] | None = None) -> None:
     """Day-by-day load of a cumulative date-list table partitioned by snapshot day.
@@ -140,14 +168,20 @@ def load_datelists(spark: SparkSession, clean_path: str, table: str, *, active:
     Each day reads only the previous day's partition and that day's events, and
     overwrites only its own partition, so a day can be rerun alone.  Only the day ``first`` starts
     without a previous one; any other day fails while the day before it is missing or unfinished.
+    Over ``DealtDays`` the snapshots are kept in the same buckets, and a day needs no exchange of the state.
     """
-    schema = None
+    buckets = clean.buckets if isinstance(clean, DealtDays) else None
+    schema, in_buckets = None, set()
     for day in days or days_between(first, last):
-        prev = None if day == first else read_partition(spark, table, "snapshot_date", _prev_day(day), schema)
-        today = active(read_day(spark, clean_path, day))
+        before = _prev_day(day)
+        prev = None if day == first else read_partition(spark, table, "snapshot_date", before, schema, buckets if before in in_buckets else None)
+        today = active(read_day(spark, clean, day))
         snap = A.datelist_step(prev, today, keys=keys, day=day, list_col=list_col, newest_first=newest_first)
         schema = snap.schema
-        write_snapshot(snap, table, "snapshot_date", keys, day, keys_checked=True)
+        if write_snapshot(snap, table, "snapshot_date", keys, day, keys_checked=True, buckets=buckets):
+            in_buckets.add(day)
+        else:
+            in_buckets.discard(day)
 
 
 def _known_users(events: DataFrame) -> DataFrame:
@@ -165,32 +199,30 @@ def device_browsers(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("browser_type").isNotNull()).distinct())
 
 
-def _user_browsers(devices: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def active(day_events: DataFrame) -> DataFrame:
-        # Collapse events to distinct (user, device) before the join: a hot user costs one row.
-        pairs = day_events.where(F.col("user_id").isNotNull()).select("user_id", "device_id").distinct()
-        return (pairs.join(devices, "device_id", "inner")
-                .select(F.col("user_id").cast("string").alias("user_id"), "browser_type").distinct())
-    return active
+def _mask_days(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda masks: A.calendar_mask_days(masks, keys=keys, day_col="event_date")
 
 
 def users_datelist_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """users_cumulated: per user and snapshot day, the active days so far, newest first."""
-    clean = events_by_day(spark, data_dir, "user_id")
+    known = parsed_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    masks = A.calendar_mask_agg(known, keys=["user_id"], day_col="event_date").withColumn("user_id", F.col("user_id").cast("string"))
+    days = deal_by_day(spark, data_dir, masks, ["user_id"], unfold=_mask_days("user_id"))
     table = posixpath.join(run_folder(spark, "users_cumulated"), "users_cumulated")
-    load_datelists(spark, clean, table, active=_known_users, keys=["user_id"], list_col="dates_active",
-                   newest_first=True)
+    load_datelists(spark, days, table, active=lambda rows: rows, keys=["user_id"], list_col="dates_active", newest_first=True)
     return spark.read.parquet(table).select("user_id", "snapshot_date", "dates_active")
 
 
 def user_devices_datelist_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """user_devices_cumulated: per user and browser type, the active days, oldest first."""
-    clean = events_by_day(spark, data_dir, "user_id", "device_id")
-    folder = run_folder(spark, "user_devices_cumulated")
-    table, browsers = posixpath.join(folder, "user_devices_cumulated"), posixpath.join(folder, "device_browsers")
-    device_browsers(spark, data_dir).write.parquet(browsers)
-    load_datelists(spark, clean, table, active=_user_browsers(spark.read.parquet(browsers)),
-                   keys=["user_id", "browser_type"], list_col="active_days", newest_first=False)
+    keys = ["user_id", "browser_type"]
+    # The devices are looked up once for all days, which travel as one mask per month until then.
+    known = parsed_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
+    masks = A.calendar_mask_agg(known, keys=["user_id", "device_id"], day_col="event_date") \
+        .join(device_browsers(spark, data_dir), "device_id").withColumn("user_id", F.col("user_id").cast("string"))
+    days = deal_by_day(spark, data_dir, masks, keys, unfold=_mask_days(*keys))
+    table = posixpath.join(run_folder(spark, "user_devices_cumulated"), "user_devices_cumulated")
+    load_datelists(spark, days, table, active=lambda rows: rows, keys=keys, list_col="active_days", newest_first=False)
     return spark.read.parquet(table).select("user_id", "browser_type", "snapshot_date", "active_days")
 
 

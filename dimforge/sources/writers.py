@@ -9,9 +9,11 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.operators.quality import KeyViolation
 from dimforge.sources import storage
@@ -24,31 +26,72 @@ class UnfinishedPeriod(RuntimeError):
     """Raised instead of treating a period whose write never ended as if it held no rows."""
 
 
-def write_snapshot(df: DataFrame, path: str, period_col: str, keys: Sequence[str], period=None, keys_checked: bool = False) -> None:
+class Buckets(NamedTuple):
+    """How rows are dealt out to files: into ``count`` buckets by the hash of ``keys``.
+
+    Folders written with equal buckets are joined and grouped by these keys file by file, without an exchange.
+    """
+
+    count: int
+    keys: tuple[str, ...]
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), buckets: Buckets | None = None) -> None:
+    """Write ``df`` to a new folder, in ``buckets`` if they are given."""
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    if buckets is None:
+        writer.parquet(path)
+        return
+    # Spark writes buckets for tables only.  Dropping this one leaves its files, because they have a path of their own.
+    name = f"dimforge_written_{uuid.uuid4().hex}"
+    try:
+        writer.bucketBy(buckets.count, *buckets.keys).format("parquet").option("path", path).saveAsTable(name)
+    finally:
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: Buckets) -> DataFrame:
+    """A folder of rows that ``write_parquet`` wrote in the same ``buckets``."""
+    name = f"dimforge_read_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(f'`{k}`' for k in buckets.keys)}) "
+              f"INTO {buckets.count} BUCKETS LOCATION '{place}'")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def write_snapshot(df: DataFrame, path: str, period_col: str, keys: Sequence[str], period=None, keys_checked: bool = False,
+                   buckets: Buckets | None = None) -> bool:
     """Add (or replace) periods in a period-partitioned table, refusing NULL and repeated keys.
 
     The rows are staged, checked and then renamed into place, so a new period is written once and appears whole.
     A period that exists is overwritten from the staged rows.  Given a ``period``, exactly that one is replaced, also by
     no rows at all; otherwise the periods present in ``df`` are.  All other periods stay as they are.
-    ``keys_checked`` says that the plan of ``df`` itself fails on a bad key, as the cumulative steps do.
+    ``keys_checked`` says that the plan of ``df`` itself fails on a bad key, as the cumulative steps do.  New periods are written in
+    ``buckets``, if given; returns whether all periods were new.
     """
-    spark = df.sparkSession
+    spark, all_new = df.sparkSession, True
     parent, name = posixpath.split(path.rstrip("/"))
     staging = posixpath.join(parent, f"staging-{name}-{uuid.uuid4().hex}")
     try:
         if period is None:
-            df.write.partitionBy(period_col).parquet(staging)
+            write_parquet(df, staging, [period_col], buckets)
         else:
-            df.drop(period_col).write.parquet(posixpath.join(staging, f"{period_col}={period}"))
+            write_parquet(df.drop(period_col), posixpath.join(staging, f"{period_col}={period}"), buckets=buckets)
         if not keys_checked:
             check_keys(spark, staging, [*keys, period_col], name)
         for part in storage.list_subdirs(spark, staging):
             staged, target = posixpath.join(staging, part), posixpath.join(path, part)
             if storage.exists(spark, target):
                 spark.read.schema(df.drop(period_col).schema).parquet(staged).write.mode("overwrite").parquet(target)
+                all_new = False
             else:
                 storage.mark_finished(spark, staged)
                 storage.rename(spark, staged, target)
+        return all_new
     finally:
         storage.remove_own(spark, staging)
 
@@ -58,11 +101,17 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, posixpath.join(path, "_SUCCESS"))
 
 
-def read_partition(spark: SparkSession, path: str, period_col: str, value, schema=None) -> DataFrame:
-    """One period of a table written period by period, with the period column restored; it must be finished."""
+def read_partition(spark: SparkSession, path: str, period_col: str, value, schema=None, buckets: Buckets | None = None) -> DataFrame:
+    """One period of a table written period by period, with the period column restored; it must be finished.
+
+    A period written in ``buckets`` can be read in them, given its ``schema``.
+    """
     part = posixpath.join(path, f"{period_col}={value}")
     if not is_finished(spark, part):
         raise UnfinishedPeriod(f"{posixpath.basename(path)} has no finished {period_col} {value}; load that period first")
+    if buckets is not None:
+        rows = T.StructType([f for f in schema.fields if f.name != period_col])
+        return read_buckets(spark, part, rows, buckets).withColumn(period_col, F.lit(value).cast(schema[period_col].dataType))
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
@@ -90,16 +139,13 @@ def check_keys(spark: SparkSession, path: str, keys: Sequence[str], what: str) -
 
 
 def write_checked(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
-                  what: str = "table") -> None:
+                  what: str = "table", buckets: Buckets | None = None) -> None:
     """Write to a staging folder, refuse it on a bad key, then move it to ``path``.  Without ``keys`` nothing is checked."""
     spark = df.sparkSession
     parent, name = posixpath.split(path.rstrip("/"))
     staging = posixpath.join(parent, f"staging-{name}-{uuid.uuid4().hex}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(staging)
+        write_parquet(df, staging, partition_by, buckets)
         if keys:
             check_keys(spark, staging, keys, what)
         storage.rename(spark, staging, path)
@@ -116,12 +162,16 @@ class VersionedTable:
     folder is ever overwritten while it may be read.  One writer at a time.  A version is
     staged, its ``keys`` are checked, and only then it gets its name; a folder whose write
     never finished does not count as a version.  With ``keep``, publishing removes versions that this object published
-    itself and that so many newer ones have replaced, so that a long series of steps does not fill the disk.
+    itself and that so many newer ones have replaced, so that a long series of steps does not fill the disk.  With ``buckets``,
+    versions are written in them, and ``current`` reads those that this object published in them too.
     """
 
-    def __init__(self, spark: SparkSession, root: str, part_col: str, keys: Sequence[str], schema=None, keep: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, part_col: str, keys: Sequence[str], schema=None, keep: int | None = None,
+                 buckets: Buckets | None = None):
         self.spark, self.root, self.part_col, self.keys, self.schema, self.keep = spark, root, part_col, keys, schema, keep
+        self.buckets = buckets
         self._own: dict[str, list[str]] = {}
+        self._in_buckets: dict[str, T.StructType] = {}
 
     def _part_dir(self, value) -> str:
         return posixpath.join(self.root, f"{self.part_col}={value}")
@@ -136,10 +186,13 @@ class VersionedTable:
         vs = self.versions(value)
         if not vs:
             return None
+        path = posixpath.join(self._part_dir(value), f"v={vs[-1]}")
+        if path in self._in_buckets:
+            return read_buckets(self.spark, path, self._in_buckets[path], self.buckets)
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(posixpath.join(self._part_dir(value), f"v={vs[-1]}"))
+        return reader.parquet(path)
 
     def publish(self, df: DataFrame, value, keys_checked: bool = False) -> int:
         """Write ``df`` (without the part column) as the next version of part ``value``.
@@ -148,7 +201,9 @@ class VersionedTable:
         """
         n = max(self._folders(value), default=0) + 1
         path = posixpath.join(self._part_dir(value), f"v={n}")
-        write_checked(df, path, () if keys_checked else self.keys, what=posixpath.basename(self.root))
+        write_checked(df, path, () if keys_checked else self.keys, what=posixpath.basename(self.root), buckets=self.buckets)
+        if self.buckets is not None:
+            self._in_buckets[path] = df.schema
         own = self._own.setdefault(str(value), [])
         own.append(path)
         if self.keep:

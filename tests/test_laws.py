@@ -404,3 +404,31 @@ def test_datelist_backfill_deals_out_snapshots_and_equals_the_steps(spark, monke
     assert rows(whole) == rows(*steps)
     later = A.datelist_backfill(days, day_col="day", through="2023-01-12", prev=steps[4], since="2023-01-06", **kw)
     assert rows(later) == rows(*steps[5:])
+
+
+def _write_visits(spark, folder: str) -> None:
+    """Made-up events of three days and their devices, one of which has two browsers."""
+    visits = [(1, 10, "a", "2023-01-01 09:00:00"), (1, 10, "b", "2023-01-03 09:00:00"), (2, 11, "a", "2023-01-02T08:00:00Z"), (2, 11, "a", "2023-01-02 08:00:00"),
+              (3, 12, "c", "2023-01-03 07:00:00"), (None, 10, "a", "2023-01-02 10:00:00"), (4, 13, "a", "no time")]
+    rows = [("/", None, Decimal(u) if u else None, Decimal(d), host, at, datetime(2023, 1, 4)) for u, d, host, at in visits]
+    spark.createDataFrame(rows, SCHEMAS["web_events"]).write.parquet(os.path.join(folder, "web_events.parquet"))
+    devices = [(Decimal(d), browser, None, None, None) for d, browser in [(10, "X"), (10, "X"), (10, "Y"), (11, "X"), (12, None)]]
+    spark.createDataFrame(devices, SCHEMAS["devices"]).write.parquet(os.path.join(folder, "devices.parquet"))
+
+
+def test_daily_datelists_join_the_state_without_an_exchange(spark, scratch, monkeypatch):
+    _write_visits(spark, scratch)
+    plans, write, load = [], W.write_snapshot, W.load_datelists
+    monkeypatch.setattr(W, "write_snapshot", lambda df, *a, **kw: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *a, **kw))[1])
+
+    def three_days(spark, days, table, **kw):
+        load(spark, days, table, last="2023-01-03", **kw)
+        load(spark, days, table, days=["2023-01-02", "2023-01-03"], **kw)
+
+    monkeypatch.setattr(W, "load_datelists", three_days)
+    found = W.user_devices_datelist_load(spark, scratch).collect()
+    assert all("Join" in plan and "Exchange" not in plan for plan in plans[1:3])
+    assert sorted((r.user_id, r.browser_type, r.snapshot_date.day, [d.day for d in r.active_days]) for r in found) == [
+        ("1", "X", 1, [1]), ("1", "X", 2, [1]), ("1", "X", 3, [1, 3]), ("1", "Y", 1, [1]), ("1", "Y", 2, [1]), ("1", "Y", 3, [1, 3]),
+        ("2", "X", 2, [2]), ("2", "X", 3, [2])]
+    assert not spark.catalog.listTables()
