@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators import visits as V
-from dimforge.plans.web_activity import _EV, FIRST_DAY, LAST_DAY, events_by_day, parsed_events, read_day, user_days
+from dimforge.plans.web_activity import _EV, FIRST_DAY, LAST_DAY, deal_by_day, parsed_events, read_day, user_days
 from dimforge.session import run_folder
 from dimforge.sources import storage
 from dimforge.sources.writers import VersionedTable, keyed_upsert
@@ -31,7 +31,16 @@ def apply_touches(store: VersionedTable, day_events: DataFrame, part: str = "use
 
     A day that was applied before changes nothing, also after later days, because only a later visit replaces the stored one.
     """
-    today = V.first_and_last(day_events.where("user_id is not null"), ["user_id"], "event_ts", ["host", "referrer"], ["host"])
+    upsert_touches(store, touches(day_events, "user_id"), part)
+
+
+def touches(events: DataFrame, *keys: str) -> DataFrame:
+    """First and latest visit of known users per ``keys``."""
+    return V.first_and_last(events.where("user_id is not null"), keys, "event_ts", ["host", "referrer"], ["host"])
+
+
+def upsert_touches(store: VersionedTable, today: DataFrame, part: str = "users") -> None:
+    """Upsert the ``touches`` of one day, as ``apply_touches`` does with its events."""
     now = store.current(part)
     rows = today if now is None else keyed_upsert(now, today, ["user_id"], ["last"], merge=F.greatest, insert_cols=["first"])
     # The day's users are grouped and the join keeps them apart.
@@ -40,10 +49,10 @@ def apply_touches(store: VersionedTable, day_events: DataFrame, part: str = "use
 
 def user_touch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per known user with first and latest visit, stored and upserted day by day."""
-    days = events_by_day(spark, data_dir, "user_id", "host", "referrer", "event_ts")
-    store = VersionedTable(spark, posixpath.join(run_folder(spark, "user_touches"), "user_touches"), "part", ["user_id"], keep=2)
-    for day in sorted(n.split("=", 1)[1] for n in storage.list_subdirs(spark, days) if n.startswith("event_date=")):
-        apply_touches(store, read_day(spark, days, day))
+    days = deal_by_day(spark, data_dir, touches(parsed_events(spark, data_dir), "user_id", "event_date"), ["user_id"])
+    store = VersionedTable(spark, posixpath.join(run_folder(spark, "user_touches"), "user_touches"), "part", ["user_id"], keep=2, buckets=days.buckets)
+    for day in sorted(n.split("=", 1)[1] for n in storage.list_subdirs(spark, days.path) if n.startswith("event_date=")):
+        upsert_touches(store, read_day(spark, days, day).drop("event_date"))
     return store.read().select("user_id", F.col("first.seen_at").alias("first_seen_at"), F.col("first.host").alias("first_host"),
                                F.col("first.referrer").alias("first_referrer"), F.col("last.seen_at").alias("last_seen_at"),
                                F.col("last.host").alias("last_host"))

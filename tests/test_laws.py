@@ -432,3 +432,13 @@ def test_daily_datelists_join_the_state_without_an_exchange(spark, scratch, monk
         ("1", "X", 1, [1]), ("1", "X", 2, [1]), ("1", "X", 3, [1, 3]), ("1", "Y", 1, [1]), ("1", "Y", 2, [1]), ("1", "Y", 3, [1, 3]),
         ("2", "X", 2, [2]), ("2", "X", 3, [2])]
     assert not spark.catalog.listTables()
+
+
+def test_daily_touches_join_the_state_without_an_exchange(spark, scratch, monkeypatch):
+    _write_visits(spark, scratch)
+    plans, publish = [], VersionedTable.publish
+    monkeypatch.setattr(VersionedTable, "publish", lambda self, df, *a, **kw: (plans.append(df._jdf.queryExecution().executedPlan().toString()), publish(self, df, *a, **kw))[1])
+    found = V.user_touch_upsert(spark, scratch).collect()
+    assert len(plans) == 3 and all("Join" in plan and "Exchange" not in plan for plan in plans[1:])
+    assert sorted((int(r.user_id), r.first_seen_at.day, r.first_host, r.last_seen_at.day, r.last_host) for r in found) == [
+        (1, 1, "a", 3, "b"), (2, 2, "a", 2, "a"), (3, 3, "c", 3, "c")]
